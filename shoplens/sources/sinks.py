@@ -41,3 +41,40 @@ def write_flat_clicks(flat: DataFrame, path: str) -> None:
     """
     line = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in schemas.FLAT_FIELDS])
     flat.select(line.alias("value")).write.mode("error").text(path)
+
+
+NULL_TEXT = "\\N"
+
+
+def write_flat_csv(flat: DataFrame, path: str) -> None:
+    """Save flat clicks as comma-separated text without a header.
+
+    Fields holding a comma or a quote are quoted, so every row reads back
+    as written. Nulls are written as ``\\N`` (the Hive convention), which
+    keeps them apart from empty text.
+    """
+    (
+        flat.select(*schemas.FLAT_FIELDS)
+        .write.mode("error")
+        .option("header", "false")
+        .option("sep", ",")
+        .option("escapeQuotes", "true")
+        .option("nullValue", NULL_TEXT)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+def read_flat_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read files written by ``write_flat_csv`` with the flat schema."""
+    return (
+        spark.read.schema(schemas.FLAT_CLICKS)
+        .option("header", "false")
+        .option("sep", ",")
+        .option("mode", "FAILFAST")
+        .option("nullValue", NULL_TEXT)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
