@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import ranking, reports
+from shoplens.operators import approx, ranking, reports
 from shoplens.session import run_dir
 from shoplens.sources import sinks, text
 from shoplens.sources.tables import read_table
@@ -144,3 +144,23 @@ def ips_in_many_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_product_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_product_per_user(_clicks(spark, data_dir))
+
+
+def approx_distinct_users_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_per_country(_clicks(spark, data_dir), _lookup(spark, data_dir))
+
+
+def approx_product_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_product_searchers(_clicks(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(_clicks(spark, data_dir))
+
+
+def approx_time_quantiles_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_time_quantiles_per_device(_clicks(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(_clicks(spark, data_dir))
