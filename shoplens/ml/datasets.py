@@ -130,23 +130,33 @@ def center(df: DataFrame, means: list[float], features: str = "features") -> Dat
     return df.withColumn(features, F.zip_with(F.col(features), m, lambda x, y: x - y))
 
 
+def _channel_of(ch: int, c: int):
+    def keep(x, i):
+        return i % c == ch
+
+    return keep
+
+
 def reorder_channels(df: DataFrame, to: str = "last", features: str = "features", shape=IMAGE_SHAPE) -> DataFrame:
-    """Convert features between channel-first and channel-last layout."""
+    """Convert features between channel-first and channel-last layout.
+
+    'last': out[pixel * c + ch] = in[ch * plane + pixel]; 'first' is the
+    inverse. The source array is only referenced outside the per-element
+    lambdas (slices, zips, index filters), so chained conversions stay
+    linear in the image size even when Catalyst merges the projections.
+    """
     c, h, w = shape
     plane = h * w
-    idx = F.sequence(F.lit(0), F.lit(c * plane - 1))
     src = F.col(features)
-    if to not in ("last", "first"):
+    if to == "last":
+        channels = [F.slice(src, ch * plane + 1, plane).alias(f"c{ch}") for ch in range(c)]
+        zipped = F.arrays_zip(*channels)
+        out = F.flatten(F.transform(zipped, lambda px: F.array(*[px[f"c{ch}"] for ch in range(c)])))
+    elif to == "first":
+        out = F.concat(*[F.filter(src, _channel_of(ch, c)) for ch in range(c)])
+    else:
         raise ValueError("to must be 'last' or 'first'")
-
-    def pick(i):
-        if to == "last":
-            # out[pixel * c + ch] = in[ch * plane + pixel]
-            return F.get(src, (i % c) * plane + F.floor(i / c).cast("int"))
-        # out[ch * plane + pixel] = in[pixel * c + ch]
-        return F.get(src, (i % plane) * c + F.floor(i / plane).cast("int"))
-
-    return df.withColumn(features, F.transform(idx, pick))
+    return df.withColumn(features, out)
 
 
 def sample_batch(train: DataFrame, n: int, seed: int, n_train: int | None = None) -> DataFrame:
