@@ -159,22 +159,63 @@ def reorder_channels(df: DataFrame, to: str = "last", features: str = "features"
     return df.withColumn(features, out)
 
 
+def draw_positions(spark, n: int, seed: int, t: int) -> DataFrame:
+    """(draw, pos) for draws 0..n-1: pos = pmod(xxhash64(seed, draw), t).
+
+    Each draw depends only on (seed, draw), never on partitioning; the
+    64-bit hash makes the positions uniform over 0..t-1.
+    """
+    return spark.range(n).select(
+        F.col("id").cast("int").alias("draw"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(t)).alias("pos"),
+    )
+
+
 def sample_batch(train: DataFrame, n: int, seed: int, n_train: int | None = None) -> DataFrame:
     """Exactly n draws, uniform with replacement over train rows.
 
-    Draw i picks dense train position pmod(xxhash64(seed, i), T): each draw
-    depends only on (seed, i), not on partitioning. The n draws are joined
-    to the train rows on position.
+    ``train`` needs the dense 0-based ``pos`` column. The n draws are
+    joined to the train rows on position, so a row drawn twice appears
+    twice.
     """
     spark = train.sparkSession
     t = n_train if n_train is not None else train.count()
     if t == 0 or n <= 0:
         return spark.createDataFrame([], "draw INT, image_id BIGINT")
-    draws = spark.range(n).select(
-        F.col("id").cast("int").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(t)).alias("pos"),
-    )
-    return draws.join(train, "pos", "inner").drop("pos")
+    return draw_positions(spark, n, seed, t).join(train, "pos", "inner").drop("pos")
+
+
+BLOCKS_PER_BATCH = 16
+# Smallest position block: below this, folders cost more than they save.
+MIN_BLOCK_ROWS = 4096
+
+
+def store_by_position(df: DataFrame, path: str, n_rows: int, batch: int) -> tuple[DataFrame, int]:
+    """Write rows partitioned by position block, for repeated small draws.
+
+    Blocks hold ``ceil(n_rows / (16 * batch))`` consecutive positions (at
+    least ``MIN_BLOCK_ROWS``), so a batch of draws touches at most 1/16 of
+    the blocks and partition pruning reads only those folders: a training
+    step costs I/O in proportion to the batch, not to the table. Returns
+    the table read back and the block size.
+    """
+    block = max(MIN_BLOCK_ROWS, math.ceil(n_rows / (BLOCKS_PER_BATCH * max(batch, 1))))
+    df.withColumn("pos_block", F.floor(F.col("pos") / block).cast("long")).write.mode("error").partitionBy(
+        "pos_block"
+    ).parquet(path)
+    return df.sparkSession.read.parquet(path), block
+
+
+def sample_from_blocks(train: DataFrame, block: int, n: int, seed: int, t: int) -> DataFrame:
+    """``sample_batch`` over a table written by ``store_by_position``.
+
+    The distinct blocks of the n draws (at most n numbers) are read first,
+    and only those partitions of the table are scanned.
+    """
+    draws = draw_positions(train.sparkSession, n, seed, t)
+    blocks = [r.b for r in draws.select(F.floor(F.col("pos") / block).cast("long").alias("b")).distinct().collect()]
+    rows = train.where(F.col("pos_block").isin(blocks)).drop("pos_block")
+    return draws.join(rows, "pos", "inner").drop("pos")
 
 
 def label_counts(split_rows: DataFrame) -> DataFrame:

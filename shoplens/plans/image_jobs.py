@@ -149,23 +149,33 @@ def train_classifier(
 ) -> DataFrame:
     """Train from seeded small weights; write the best model and the history.
 
-    The centred training table is persisted and checkpointed once (to cut
-    the lineage of the split and the means), then every step samples from
-    it.
+    The centred training rows are written once to the shared folder,
+    partitioned by position block (this also cuts the lineage of the split
+    and the means), so each step reads only the blocks its draws hit. The
+    validation rows are written beside them.
     """
     out = run_dir(spark, "train_classifier")
     centered, means = centered_splits(spark, data_dir)
-    train = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    val = centered.where(F.col("split") == "validation").select("image_id", "label", "features")
-    val = val.persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features")
+    centered.where(F.col("split") == "validation").select("image_id", "label", "features").write.mode(
+        "error"
+    ).parquet(out + "/validation")
+    val = spark.read.parquet(out + "/validation").persist(StorageLevel.MEMORY_AND_DISK)
+    train = None
     try:
-        n_train = train.count()
+        n_train = centered.where(F.col("split") == "train").count()
+        train, block = datasets.store_by_position(train_rows, out + "/train", n_train, batch)
+        if n_train <= block:
+            # One block: the table is small, so keep it in memory and join.
+            train, block = train.persist(StorageLevel.MEMORY_AND_DISK), None
         start = network.init_params(seed)
-        result = training.fit(train, val, start, n_train, batch=batch, epochs=epochs, rate=rate, reg=reg, seed=seed)
+        result = training.fit(
+            train, val, start, n_train, batch=batch, epochs=epochs, rate=rate, reg=reg, seed=seed, block=block
+        )
     finally:
         val.unpersist()
-        train.unpersist()
+        if train is not None:
+            train.unpersist()
     model_id = f"convnet_trained_seed{seed}"
     scoring.model_rows(spark, result.params, model_id).write.mode("error").parquet(out + "/model")
     datasets.means_table(spark, means).write.mode("error").parquet(out + "/feature_means")

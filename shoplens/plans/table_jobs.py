@@ -88,13 +88,16 @@ def store_partitioned(clicks: DataFrame, table: str, location: str, by: tuple[st
 
     Files are written with one folder per partition value, the table is
     declared over the folder (only if absent) and the partitions found
-    there are registered. The writer sorts rows by partition locally in
-    each task, so no shuffle is needed and a dominant partition value is
-    spread over all tasks instead of landing in one.
+    there are registered. Rows are shuffled with a ``rebalance`` hint on the
+    partition columns: adaptive execution then splits a dominant value
+    (most clicks are 'mobile') into several tasks and merges rare ones, so
+    files come out near the advisory size instead of one small file per
+    task and partition.
     """
     spark = clicks.sparkSession
     others = [c for c in schemas.CLICK_FIELDS if c not in by]
-    clicks.select(*others, *by).write.mode("append").partitionBy(*by).parquet(location)
+    rows = clicks.select(*others, *by).hint("rebalance", *by)
+    rows.write.mode("append").partitionBy(*by).parquet(location)
     catalog.create_external_click_table(spark, table, location, by, comment="Click log partitioned by " + ", ".join(by))
     catalog.recover_partitions(spark, table)
     return spark.table(table)
@@ -108,7 +111,7 @@ def load_partitioned_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_device_partitions(table: str, incoming: DataFrame) -> DataFrame:
     """Overwrite only the device partitions present in ``incoming``."""
-    catalog.overwrite_partitions(incoming, table)
+    catalog.overwrite_partitions(incoming.hint("rebalance", *DEVICE_PARTITIONS), table)
     return incoming.sparkSession.table(table)
 
 

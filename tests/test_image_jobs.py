@@ -170,3 +170,19 @@ def test_training_history(spark, sf_dir):
     assert abs(rows[0].loss - math.log(10)) < 0.01
     assert rows[0].val_acc is not None and rows[-1].val_acc is not None
     assert [r.iteration for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_block_sampling_matches_plain_sampling(spark, sf_dir, tmp_path):
+    rows = datasets.assign_splits(datasets.valid_rows(spark.read.parquet(f"{sf_dir}/image_shards.parquet")).drop("pixels"))
+    train = rows.where(F.col("split") == "train").select("pos", "image_id")
+    t = train.count()
+    stored, block = datasets.store_by_position(train, str(tmp_path / "blocks"), t, batch=4)
+    assert stored.count() == t and block >= datasets.MIN_BLOCK_ROWS
+    # Blocks of 5 positions spread the rows over many folders.
+    train.withColumn("pos_block", F.floor(F.col("pos") / 5).cast("long")).write.partitionBy("pos_block").parquet(
+        str(tmp_path / "five")
+    )
+    five = spark.read.parquet(str(tmp_path / "five"))
+    a = datasets.sample_from_blocks(five, 5, 300, 9, t).select("draw", "image_id")
+    b = datasets.sample_batch(train, 300, 9, t).select("draw", "image_id")
+    assert a.count() == 300 and a.exceptAll(b).count() == 0
