@@ -59,6 +59,47 @@ def _run_aggregate(spark, data_dir, job, build, keys, mode="update") -> DataFram
     return sinks.read_report(spark, out + "/report", keys, mode)
 
 
+# Report intervals of the long-running jobs.
+PRODUCT_EVERY = "30 seconds"
+DEVICE_EVERY = "10 seconds"
+WINDOW_EVERY = "10 seconds"
+
+
+def start_running_product_searches(msgs: DataFrame, out_dir: str, every: str = PRODUCT_EVERY) -> StreamingQuery:
+    """Clicks per product since the start, reported every 30 s."""
+    return start_aggregate(msgs, out_dir, agg.running_product_searches, every)
+
+
+def start_running_device_time(msgs: DataFrame, out_dir: str, every: str = DEVICE_EVERY) -> StreamingQuery:
+    """Time per device since the start, reported every 10 s."""
+    return start_aggregate(msgs, out_dir, agg.running_device_time, every)
+
+
+def start_sliding_device_time(
+    msgs: DataFrame, out_dir: str, size="60 seconds", slide="30 seconds", watermark=None, every: str = WINDOW_EVERY
+) -> StreamingQuery:
+    """Time per device over the last minute, every 30 s, on 10 s batches."""
+    return start_aggregate(msgs, out_dir, lambda c: agg.sliding_device_time(c, size, slide, watermark), every)
+
+
+def start_tumbling_product_searches(
+    msgs: DataFrame, out_dir: str, size="30 seconds", watermark=None, every: str = PRODUCT_EVERY
+) -> StreamingQuery:
+    return start_aggregate(msgs, out_dir, lambda c: agg.tumbling_product_searches(c, size, watermark), every)
+
+
+def start_tumbling_device_hits(
+    msgs: DataFrame, out_dir: str, size="10 seconds", watermark=None, every: str = DEVICE_EVERY
+) -> StreamingQuery:
+    return start_aggregate(msgs, out_dir, lambda c: agg.tumbling_device_hits(c, size, watermark), every)
+
+
+def start_sliding_total_hits(
+    msgs: DataFrame, out_dir: str, size="60 seconds", slide="30 seconds", watermark=None, every: str = WINDOW_EVERY
+) -> StreamingQuery:
+    return start_aggregate(msgs, out_dir, lambda c: agg.sliding_total_hits(c, size, slide, watermark), every)
+
+
 # -- running totals ------------------------------------------------------------
 
 

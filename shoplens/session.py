@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 APP_NAME = "shoplens"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings every job here relies on.
 
     Time is pinned to UTC, adaptive execution is on (partition coalescing,
-    skew-join splitting) and the web UI is off.
+    skew-join splitting), the web UI is off, and streaming state lives in
+    RocksDB with changelog checkpoints, so large per-key or per-window state
+    stays off the JVM heap and each batch writes only what changed.
     """
     b = SparkSession.builder.appName(APP_NAME)
     if master:
@@ -25,6 +28,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

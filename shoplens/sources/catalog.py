@@ -85,3 +85,32 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions of ``table`` that ``df`` has rows for."""
     with dynamic_partition_overwrite(df.sparkSession):
         insert_rows(df, table, overwrite=True)
+
+
+def create_tables(spark: SparkSession, db: str, location: str | None = None) -> tuple[str, str]:
+    """Create a database with a managed click table and a lookup table."""
+    create_database(spark, db, location)
+    clicks, lookup = f"`{db}`.clicks", f"`{db}`.ip_lookup"
+    create_click_table(spark, clicks)
+    create_lookup_table(spark, lookup)
+    return clicks, lookup
+
+
+def load_table(df: DataFrame, table: str) -> None:
+    """Append rows to a table; loading the same input twice doubles them."""
+    insert_rows(df, table)
+
+
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read a table back; partition columns come last."""
+    return spark.table(table)
+
+
+def run_sql(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
+    """Register DataFrames as temporary views and run SQL over them.
+
+    View names are case-insensitive in Spark SQL, as table names are.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text)

@@ -57,10 +57,16 @@ def parse_click_lines(lines: DataFrame, value: str = "value", keep: list[str] |
     id) are carried in front. Works on streams as well as tables.
     """
     keep = keep or []
-    fields = line_fields(F.col(value))
-    return lines.where(~is_blank_line(F.col(value))).select(
-        *[F.col(k) for k in keep], *click_columns(fields)
+    # The line is split once, in its own projection, and the typed fields
+    # come out of a one-row generator. Catalyst pushes a later filter (such
+    # as "event time is valid") through projections by copying the field
+    # expressions into it, once per reference; a generator's outputs stop
+    # that, so each line is parsed once however the result is filtered.
+    split = lines.where(~is_blank_line(F.col(value))).select(
+        *[F.col(k) for k in keep], line_fields(F.col(value)).alias("_fields")
     )
+    typed = F.inline(F.array(F.struct(*click_columns(F.col("_fields")))))
+    return split.select(*[F.col(k) for k in keep], typed)
 
 
 def click_line_problem(value: str | Column = "value") -> Column:

@@ -186,3 +186,29 @@ def test_block_sampling_matches_plain_sampling(spark, sf_dir, tmp_path):
     a = datasets.sample_from_blocks(five, 5, 300, 9, t).select("draw", "image_id")
     b = datasets.sample_batch(train, 300, 9, t).select("draw", "image_id")
     assert a.count() == 300 and a.exceptAll(b).count() == 0
+
+
+def test_pickled_shards_round_trip(spark, tmp_path):
+    import pickle
+
+    rng = np.random.default_rng(0)
+    for k, n in ((1, 5), (2, 3)):
+        # Made-up shard files in the pickled dict layout.
+        data = {b"data": rng.integers(0, 256, size=(n, 3072)).astype(np.uint8), b"labels": list(range(n))}
+        (tmp_path / f"data_batch_{k}").write_bytes(pickle.dumps(data))
+    rows = images.read_shard_files(spark, str(tmp_path)).collect()
+    assert len(rows) == 8
+    assert {r.shard for r in rows} == {"data_batch_1", "data_batch_2"}
+    assert all(len(r.pixels) == 3072 for r in rows)
+
+
+def test_shard_unpickler_refuses_other_globals():
+    import os
+    import pickle
+
+    class Evil:
+        def __reduce__(self):
+            return (os.system, ("true",))
+
+    with pytest.raises(pickle.UnpicklingError):
+        images.load_shard(pickle.dumps({"data": Evil(), "labels": []}))

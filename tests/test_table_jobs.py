@@ -120,3 +120,13 @@ def test_upsert_keeps_previous_snapshot(spark, sf_dir):
     assert files and "snapshot=000001" in files[0]
     base = files[0].split("snapshot=000001")[0]
     assert spark.read.parquet(base + "snapshot=000000").count() == read_table(spark, sf_dir, "ip_lookup").count()
+
+
+def test_create_load_and_sql(spark, tmp_path, sf_dir):
+    clicks_t, lookup_t = catalog.create_tables(spark, "shop_t", str(tmp_path / "db"))
+    lookup = read_table(spark, sf_dir, "ip_lookup")
+    catalog.load_table(text.clean_lookup(lookup), lookup_t)
+    catalog.load_table(text.clean_lookup(lookup), lookup_t)
+    assert catalog.scan_table(spark, lookup_t).count() == 2 * lookup.count()
+    out = catalog.run_sql(spark, "SELECT count(*) AS n FROM LookupView", lookupview=lookup)
+    assert out.collect()[0].n == lookup.count()
