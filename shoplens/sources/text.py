@@ -129,15 +129,15 @@ def parse_flat_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     and empty as null; other lines give none (see ``flat_line_rejects``).
     """
     fields = flat_fields(line)
+    named = F.struct(
+        *[empty_to_null(F.trim(F.get(F.col("_f"), i))).alias(name) for i, name in enumerate(schemas.FLAT_FIELDS)]
+    )
+    # As for click lines, a one-row generator keeps later filters from
+    # copying the split into themselves.
     return (
         lines.select(fields.alias("_f"))
         .where(F.size("_f") == len(schemas.FLAT_FIELDS))
-        .select(
-            *[
-                empty_to_null(F.trim(F.get(F.col("_f"), i))).alias(name)
-                for i, name in enumerate(schemas.FLAT_FIELDS)
-            ]
-        )
+        .select(F.inline(F.array(named)))
     )
 
 
