@@ -32,6 +32,11 @@ def _sum_time(c: str = "time_spent") -> Column:
 # -- projections and filters ------------------------------------------------
 
 
+def project_measure(clicks: DataFrame, key: str = "customer_ip") -> DataFrame:
+    """(key, time_spent): a grouping key and the one measure of a click."""
+    return clicks.select(key, F.col("time_spent").cast("int").alias("time_spent"))
+
+
 def filter_product(clicks: DataFrame, product: str = DEFAULT_PRODUCT) -> DataFrame:
     """Clicks whose URL's first query parameter equals ``product`` exactly."""
     return clicks.where(url_product("url") == F.lit(product))
@@ -298,3 +303,36 @@ def top_product_per_user(clicks: DataFrame) -> DataFrame:
 def dedupe_clicks(clicks: DataFrame) -> DataFrame:
     """Collapse rows equal in all nine columns, counting the copies."""
     return clicks.groupBy(*schemas.CLICK_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def country_device_time(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Clicks and time per lookup country and trimmed device type.
+
+    A click counts once under every distinct country of its user's IP.
+    Clicks are first reduced to one row per (user, device), so the join
+    with the lookup sees users rather than clicks.
+    """
+    per_user = (
+        clicks.select(user_key().alias("customer_ip"), trimmed("device_type").alias("device_type"), "time_spent")
+        .where(F.col("customer_ip").isNotNull())
+        .groupBy("customer_ip", "device_type")
+        .agg(F.count(F.lit(1)).alias("n"), _sum_time().alias("t"))
+    )
+    pairs = ip_countries(lookup).withColumnRenamed("ip", "customer_ip")
+    return (
+        per_user.join(pairs, "customer_ip", "inner")
+        .groupBy("country", "device_type")
+        .agg(F.sum("n").alias("n_clicks"), F.sum("t").alias("total_time"))
+    )
+
+
+def hourly_product_searches(clicks: DataFrame) -> DataFrame:
+    """Clicks and distinct users per product in each UTC clock hour."""
+    ts = event_time("access_date", "access_time")
+    return (
+        clicks.select(ts.alias("event_ts"), url_product("url").alias("product"), user_key().alias("user"))
+        .where(F.col("event_ts").isNotNull() & F.col("product").isNotNull())
+        .select(hour_start(F.col("event_ts")).alias("hour_start"), "product", "user")
+        .groupBy("hour_start", "product")
+        .agg(F.count(F.lit(1)).alias("n_searches"), F.count_distinct("user").alias("n_users"))
+    )

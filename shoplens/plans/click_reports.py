@@ -164,3 +164,11 @@ def approx_time_quantiles_per_device(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_products(_clicks(spark, data_dir))
+
+
+def country_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.country_device_time(_clicks(spark, data_dir), _lookup(spark, data_dir))
+
+
+def hourly_product_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_product_searches(_clicks(spark, data_dir))

@@ -46,7 +46,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def parse_click_lines(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def parse_click_lines(
+    lines: DataFrame, value: str = "value", keep: list[str] | None = None, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """Raw click lines to the nine typed click columns.
 
     One trailing carriage return is dropped, the line is split on tabs
@@ -55,8 +57,18 @@ def parse_click_lines(lines: DataFrame, value: str = "value", keep: list[str] |
     ignored, and time_spent is an INT only when it is a sign and digits.
     Blank lines give no row. Columns named in ``keep`` (such as a message
     id) are carried in front. Works on streams as well as tables.
+
+    ``mode`` 'PERMISSIVE' reads malformed lines with nulls where values do
+    not fit; 'FAILFAST' stops the job at the first malformed line.
     """
     keep = keep or []
+    if mode.upper() == "FAILFAST":
+        problem = click_line_problem(value)
+        bad = problem.isNotNull() & (problem != "empty")
+        check = F.when(bad, F.raise_error(F.concat(F.lit("malformed click line: "), problem)))
+        lines = lines.where(check.isNull())
+    elif mode.upper() != "PERMISSIVE":
+        raise ValueError("mode must be PERMISSIVE or FAILFAST")
     # The line is split once, in its own projection, and the typed fields
     # come out of a one-row generator. Catalyst pushes a later filter (such
     # as "event time is valid") through projections by copying the field

@@ -30,6 +30,8 @@ WITH_SQL = [
     "ips_in_many_countries",
     "top_product_per_user",
     "join_clicks_country",
+    "country_device_time",
+    "hourly_product_searches",
 ]
 
 

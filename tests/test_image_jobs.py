@@ -212,3 +212,12 @@ def test_shard_unpickler_refuses_other_globals():
 
     with pytest.raises(pickle.UnpicklingError):
         images.load_shard(pickle.dumps({"data": Evil(), "labels": []}))
+
+
+def test_two_momentum_updates():
+    params = {"w": np.array([1.0])}
+    velocity = {"w": np.array([0.0])}
+    training.momentum_step(params, {"w": np.array([1.0])}, velocity, rate=0.1, mu=0.9)
+    assert abs(params["w"][0] - 0.9) < 1e-12
+    training.momentum_step(params, {"w": np.array([1.0])}, velocity, rate=0.1, mu=0.9)
+    assert abs(params["w"][0] - 0.71) < 1e-12

@@ -130,3 +130,13 @@ def test_create_load_and_sql(spark, tmp_path, sf_dir):
     assert catalog.scan_table(spark, lookup_t).count() == 2 * lookup.count()
     out = catalog.run_sql(spark, "SELECT count(*) AS n FROM LookupView", lookupview=lookup)
     assert out.collect()[0].n == lookup.count()
+
+
+def test_failfast_stops_on_malformed_line(spark):
+    # Made-up lines: one well formed, one with a non-numeric time.
+    good = "2024-01-01\t00:00:05\th\tGET\t1.1.1.1\thttp://x.com/?p=a\t30\tsearch\tmobile"
+    bad = "2024-01-01\t00:00:05\th\tGET\t1.1.1.2\thttp://x.com/?p=a\tn/a\tsearch\tmobile"
+    ok = spark.createDataFrame([(good,)], "value string")
+    assert text.parse_click_lines(ok, mode="FAILFAST").count() == 1
+    with pytest.raises(Exception):
+        text.parse_click_lines(spark.createDataFrame([(good,), (bad,)], "value string"), mode="FAILFAST").collect()
