@@ -190,20 +190,31 @@ BLOCKS_PER_BATCH = 16
 MIN_BLOCK_ROWS = 4096
 
 
-def store_by_position(df: DataFrame, path: str, n_rows: int, batch: int) -> tuple[DataFrame, int]:
+def store_by_position(
+    df: DataFrame, path: str, n_rows: int, batch: int, resume: bool = False
+) -> tuple[DataFrame, int]:
     """Write rows partitioned by position block, for repeated small draws.
 
     Blocks hold ``ceil(n_rows / (16 * batch))`` consecutive positions (at
     least ``MIN_BLOCK_ROWS``), so a batch of draws touches at most 1/16 of
     the blocks and partition pruning reads only those folders: a training
     step costs I/O in proportion to the batch, not to the table. Returns
-    the table read back and the block size.
+    the table read back and the block size. With ``resume``, a complete
+    earlier copy at ``path`` (one with its success marker) is reused.
     """
+    spark = df.sparkSession
     block = max(MIN_BLOCK_ROWS, math.ceil(n_rows / (BLOCKS_PER_BATCH * max(batch, 1))))
-    df.withColumn("pos_block", F.floor(F.col("pos") / block).cast("long")).write.mode("error").partitionBy(
-        "pos_block"
-    ).parquet(path)
-    return df.sparkSession.read.parquet(path), block
+    if not (resume and _complete(spark, path)):
+        df.withColumn("pos_block", F.floor(F.col("pos") / block).cast("long")).write.mode("overwrite").partitionBy(
+            "pos_block"
+        ).parquet(path)
+    return spark.read.parquet(path), block
+
+
+def _complete(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def sample_from_blocks(train: DataFrame, block: int, n: int, seed: int, t: int) -> DataFrame:

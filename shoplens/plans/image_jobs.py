@@ -146,43 +146,49 @@ def train_classifier(
     epochs: int = 10,
     rate: float = 0.01,
     reg: float = 0.0,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Train from seeded small weights; write the best model and the history.
 
+    ``out_dir`` names the job's folder; by default a fresh one. The
+    training state is saved there at every evaluation, so rerunning with
+    the same folder after a driver failure resumes where it stopped.
+
     The centred training rows are written once to the shared folder,
     partitioned by position block (this also cuts the lineage of the split
     and the means), so each step reads only the blocks its draws hit. The
     validation rows are written beside them.
     """
-    out = run_dir(spark, "train_classifier")
+    out = out_dir or run_dir(spark, "train_classifier")
     centered, means = centered_splits(spark, data_dir)
     train_rows = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features")
     centered.where(F.col("split") == "validation").select("image_id", "label", "features").write.mode(
-        "error"
+        "overwrite"
     ).parquet(out + "/validation")
     val = spark.read.parquet(out + "/validation").persist(StorageLevel.MEMORY_AND_DISK)
     train = None
     try:
         n_train = centered.where(F.col("split") == "train").count()
-        train, block = datasets.store_by_position(train_rows, out + "/train", n_train, batch)
+        train, block = datasets.store_by_position(train_rows, out + "/train", n_train, batch, resume=True)
         if n_train <= block:
             # One block: the table is small, so keep it in memory and join.
             train, block = train.persist(StorageLevel.MEMORY_AND_DISK), None
         start = network.init_params(seed)
         result = training.fit(
-            train, val, start, n_train, batch=batch, epochs=epochs, rate=rate, reg=reg, seed=seed, block=block
+            train, val, start, n_train, batch=batch, epochs=epochs, rate=rate, reg=reg, seed=seed, block=block,
+            state_path=out + "/state",
         )
     finally:
         val.unpersist()
         if train is not None:
             train.unpersist()
     model_id = f"convnet_trained_seed{seed}"
-    scoring.model_rows(spark, result.params, model_id).write.mode("error").parquet(out + "/model")
-    datasets.means_table(spark, means).write.mode("error").parquet(out + "/feature_means")
+    scoring.model_rows(spark, result.params, model_id).write.mode("overwrite").parquet(out + "/model")
+    datasets.means_table(spark, means).write.mode("overwrite").parquet(out + "/feature_means")
     history = spark.createDataFrame(
         result.history, "iteration INT, epoch INT, loss DOUBLE, train_acc DOUBLE, val_acc DOUBLE"
     )
-    history.coalesce(1).write.mode("error").parquet(out + "/history")
+    history.coalesce(1).write.mode("overwrite").parquet(out + "/history")
     return spark.read.parquet(out + "/history")
 
 

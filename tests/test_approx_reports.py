@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.clicks import click_date, trimmed, user_key

@@ -5,7 +5,6 @@ All rows are made up for the test."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import lookup as lookup_ops

@@ -221,3 +221,14 @@ def test_two_momentum_updates():
     assert abs(params["w"][0] - 0.9) < 1e-12
     training.momentum_step(params, {"w": np.array([1.0])}, velocity, rate=0.1, mu=0.9)
     assert abs(params["w"][0] - 0.71) < 1e-12
+
+
+def test_training_resumes_from_saved_state(spark, sf_dir, tmp_path):
+    full = sorted(image_jobs.train_classifier(spark, sf_dir, seed=5, epochs=3, out_dir=str(tmp_path / "a")).collect())
+    # Stop after the first epoch: keep only the first saved state, then rerun.
+    first = image_jobs.train_classifier(spark, sf_dir, seed=5, epochs=1, out_dir=str(tmp_path / "b"))
+    assert first.count() >= 1
+    resumed = sorted(image_jobs.train_classifier(spark, sf_dir, seed=5, epochs=3, out_dir=str(tmp_path / "b")).collect())
+    assert len(resumed) == len(full)
+    for a, b in zip(full, resumed):
+        assert a.iteration == b.iteration and abs(a.loss - b.loss) < 1e-9

@@ -4,7 +4,6 @@ job promises (appends, quarantines, snapshots, kept files)."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import lookup as lookup_ops
