@@ -10,13 +10,25 @@ APP_NAME = "shoplens"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    initial_partitions: int | None = None,
+    advisory_partition_size: str = "256m",
+) -> SparkSession:
     """A session with the settings every job here relies on.
 
     Time is pinned to UTC, adaptive execution is on (partition coalescing,
     skew-join splitting), the web UI is off, and streaming state lives in
     RocksDB with changelog checkpoints, so large per-key or per-window state
     stays off the JVM heap and each batch writes only what changed.
+
+    Shuffle sizing: adaptive execution starts every shuffle with
+    ``initial_partitions`` partitions (when given) and merges them up to
+    ``advisory_partition_size``. On a large cluster set it from the largest
+    shuffle, about its bytes / 256 MB (tens of thousands for multi-terabyte
+    exact-distinct or dedup shuffles); aggregates shrink most shuffles far
+    below that and get merged automatically.
     """
     b = SparkSession.builder.appName(APP_NAME)
     if master:
@@ -31,8 +43,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
+    b = b.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_size)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_partitions:
+        b = b.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
     return b.getOrCreate()
 
 

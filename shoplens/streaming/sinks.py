@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 EPOCH = "epoch"
 
@@ -67,8 +68,34 @@ def start_console(df: DataFrame, checkpoint: str, every: str = "30 seconds", mod
     )
 
 
+def _snapshots(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str):
+    """(epoch, DataFrame) of the newest compacted snapshot, or None."""
+    try:
+        snaps = spark.read.parquet(_snapshots(path))
+    except AnalysisException:
+        return None
+    upto = snaps.agg(F.max("upto")).collect()[0][0]
+    if upto is None:
+        return None
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    others = [c for c in rows.columns if c not in keys and c != EPOCH]
+    latest_row = F.max_by(F.struct(*others), F.col(EPOCH)).alias("_v")
+    return rows.groupBy(*keys).agg(latest_row).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
+
+
 def read_report(spark: SparkSession, path: str, keys: list[str], mode: str = "update") -> DataFrame:
-    """The current report from the batches written so far."""
+    """The current report from the batches written so far.
+
+    In update mode, the newest compacted snapshot (see ``compact_report``)
+    stands for all batches up to its epoch, so only later batches are read.
+    """
     batches = spark.read.parquet(path)
     values = [c for c in batches.columns if c != EPOCH]
     if mode == "append":
@@ -76,9 +103,36 @@ def read_report(spark: SparkSession, path: str, keys: list[str], mode: str = "up
     if mode == "complete":
         latest = batches.agg(F.max(EPOCH).alias("_last"))
         return batches.join(latest, F.col(EPOCH) == F.col("_last")).select(*values)
-    others = [c for c in values if c not in keys]
-    latest_row = F.max_by(F.struct(*others), F.col(EPOCH)).alias("_v")
-    return batches.groupBy(*keys).agg(latest_row).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        upto, base = snap
+        later = batches.where(F.col(EPOCH) > upto)
+        batches = base.withColumn(EPOCH, F.lit(upto).cast(batches.schema[EPOCH].dataType)).unionByName(later)
+    return _latest_per_key(batches, keys).select(*values)
+
+
+def compact_report(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold all finished update-mode batches into one snapshot.
+
+    The snapshot is written beside the report as ``<path>_snapshots/
+    upto=<epoch>``; batch folders are left in place (a running query may
+    still replay its last batch), and readers start from the snapshot.
+    Returns the epoch folded up to.
+    """
+    batches = spark.read.parquet(path)
+    upto = batches.agg(F.max(EPOCH)).collect()[0][0]
+    if upto is None:
+        return None
+    done = batches.where(F.col(EPOCH) <= upto)
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        base_upto, base = snap
+        done = base.withColumn(EPOCH, F.lit(base_upto).cast(batches.schema[EPOCH].dataType)).unionByName(
+            done.where(F.col(EPOCH) > base_upto)
+        )
+    view = _latest_per_key(done, keys)
+    view.write.mode("overwrite").parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto
 
 
 def start_files(

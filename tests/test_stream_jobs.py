@@ -79,11 +79,15 @@ def test_restart_counts_each_message_once(spark, sf_dir, tmp_path):
     pieces = _split_stream(sf_dir, src, 4)
     for path, t in pieces[:2]:
         pq.write_table(t, path)
-    for _ in range(2):
+    for run in range(2):
         # Second run: same checkpoint, more files; earlier files are not read again.
         msgs = messages(table_stream(spark, src, max_files_per_trigger=1))
         q = stream_jobs.start_aggregate(msgs, out, agg.running_product_searches, available_now=True)
         q.awaitTermination()
+        if run == 0:
+            # Fold the first run's batches into a snapshot; the final read
+            # combines it with the second run's batches.
+            assert sinks.compact_report(spark, out + "/report", ["product"]) is not None
         for path, t in pieces[2:]:
             if not os.path.exists(path):
                 pq.write_table(t, path)
