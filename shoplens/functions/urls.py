@@ -57,4 +57,6 @@ def url_tokens(url, delimiters=TOKEN_DELIMITERS) -> Column:
     text = _col(url)
     for d in delimiters:
         text = F.replace(text, F.lit(d), F.lit(" "))
-    return F.split(F.rtrim(text), " ", -1)
+    kept = F.rtrim(text)
+    # Dropping trailing empty tokens leaves nothing when every token is empty.
+    return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, " ", -1))
