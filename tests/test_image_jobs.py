@@ -232,3 +232,14 @@ def test_training_resumes_from_saved_state(spark, sf_dir, tmp_path):
     assert len(resumed) == len(full)
     for a, b in zip(full, resumed):
         assert a.iteration == b.iteration and abs(a.loss - b.loss) < 1e-9
+
+
+def test_direct_and_spark_reduction_agree(spark, sf_dir):
+    centered, _ = image_jobs.centered_splits(spark, sf_dir)
+    train = centered.where(F.col("split") == "train").select("image_id", "label", "features").coalesce(2)
+    params = image_jobs._model(spark, sf_dir)
+    l1, g1, n1 = training.loss_and_gradients(train, params, partitions=2)
+    l2, g2, n2 = training.loss_and_gradients(train, params)
+    assert n1 == n2 and abs(l1 - l2) < 1e-12
+    for name in network.PARAM_NAMES:
+        assert np.allclose(g1[name], g2[name], rtol=1e-12, atol=1e-15)
