@@ -243,3 +243,25 @@ def test_direct_and_spark_reduction_agree(spark, sf_dir):
     assert n1 == n2 and abs(l1 - l2) < 1e-12
     for name in network.PARAM_NAMES:
         assert np.allclose(g1[name], g2[name], rtol=1e-12, atol=1e-15)
+
+
+def test_png_decoder_agrees_with_spark_image_source(spark, sf_dir, tmp_path):
+    """Write the stored uploads out as files and decode them both ways."""
+    files = spark.read.parquet(f"{sf_dir}/image_files.parquet").select("path", "content").collect()
+    for i, r in enumerate(files):
+        name = r.path.rsplit("/", 1)[-1]
+        (tmp_path / f"{i:03d}_{name}").write_bytes(r.content)
+    by_name = {f"{i:03d}_{r.path.rsplit('/', 1)[-1]}": r.path for i, r in enumerate(files)}
+    ours = {}
+    for r in images.decode_image_files(spark.read.parquet(f"{sf_dir}/image_files.parquet")).collect():
+        ours[r.path] = r.features
+    theirs = {}
+    for r in images.read_image_folder(spark, str(tmp_path)).collect():
+        theirs[by_name[r.path.rsplit("/", 1)[-1]]] = r.features
+    decoded = {p: f for p, f in ours.items() if f is not None}
+    assert decoded
+    for p, f in decoded.items():
+        # Files Java reads but the strict decoder refuses are allowed; every
+        # file the strict decoder reads must give the same pixels.
+        assert p in theirs, p
+        assert f == theirs[p], p
