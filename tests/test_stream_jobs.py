@@ -116,3 +116,16 @@ def test_kafka_values_shape(spark):
 
     row = kafka_values(records).collect()[0]
     assert row.msg_id == 7 and row.value == "line\twith\tfields\r" and row.partition_no == 0
+
+
+def test_late_report_across_batches(spark, sf_dir, tmp_path):
+    src = str(tmp_path / "src")
+    out = str(tmp_path / "out")
+    for path, t in _split_stream(sf_dir, src, 3):
+        pq.write_table(t, path)
+    # One file per batch: the highest event time so far is carried between batches.
+    msgs = messages(table_stream(spark, src, max_files_per_trigger=1))
+    stream_jobs.start_late_report(msgs, out, available_now=True).awaitTermination()
+    assert len([p for p in os.listdir(out + "/late") if p.startswith("epoch=")]) == 3
+    got = spark.read.parquet(out + "/late").select("msg_id", "event_ts", "lag_seconds")
+    assert_same_rows(got, sf_dir, reference_sql("late_click_report"))
