@@ -336,3 +336,22 @@ def hourly_product_searches(clicks: DataFrame) -> DataFrame:
         .groupBy("hour_start", "product")
         .agg(F.count(F.lit(1)).alias("n_searches"), F.count_distinct("user").alias("n_users"))
     )
+
+
+def referrer_product_mix(clicks: DataFrame) -> DataFrame:
+    """Share of each referrer's product clicks that go to each product.
+
+    Referrers are trimmed of spaces (empty is null, null is a group of its
+    own); only clicks with a product count. The per-referrer totals are a
+    second, tiny aggregate joined back on the referrer.
+    """
+    pairs = (
+        clicks.select(trimmed("redirected_from").alias("redirected_from"), url_product("url").alias("product"))
+        .where(F.col("product").isNotNull())
+        .groupBy("redirected_from", "product")
+        .agg(F.count(F.lit(1)).alias("n_clicks"))
+    )
+    totals = pairs.groupBy(F.col("redirected_from").alias("_ref")).agg(F.sum("n_clicks").alias("_total"))
+    return pairs.join(totals, F.col("redirected_from").eqNullSafe(F.col("_ref")), "inner").select(
+        "redirected_from", "product", "n_clicks", (F.col("n_clicks") / F.col("_total")).alias("share")
+    )

@@ -172,3 +172,7 @@ def country_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_product_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_product_searches(_clicks(spark, data_dir))
+
+
+def referrer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.referrer_product_mix(_clicks(spark, data_dir))

@@ -32,6 +32,7 @@ WITH_SQL = [
     "join_clicks_country",
     "country_device_time",
     "hourly_product_searches",
+    "referrer_product_mix",
 ]
 
 
