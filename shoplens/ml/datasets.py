@@ -90,7 +90,9 @@ def assign_splits(images: DataFrame, n_train=None, n_val=None, n_test=None) -> D
     dense 0-based index used for sampling.
     """
     positioned = with_positions(images)
-    totals = {r.kind: r.n for r in positioned.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Sizes come from a plain count of the input, not from the ranked rows.
+    kinds = images.select(F.regexp_extract("shard", SHARD_NAME, 1).alias("kind")).where(F.col("kind") != "")
+    totals = {r.kind: r.n for r in kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
     d_train, d_val, d_test = default_sizes(totals.get("data", 0), totals.get("test", 0))
     n_train = d_train if n_train is None else n_train
     n_val = d_val if n_val is None else n_val
