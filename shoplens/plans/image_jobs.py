@@ -160,14 +160,17 @@ def train_classifier(
     validation rows are written beside them.
     """
     out = out_dir or run_dir(spark, "train_classifier")
-    centered, means = centered_splits(spark, data_dir)
-    train_rows = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features")
-    centered.where(F.col("split") == "validation").select("image_id", "label", "features").write.mode(
-        "overwrite"
-    ).parquet(out + "/validation")
-    val = spark.read.parquet(out + "/validation").persist(StorageLevel.MEMORY_AND_DISK)
-    train = None
+    images = datasets.split_images(_shards(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    val = train = None
     try:
+        # The ranked, decoded rows feed several passes below; keep them for the job.
+        means = datasets.feature_means(images.where(F.col("split") == "train"))
+        centered = datasets.center(images, means)
+        train_rows = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features")
+        centered.where(F.col("split") == "validation").select("image_id", "label", "features").write.mode(
+            "overwrite"
+        ).parquet(out + "/validation")
+        val = spark.read.parquet(out + "/validation").persist(StorageLevel.MEMORY_AND_DISK)
         n_train = centered.where(F.col("split") == "train").count()
         train, block = datasets.store_by_position(train_rows, out + "/train", n_train, batch, resume=True)
         if n_train <= block:
@@ -179,9 +182,9 @@ def train_classifier(
             state_path=out + "/state",
         )
     finally:
-        val.unpersist()
-        if train is not None:
-            train.unpersist()
+        for cached in (val, train, images):
+            if cached is not None:
+                cached.unpersist()
     model_id = f"convnet_trained_seed{seed}"
     scoring.model_rows(spark, result.params, model_id).write.mode("overwrite").parquet(out + "/model")
     datasets.means_table(spark, means).write.mode("overwrite").parquet(out + "/feature_means")
