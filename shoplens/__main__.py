@@ -19,6 +19,7 @@ PLAN_MODULES = (click_reports, score_reports, table_jobs, stream_jobs, image_job
 
 
 def find_job(name: str):
+    """The job function of that name in the plan modules, or None."""
     for module in PLAN_MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
@@ -27,6 +28,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m shoplens", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -18,6 +18,7 @@ def _col(c) -> Column:
 
 
 def empty_to_null(c) -> Column:
+    """Null for an empty string, the value otherwise."""
     return F.nullif(_col(c), F.lit(""))
 
 
@@ -57,6 +58,7 @@ def line_fields(value) -> Column:
 
 
 def is_blank_line(value) -> Column:
+    """True for null lines and lines of only spaces and carriage returns."""
     return _col(value).isNull() | _col(value).rlike(BLANK_LINE)
 
 

@@ -48,6 +48,7 @@ def split_images(shards: DataFrame, n_train=None, n_val=None, n_test=None) -> Da
 
 
 def invalid_rows(shards: DataFrame) -> DataFrame:
+    """Shard rows that cannot be used, with the reason."""
     return shards.select("image_id", "shard", "row_in_shard", validity_problem().alias("reason")).where(
         F.col("reason").isNotNull()
     )
@@ -119,6 +120,7 @@ def feature_means(train: DataFrame, features: str = "features") -> list[float]:
 
 
 def means_table(spark, means: list[float]) -> DataFrame:
+    """Training means as (pos, mean) rows."""
     return spark.createDataFrame(list(enumerate(means)), "pos INT, mean DOUBLE")
 
 
@@ -232,5 +234,6 @@ def sample_from_blocks(train: DataFrame, block: int, n: int, seed: int, t: int)
 
 
 def label_counts(split_rows: DataFrame) -> DataFrame:
+    """Images per split and label."""
     return split_rows.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n_images"))
 

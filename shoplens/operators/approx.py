@@ -38,6 +38,7 @@ def _users(clicks: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_per_country(clicks: DataFrame, lookup: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog count of clicking users per lookup country."""
     pairs = ip_countries(lookup).withColumnRenamed("ip", "_user")
     return (
         _users(clicks)
@@ -49,6 +50,7 @@ def approx_distinct_users_per_country(clicks: DataFrame, lookup: DataFrame, rsd:
 
 
 def approx_product_searchers(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog count of users per product."""
     return (
         _users(clicks)
         .select(url_product("url").alias("product"), "_user")
@@ -59,6 +61,7 @@ def approx_product_searchers(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> Da
 
 
 def approx_daily_active_users(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog count of users per valid day."""
     return (
         _users(clicks)
         .select(click_date("access_date").alias("access_date"), "_user")
@@ -69,6 +72,7 @@ def approx_daily_active_users(clicks: DataFrame, rsd: float = DISTINCT_RSD) -> D
 
 
 def approx_time_quantiles_per_device(clicks: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact count and approximate quantiles of time spent per device."""
     q = F.percentile_approx("time_spent", [0.5, 0.9, 0.99], accuracy)
     return (
         clicks.select(trimmed("device_type").alias("device_type"), "time_spent")

@@ -34,10 +34,12 @@ def usable(scored: DataFrame) -> DataFrame:
 
 
 def predict_classes(scored: DataFrame) -> DataFrame:
+    """(example_id, model_id, prediction) for examples with finite scores."""
     return qualifying(scored).select(*KEYS, S.argmax("scores").alias("prediction"))
 
 
 def softmax_probabilities(scored: DataFrame) -> DataFrame:
+    """(example_id, model_id, probs) for examples with finite scores."""
     return qualifying(scored).select(*KEYS, S.softmax("scores").alias("probs"))
 
 
@@ -48,6 +50,7 @@ def _with_prediction(scored: DataFrame) -> DataFrame:
 
 
 def classification_accuracy(scored: DataFrame) -> DataFrame:
+    """Usable examples, correct predictions and accuracy per model."""
     return (
         _with_prediction(scored)
         .groupBy("model_id")
@@ -57,6 +60,7 @@ def classification_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def accuracy_by_class(scored: DataFrame) -> DataFrame:
+    """Usable examples, correct predictions and accuracy per model and label."""
     return (
         _with_prediction(scored)
         .groupBy("model_id", "label")
@@ -66,6 +70,7 @@ def accuracy_by_class(scored: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
+    """Usable examples per (model, label, prediction)."""
     return (
         usable(scored)
         .select("model_id", "label", S.argmax("scores").alias("prediction"))
@@ -75,6 +80,7 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
 
 
 def softmax_loss(scored: DataFrame) -> DataFrame:
+    """Usable examples and mean cross-entropy per model."""
     return (
         usable(scored)
         .select("model_id", S.softmax_loss("scores", "label").alias("loss"))
@@ -84,6 +90,7 @@ def softmax_loss(scored: DataFrame) -> DataFrame:
 
 
 def hinge_loss(scored: DataFrame) -> DataFrame:
+    """Usable examples and mean hinge loss per model."""
     return (
         usable(scored)
         .select("model_id", S.hinge_loss("scores", "label").alias("loss"))
@@ -98,10 +105,12 @@ def _with_model_count(examples: DataFrame) -> DataFrame:
 
 
 def softmax_score_gradients(scored: DataFrame) -> DataFrame:
+    """Per-example gradient of the model's mean cross-entropy."""
     ex = _with_model_count(usable(scored))
     return ex.select(*KEYS, S.softmax_gradient("scores", "label", "_n").alias("grad"))
 
 
 def hinge_score_gradients(scored: DataFrame) -> DataFrame:
+    """Per-example gradient of the model's mean hinge loss."""
     ex = _with_model_count(usable(scored))
     return ex.select(*KEYS, S.hinge_gradient("scores", "label", "_n").alias("grad"))

@@ -48,32 +48,38 @@ def read_image_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validation or test split of every valid shard row, by position."""
     rows = datasets.assign_splits(datasets.valid_rows(_shards(spark, data_dir)).drop("pixels"))
     return rows.select("image_id", "split", "label")
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images per split and label."""
     rows = datasets.assign_splits(datasets.valid_rows(_shards(spark, data_dir)).drop("pixels"))
     return datasets.label_counts(rows)
 
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-position mean of the training images."""
     images = datasets.split_images(_shards(spark, data_dir))
     means = datasets.feature_means(images.where(F.col("split") == "train"))
     return datasets.means_table(spark, means)
 
 
 def center_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split image with the training mean subtracted."""
     centered, _ = centered_splits(spark, data_dir)
     return centered.select("image_id", "split", "label", "features")
 
 
 def reorder_channels(spark: SparkSession, data_dir: str, to: str = "last") -> DataFrame:
+    """Image features converted to channel-last (or back to channel-first)."""
     images = decode_pixels(_shards(spark, data_dir).select("image_id", "pixels"))
     return datasets.reorder_channels(images, to).select("image_id", "features")
 
 
 def sample_batch(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
+    """n seeded draws, with replacement, of training images."""
     rows = datasets.assign_splits(datasets.valid_rows(_shards(spark, data_dir)).drop("pixels"))
     train = rows.where(F.col("split") == "train").select("pos", "image_id")
     return datasets.sample_batch(train, n, seed).select("draw", "image_id")
@@ -100,6 +106,7 @@ def prepare_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_features(spark: SparkSession, data_dir: str, layer: str = "hidden") -> DataFrame:
+    """Hidden-layer (or pooled) features of every split image under the stored network."""
     centered, _ = centered_splits(spark, data_dir)
     return scoring.apply_network(centered, _model(spark, data_dir), out="features", layer=layer)
 
@@ -116,6 +123,7 @@ def score_examples(spark: SparkSession, data_dir: str, model_id: str = scoring.D
 
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and losses of the stored network on the validation and test splits."""
     centered, _ = centered_splits(spark, data_dir)
     held_out = centered.where(F.col("split").isin("validation", "test"))
     scored = scoring.apply_network(held_out, _model(spark, data_dir), keep=("image_id", "split", "label"))
@@ -128,6 +136,7 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_gradients(spark: SparkSession, data_dir: str, reg: float = 0.0) -> DataFrame:
+    """Regularised training loss and its gradient for every network parameter."""
     centered, _ = centered_splits(spark, data_dir)
     params = _model(spark, data_dir)
     loss, grads, _ = training.loss_and_gradients(centered.where(F.col("split") == "train"), params, reg)

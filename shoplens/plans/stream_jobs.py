@@ -85,18 +85,21 @@ def start_sliding_device_time(
 def start_tumbling_product_searches(
     msgs: DataFrame, out_dir: str, size="30 seconds", watermark=None, every: str = PRODUCT_EVERY
 ) -> StreamingQuery:
+    """Clicks per product in each 30 s event-time window."""
     return start_aggregate(msgs, out_dir, lambda c: agg.tumbling_product_searches(c, size, watermark), every)
 
 
 def start_tumbling_device_hits(
     msgs: DataFrame, out_dir: str, size="10 seconds", watermark=None, every: str = DEVICE_EVERY
 ) -> StreamingQuery:
+    """Hits per device type in each 10 s event-time window."""
     return start_aggregate(msgs, out_dir, lambda c: agg.tumbling_device_hits(c, size, watermark), every)
 
 
 def start_sliding_total_hits(
     msgs: DataFrame, out_dir: str, size="60 seconds", slide="30 seconds", watermark=None, every: str = WINDOW_EVERY
 ) -> StreamingQuery:
+    """All hits in the last minute, every 30 s."""
     return start_aggregate(msgs, out_dir, lambda c: agg.sliding_total_hits(c, size, slide, watermark), every)
 
 
@@ -114,10 +117,12 @@ def running_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_time_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running time per user over the replayed stream."""
     return _run_aggregate(spark, data_dir, "stream_time_per_user", agg.running_user_time, ["customer_ip"])
 
 
 def stream_country_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running clicks and time per lookup country over the replayed stream."""
     lookup = read_table(spark, data_dir, "ip_lookup")
     return _run_aggregate(
         spark, data_dir, "stream_country_time", lambda c: agg.running_country_time(c, lookup), ["country"]
@@ -128,30 +133,35 @@ def stream_country_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sliding_device_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time per device in 60 s windows every 30 s, over the replayed stream."""
     return _run_aggregate(
         spark, data_dir, "sliding_device_time", agg.sliding_device_time, ["window_start", "window_end", "device_type"]
     )
 
 
 def tumbling_product_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per product per 30 s window, over the replayed stream."""
     return _run_aggregate(
         spark, data_dir, "tumbling_product_searches", agg.tumbling_product_searches, ["window_start", "window_end", "product"]
     )
 
 
 def tumbling_device_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per device per 10 s window, over the replayed stream."""
     return _run_aggregate(
         spark, data_dir, "tumbling_device_hits", agg.tumbling_device_hits, ["window_start", "window_end", "device_type"]
     )
 
 
 def sliding_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All hits in 60 s windows every 30 s, over the replayed stream."""
     return _run_aggregate(
         spark, data_dir, "sliding_total_hits", agg.sliding_total_hits, ["window_start", "window_end"]
     )
 
 
 def stream_window_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per product per 30 s window, over the replayed stream."""
     return _run_aggregate(
         spark, data_dir, "stream_window_searchers", agg.window_searchers, ["window_start", "window_end", "product"]
     )
@@ -168,6 +178,7 @@ def start_message_copy(msgs: DataFrame, out_dir: str, every: str | None = None,
 
 
 def read_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message's id and value, copied by a checkpointed stream."""
     out = run_dir(spark, "read_click_stream")
     start_message_copy(_replay(spark, data_dir), out, available_now=True).awaitTermination()
     return spark.read.parquet(out + "/messages")
@@ -186,6 +197,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message values landed as text files by the stream, read back."""
     out = run_dir(spark, "archive_click_stream")
     start_archive(_replay(spark, data_dir), out, available_now=True).awaitTermination()
     return read_archive(spark, out + "/lines")
@@ -200,6 +212,7 @@ def start_quarantine(msgs: DataFrame, out_dir: str, every: str | None = "30 seco
 
 
 def quarantine_bad_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed messages with the reason, written by the stream."""
     out = run_dir(spark, "quarantine_bad_click_lines")
     start_quarantine(_replay(spark, data_dir), out, available_now=True).awaitTermination()
     return spark.read.parquet(out + "/quarantine")
@@ -261,6 +274,7 @@ def start_late_report(
 
 
 def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows more than ten minutes behind the stream's event time, with their lag."""
     out = run_dir(spark, "late_click_report")
     start_late_report(_replay(spark, data_dir), out, available_now=True).awaitTermination()
     return spark.read.parquet(out + "/late").select("msg_id", "event_ts", "lag_seconds")

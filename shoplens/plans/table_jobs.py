@@ -104,6 +104,7 @@ def store_partitioned(clicks: DataFrame, table: str, location: str, by: tuple[st
 
 
 def load_partitioned_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log stored as an external table partitioned by device and referrer, read back."""
     folder, db = _run_database(spark, "load_partitioned_clicks")
     clicks = read_table(spark, data_dir, "webclicks")
     return store_partitioned(clicks, f"{db}.clicks_by_device", folder + "/clicks_by_device", CLICK_PARTITIONS)
