@@ -278,3 +278,48 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "late_click_report")
     start_late_report(_replay(spark, data_dir), out, available_now=True).awaitTermination()
     return spark.read.parquet(out + "/late").select("msg_id", "event_ts", "lag_seconds")
+
+
+# -- one read, several outputs ---------------------------------------------------------
+
+
+def _ingest_writer(out_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        epoch = f"{sinks.EPOCH}={batch_id:012d}"
+        batch = batch.persist()
+        try:
+            batch.select("value").write.mode("overwrite").option("lineSep", "\n").text(f"{out_dir}/lines/{epoch}")
+            clicks = agg.clicks_from_messages(batch)
+            clicks.write.mode("overwrite").parquet(f"{out_dir}/clicks/{epoch}")
+            bad = batch.select("msg_id", "value", click_line_problem("value").alias("reason")).where(
+                F.col("reason").isNotNull()
+            )
+            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{epoch}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_click_ingest(
+    msgs: DataFrame, out_dir: str, every: str = "20 seconds", available_now: bool = False
+) -> StreamingQuery:
+    """Read the feed once and land three outputs per batch.
+
+    ``lines`` keeps the raw values as text (the archive), ``clicks`` the
+    typed click rows with their msg_id, and ``quarantine`` the malformed
+    messages with the reason. Every batch writes its own epoch folder in
+    each output and a replayed batch replaces its folders whole, so a
+    restart from the checkpoint neither loses nor repeats a message.
+    """
+    w = msgs.select("msg_id", "value").writeStream.option("checkpointLocation", out_dir + "/checkpoint")
+    w = w.foreachBatch(_ingest_writer(out_dir))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
+    return w.start()
+
+
+def read_ingested(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
+    """One output of ``start_click_ingest``: 'lines', 'clicks' or 'quarantine'."""
+    if output == "lines":
+        return spark.read.option("lineSep", "\n").text(f"{out_dir}/lines").select("value")
+    return spark.read.parquet(f"{out_dir}/{output}").drop(sinks.EPOCH)

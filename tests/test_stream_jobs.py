@@ -129,3 +129,19 @@ def test_late_report_across_batches(spark, sf_dir, tmp_path):
     assert len([p for p in os.listdir(out + "/late") if p.startswith("epoch=")]) == 3
     got = spark.read.parquet(out + "/late").select("msg_id", "event_ts", "lag_seconds")
     assert_same_rows(got, sf_dir, reference_sql("late_click_report"))
+
+
+def test_fan_out_ingest_restart(spark, sf_dir, tmp_path):
+    src = str(tmp_path / "src")
+    out = str(tmp_path / "out")
+    pieces = _split_stream(sf_dir, src, 3)
+    for path, t in pieces[:2]:
+        pq.write_table(t, path)
+    stream_jobs.start_click_ingest(messages(table_stream(spark, src, 1)), out, available_now=True).awaitTermination()
+    pq.write_table(pieces[2][1], pieces[2][0])
+    stream_jobs.start_click_ingest(messages(table_stream(spark, src, 1)), out, available_now=True).awaitTermination()
+    assert_same_rows(stream_jobs.read_ingested(spark, out, "lines"), sf_dir, reference_sql("archive_click_stream"))
+    assert_same_rows(stream_jobs.read_ingested(spark, out, "clicks"), sf_dir, reference_sql("parse_click_lines"))
+    assert_same_rows(
+        stream_jobs.read_ingested(spark, out, "quarantine"), sf_dir, reference_sql("quarantine_bad_click_lines")
+    )
