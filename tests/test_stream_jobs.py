@@ -145,3 +145,32 @@ def test_fan_out_ingest_restart(spark, sf_dir, tmp_path):
     assert_same_rows(
         stream_jobs.read_ingested(spark, out, "quarantine"), sf_dir, reference_sql("quarantine_bad_click_lines")
     )
+
+
+def test_drop_retries(spark, tmp_path):
+    import datetime as dt
+
+    from shoplens import schemas
+    from shoplens.streaming.sources import drop_retries
+
+    base = dt.datetime(2026, 3, 5, 0, 0, 0)
+    # Made-up messages: 'a' retried 3 s later in the same batch; an hour later
+    # 'c' moves the watermark past 'a' and 'b'; a last copy of 'a' then
+    # arrives behind the watermark and is dropped too.
+    first = [(0, "t", 0, base, "a"), (1, "t", 0, base + dt.timedelta(seconds=3), "a"), (2, "t", 0, base, "b")]
+    middle = [(4, "t", 0, base + dt.timedelta(hours=1), "c")]
+    later = [(5, "t", 0, base + dt.timedelta(seconds=30), "a")]
+    src = tmp_path / "src"
+    spark.createDataFrame(first, schemas.MESSAGES).coalesce(1).write.parquet(str(src / "1"))
+    spark.createDataFrame(middle, schemas.MESSAGES).coalesce(1).write.parquet(str(src / "2"))
+    spark.createDataFrame(later, schemas.MESSAGES).coalesce(1).write.parquet(str(src / "3"))
+    stream = drop_retries(table_stream(spark, str(src / "*"), max_files_per_trigger=1))
+    out = str(tmp_path / "out")
+    q = stream.select("msg_id", "value").writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", str(tmp_path / "ck")
+    ).trigger(availableNow=True).start()
+    q.awaitTermination()
+    kept = sorted((r.msg_id, r.value) for r in spark.read.parquet(out).collect())
+    assert kept == [(0, "a"), (2, "b"), (4, "c")]
+    # Expired values left the state: only the latest value is still held.
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1
