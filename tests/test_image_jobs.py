@@ -265,3 +265,21 @@ def test_png_decoder_agrees_with_spark_image_source(spark, sf_dir, tmp_path):
         # file the strict decoder reads must give the same pixels.
         assert p in theirs, p
         assert f == theirs[p], p
+
+
+def test_same_history_on_one_or_four_partitions(spark, sf_dir):
+    centered, _ = image_jobs.centered_splits(spark, sf_dir)
+    train = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features").persist()
+    val = centered.where(F.col("split") == "validation").select("image_id", "label", "features").persist()
+    n = train.count()
+    start = network.init_params(2)
+    runs = []
+    for parts in (1, 4):
+        result = training.fit(train.repartition(parts), val.repartition(parts), start, n, batch=20, epochs=2, seed=2)
+        runs.append(result.history)
+    train.unpersist()
+    val.unpersist()
+    assert len(runs[0]) == len(runs[1])
+    for a, b in zip(*runs):
+        assert a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-6
+        assert (a[3] is None) == (b[3] is None) and (a[3] is None or abs(a[3] - b[3]) < 1e-12)
