@@ -33,6 +33,7 @@ WITH_SQL = [
     "country_device_time",
     "hourly_product_searches",
     "referrer_product_mix",
+    "url_tokens",
 ]
 
 
