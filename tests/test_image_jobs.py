@@ -13,7 +13,15 @@ from shoplens.plans import image_jobs
 from shoplens.sources import images
 from tests.oracle import assert_same_rows, reference_sql
 
-WITH_SQL = ["split_dataset", "label_counts", "feature_means", "center_features", "read_image_shards", "reorder_channels"]
+WITH_SQL = [
+    "split_dataset",
+    "label_counts",
+    "feature_means",
+    "center_features",
+    "prepare_image_dataset",
+    "read_image_shards",
+    "reorder_channels",
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
