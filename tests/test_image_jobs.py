@@ -21,6 +21,9 @@ WITH_SQL = [
     "prepare_image_dataset",
     "read_image_shards",
     "reorder_channels",
+    "score_examples",
+    "extract_features",
+    "evaluate_classifier",
 ]
 
 
