@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -54,26 +57,45 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is the folder named by ``spark.checkpoint.dir``. When the session
-    has none, the warehouse folder (shared storage on a cluster) is used and
-    registered as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``, or the checkpoint
+    folder that the application set itself. A local session that has
+    neither uses its warehouse folder. On a cluster that folder may lie on
+    one machine, so a missing setting is an error there.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        try:
-            conf = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            conf = None
+    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if conf:
+        if not current:
+            spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplens_work"
     spark.sparkContext.setCheckpointDir(base)
     return base
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package wherever the session runs.
+
+    Functions that run inside tasks are sent by name, so every worker needs
+    the modules they live in. The package goes to the executors as a zip
+    file, once per application.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_shoplens_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="shoplens-")) / "shoplens.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    sc._shoplens_shipped = True
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{APP_NAME}/{job}/{uuid.uuid4().hex}"
