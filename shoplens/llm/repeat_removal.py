@@ -3,7 +3,7 @@
 A passage is repeated when 100 bytes of it also start earlier: in a document
 with a smaller id, or before it in its own. Suffix arrays find repeats, but
 one array over a large corpus fits no machine, so equal strings must meet in
-one shard first:
+one shard first. Whole texts that equal an earlier one go without that:
 
 1. Each 100-byte string is represented by an anchor, the 50-byte string in it
    with the lowest hash. Equal strings have equal anchors, and neighbouring
@@ -32,6 +32,7 @@ LENGTH = 100
 ANCHOR = 50
 SHARD_BYTES = 2_000_000
 CHUNK = 1 << 23
+SEVERAL = -1
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -76,20 +77,32 @@ def text_bytes(text: str | None) -> bytes:
 
 
 def anchors_of(rows: DataFrame) -> DataFrame:
-    """(anchor, place, run) for all 100-byte strings; run holds the first start and how many follow."""
+    """(anchor, place, run) for all 100-byte strings; run holds the first start and how many follow.
+
+    An anchor that recurs in a document gives one row, with SEVERAL as run, so
+    a text of one repeated word does not flood the anchor's task.
+    """
+
+    def runs_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        anchor, first, last = anchored_runs(np.frombuffer(text_bytes(text), np.uint8))
+        own, at, times = np.unique(anchor, return_index=True, return_counts=True)
+        return own, np.where(times > 1, SEVERAL, (first[at] << 8) | (last[at] - first[at]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 256):
-            found = [anchored_runs(np.frombuffer(text_bytes(x.as_py()), np.uint8)) for x in batch.column(1)]
+            found = [runs_of(x.as_py()) for x in batch.column(1)]
             places = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            anchor, first, last = (np.concatenate([f[i] for f in found]) for i in range(3))
-            yield pa.record_batch([pa.array(anchor), pa.array(places), pa.array((first << 8) | (last - first))], names=["anchor", "place", "run"])
+            anchor, run = (np.concatenate([f[i] for f in found]) for i in range(2))
+            yield pa.record_batch([pa.array(anchor), pa.array(places), pa.array(run)], names=["anchor", "place", "run"])
 
     return rows.mapInArrow(find, "anchor long, place long, run long")
 
 
 def repeated_only(anchors: DataFrame) -> DataFrame:
-    """The rows whose anchor occurs more than once, found in one pass over sorted rows."""
+    """The rows whose anchor occurs more than once, in one document or several.
+
+    One pass over sorted rows finds them; a task holds one batch at a time.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, twice = None, False
@@ -99,7 +112,7 @@ def repeated_only(anchors: DataFrame) -> DataFrame:
             rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
             anchor = rows.column(0).to_numpy()
             equal = anchor[1:] == anchor[:-1]
-            repeated = np.append(twice, equal) | np.append(equal, False)
+            repeated = np.append(twice, equal) | np.append(equal, False) | (rows.column(2).to_numpy() == SEVERAL)
             yield rows.slice(0, len(anchor) - 1).filter(pa.array(repeated[:-1]))
             held, twice = rows.slice(len(anchor) - 1), bool(repeated[-1])
         if held is not None and twice:
@@ -120,29 +133,51 @@ def packed_texts(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pack, "place long, packed binary")
 
 
+def later_copies(rows: DataFrame) -> DataFrame:
+    """(place) of the texts that equal the text of an earlier document."""
+    digests = rows.select("place", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return digests.join(first, "digest").where("place > first").select("place").distinct()
+
+
+def runs_in(text: bytes, runs: list[dict]) -> Iterator[tuple[int, int, int]]:
+    """(anchor, first start, last start) of the runs of one document, recurring anchors in full."""
+    several = [r["anchor"] for r in runs if r["run"] == SEVERAL]
+    if several:
+        anchor, first, last = anchored_runs(np.frombuffer(text, np.uint8))
+        own = np.isin(anchor, several)
+        yield from zip(anchor[own].tolist(), first[own].tolist(), last[own].tolist())
+    for r in runs:
+        if r["run"] != SEVERAL:
+            first = r["run"] >> 8
+            yield r["anchor"], first, first + (r["run"] & 255)
+
+
 def anchored_pieces(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """(anchor, place, first, piece): the text of all runs in ``repeated``."""
+    """(anchor, place, first, length, piece): the text of all runs in ``repeated``.
+
+    A piece that its own document has before is null, and its row is dealt
+    by a number of its own, for there is nothing left to find out about it.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in pieces(batches, 32):
-            anchors, places, firsts, texts = [], [], [], []
+            out = []
             for place, packed, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                text = unpack(packed)
-                for run in runs:
-                    first = run["run"] >> 8
-                    anchors.append(run["anchor"])
-                    places.append(place)
-                    firsts.append(first)
-                    texts.append(text[first : first + (run["run"] & 255) + LENGTH])
-            yield pa.record_batch(
-                [pa.array(anchors, pa.int64()), pa.array(places, pa.int64()), pa.array(firsts, pa.int64()), pa.array(texts, pa.binary())],
-                names=["anchor", "place", "first", "piece"],
-            )
+                text, seen = unpack(packed), set()
+                for anchor, first, last in sorted(runs_in(text, runs), key=lambda r: r[1]):
+                    piece = text[first : last + LENGTH]
+                    again = (anchor, piece) in seen
+                    seen.add((anchor, piece))
+                    out.append((place * 31 + first & 0xFFFFFFFF if again else anchor, place, first, len(piece), None if again else piece))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            columns = zip(*out) if out else [()] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "place", "first", "length", "piece"])
 
     runs = repeated.groupBy("place").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
     joined = packed_texts(rows).join(runs, "place").select("place", "packed", "runs")
-    return joined.mapInArrow(cut, "anchor long, place long, first long, piece binary")
+    return joined.mapInArrow(cut, "anchor long, place long, first long, length long, piece binary")
 
 
 def later_strings(texts: list[bytes], places: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,10 +219,10 @@ def repeated_ranges(cut: DataFrame) -> DataFrame:
         last = None
         for batch in batches:
             copies = ([], [], [])
-            for anchor, place, first, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if last is not None and last[0] == anchor and last[1] == piece:
-                    if (places[-1], firsts[-1]) != (place, first):
-                        for out, value in zip(copies, (place, first, first + len(piece))):
+            for anchor, place, first, length, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if piece is None or last == (anchor, piece):
+                    if piece is None or (places[-1], firsts[-1]) != (place, first):
+                        for out, value in zip(copies, (place, first, first + length)):
                             out.append(value)
                     continue
                 if size >= SHARD_BYTES and last[0] != anchor:
@@ -197,7 +232,7 @@ def repeated_ranges(cut: DataFrame) -> DataFrame:
                 texts.append(piece)
                 places.append(place)
                 firsts.append(first)
-                size += len(piece)
+                size += length
             yield pa.record_batch([pa.array(x, pa.int64()) for x in copies], names=names)
         if texts:
             yield pa.record_batch([pa.array(x, pa.int64()) for x in later_strings(texts, np.array(places), np.array(firsts))], names=names)
@@ -219,8 +254,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     rows = docs.select(place.alias("place"), F.col("text").alias("text"))
-    cut = anchored_pieces(rows, repeated_only(anchors_of(rows)))
+    copies = stored(later_copies(rows), "later_copies")
+    cut = anchored_pieces(rows, repeated_only(anchors_of(rows)).join(copies, "place", "left_anti"))
     ranges = stored(repeated_ranges(cut), "repeated_ranges")
+    whole = copies.select("place", F.lit(0).cast("long").alias("from"), F.lit(None).cast("long").alias("to"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -229,7 +266,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for place, packed, ranges in zip(*(c.to_pylist() for c in batch.columns)):
                 text = unpack(packed)
                 kept, end, removed, spans = [], 0, 0, 0
-                for begin, stop in sorted((r["from"], r["to"]) for r in ranges or ()):
+                found = [(r["from"], r["to"]) for r in ranges or ()]
+                if any(stop is None for _, stop in found):
+                    found = [(0, len(text))] if len(text) >= LENGTH else []
+                for begin, stop in sorted(found):
                     if begin > end or not spans:
                         kept.append(text[end:begin])
                         spans += 1
@@ -242,7 +282,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=[c.split()[0] for c in KEPT.split(", ")])
 
-    by_place = ranges.groupBy("place").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
+    by_place = ranges.union(whole).groupBy("place").agg(F.collect_set(F.struct("from", "to")).alias("ranges"))
     joined = packed_texts(rows).join(by_place, "place", "left").select("place", "packed", "ranges")
     return joined.mapInArrow(remove, KEPT)
 
