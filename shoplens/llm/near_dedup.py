@@ -8,8 +8,10 @@ The pairs left are decided on their full sets.
 
 In a bucket, classes are first compared with a hub only. Once links have
 joined most of them to components, only pairs from different components are
-left, and these are all compared. So a group of thousands of near copies
-needs about one comparison for each member, and no component is split.
+left. Shingles that no other class has bound how similar a pair can be; all
+pairs that may still be similar enough are compared. So a group of thousands
+of near copies needs few comparisons for each member, and no component is
+split.
 """
 
 from __future__ import annotations
@@ -160,6 +162,29 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return ordered.mapInArrow(confirm, "a long, b long")
 
 
+def shared_sizes(sets: DataFrame) -> DataFrame:
+    """(class_id, size, common): shingles of each class, and those that another class in ``sets`` has too.
+
+    Two sets share at most the smaller ``common``. Copies with many edits of
+    their own are thereby known to be too far from all others. Classes that
+    cannot be linked with anything are left out.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            own = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+            ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in own])
+            yield pa.record_batch([pa.array(ids), pa.array(np.concatenate(own))], names=["class_id", "shingle"])
+
+    rows = sets.select("class_id", "shingles").mapInArrow(spread, "class_id long, shingle long")
+    single = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class_id").alias("class_id")).where("n = 1")
+    alone = single.groupBy("class_id").agg(F.count("*").alias("alone"))
+    size = (F.octet_length("shingles") / 8).cast("long")
+    sized = sets.select("class_id", size.alias("size")).join(alone, "class_id", "left")
+    sized = sized.select("class_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    return sized.where(100 * F.col("common") >= PERCENT * F.col("size"))
+
+
 def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(class_id, component) of all classes that are near copies of others."""
     width = 4 * BAND_ROWS
@@ -189,8 +214,12 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
             pairs = placed.join(open_buckets, "bucket").where("component != own").select("a", F.col("class_id").alias("b"))
         else:
             left = placed.join(open_buckets.select("bucket"), "bucket")
-            right = left.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("other"))
-            pairs = left.join(right, "bucket").where("component < other").select(F.col("class_id").alias("a"), "b")
+            left = left.join(shared_sizes(sets.join(left.select("class_id").distinct(), "class_id")).checkpoint(), "class_id")
+            right = left.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("class_id", "component", "size", "common")])
+            most = F.least("common", "other_common")
+            reachable = 100 * most >= PERCENT * (F.col("size") + F.col("other_size") - most)
+            pairs = left.join(right, "bucket").where(F.expr("component < other_component") & reachable)
+            pairs = pairs.select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b"))
         # The class with the lower hash plays the hub, so most pairs of a group share it.
         ordered = F.array_sort(F.array(*[F.struct(F.xxhash64(c, F.lit(turn)).alias("place"), F.col(c).alias("id")) for c in "ab"]))
         pairs = pairs.select(ordered.alias("pair")).select(F.col("pair")[0]["id"].alias("a"), F.col("pair")[1]["id"].alias("b")).distinct()
