@@ -32,6 +32,8 @@ REACH = 4
 LENGTH_FACTOR = 2.0
 LENGTH_PARTITIONS = 5
 BLOCK_DOCUMENTS = 512
+#: Most blocks that documents are laid out in; a row for each goes to every task.
+MOST_BLOCKS = 50_000
 
 LETTER = r"[\p{L}\p{N}]"
 ANCHOR = rf"(?<!{LETTER})({'|'.join(sorted(COMMON_WORDS, key=len, reverse=True))})(?!{LETTER})"
@@ -87,10 +89,11 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
 
     Rows are laid out in blocks of neighbouring places. The first row of each
     block also visits the block before it, so no order over all rows is
-    needed; one row for each block meets in one task.
+    needed. There are at most MOST_BLOCKS of them, and only one small row for
+    each meets in one task and is broadcast.
     """
     low, high, n = rows.agg(F.min("place"), F.max("place"), F.count("*")).first()
-    width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / max(1, math.ceil(n / BLOCK_DOCUMENTS))))
+    width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / min(MOST_BLOCKS, max(1, math.ceil(n / BLOCK_DOCUMENTS)))))
     rows = rows.withColumn("block", F.floor((F.col("place") - F.lit(low or 0)) / width))
     tops = rows.groupBy("block").agg(F.max("place").alias("top"))
     upward = Window.orderBy("block")
@@ -98,7 +101,7 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     tops = tops.withColumn("above", F.coalesce(F.lead("block").over(upward), F.first("block").over(everything)))
     own = F.struct(F.col("block").alias("at"), F.lit(False).alias("visits"))
     visit = F.struct(F.col("above").alias("at"), F.lit(True).alias("visits"))
-    placed = rows.join(tops, "block")
+    placed = rows.join(F.broadcast(tops), "block")
     placed = placed.withColumn("seat", F.explode(F.when(F.col("place") == F.col("top"), F.array(own, visit)).otherwise(F.array(own))))
     placed = placed.withColumn("at", F.col("seat.at")).withColumn("visits", F.col("seat.visits"))
     order = Window.partitionBy("at").orderBy("visits", F.col("place").desc(), "tie")
