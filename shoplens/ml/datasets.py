@@ -25,7 +25,8 @@ from shoplens.sources.images import decode_pixels
 
 BLOCK_ROWS = 1 << 16
 N_CLASSES = 10
-SHARD_NAME = r"^(data|test)_batch_([0-9]+)\z"
+# ``data_batch_3``, ``test_batch_1`` or plain ``test_batch``, which counts as number 0.
+SHARD_NAME = r"^(data|test)_batch(?:_([0-9]+))?\z"
 
 
 def validity_problem(pixels: str = "pixels", label: str = "label"):
@@ -59,7 +60,7 @@ def with_positions(images: DataFrame) -> DataFrame:
     (shard number, row_in_shard) order among rows of its kind."""
     keyed = (
         images.withColumn("kind", F.regexp_extract("shard", SHARD_NAME, 1))
-        .withColumn("shard_no", F.regexp_extract("shard", SHARD_NAME, 2).cast("long"))
+        .withColumn("shard_no", F.coalesce(F.regexp_extract("shard", SHARD_NAME, 2).try_cast("long"), F.lit(0)))
         .where(F.col("kind") != "")
         .withColumn("block", F.floor(F.col("row_in_shard") / BLOCK_ROWS).cast("long"))
     )
@@ -204,10 +205,13 @@ def store_by_position(
     the blocks and partition pruning reads only those folders: a training
     step costs I/O in proportion to the batch, not to the table. Returns
     the table read back and the block size. With ``resume``, a complete
-    earlier copy at ``path`` (one with its success marker) is reused.
+    earlier copy with the same block size is reused. Each block size has a
+    folder of its own under ``path``, so another batch size never reads rows
+    laid out for this one.
     """
     spark = df.sparkSession
     block = max(MIN_BLOCK_ROWS, math.ceil(n_rows / (BLOCKS_PER_BATCH * max(batch, 1))))
+    path = f"{path}/rows_per_block={block}"
     if not (resume and _complete(spark, path)):
         df.withColumn("pos_block", F.floor(F.col("pos") / block).cast("long")).write.mode("overwrite").partitionBy(
             "pos_block"

@@ -34,7 +34,7 @@ def _sum_time(c: str = "time_spent") -> Column:
 
 def project_measure(clicks: DataFrame, key: str = "customer_ip") -> DataFrame:
     """(key, time_spent): a grouping key and the one measure of a click."""
-    return clicks.select(key, F.col("time_spent").cast("int").alias("time_spent"))
+    return clicks.select(key, F.col("time_spent").try_cast("int").alias("time_spent"))
 
 
 def filter_product(clicks: DataFrame, product: str = DEFAULT_PRODUCT) -> DataFrame:

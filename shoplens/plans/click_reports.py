@@ -7,6 +7,7 @@ back, so the saved form is the one checked.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import approx, ranking, reports
 from shoplens.session import run_dir
@@ -99,13 +100,15 @@ def time_per_user_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def max_time_user(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The k users with the most total time, saved as a key-tab-value report."""
     df = ranking.max_time_user(_clicks(spark, data_dir), k)
-    return _saved_report(spark, df, "max_time_user", "customer_ip", "string", "max_time", "bigint")
+    saved = _saved_report(spark, df, "max_time_user", "customer_ip", "string", "max_time", "bigint")
+    return saved.orderBy(F.col("max_time").desc_nulls_last(), "customer_ip")
 
 
 def min_time_user(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The k users with the least total time, saved as a key-tab-value report."""
     df = ranking.min_time_user(_clicks(spark, data_dir), k)
-    return _saved_report(spark, df, "min_time_user", "customer_ip", "string", "min_time", "bigint")
+    saved = _saved_report(spark, df, "min_time_user", "customer_ip", "string", "min_time", "bigint")
+    return saved.orderBy(F.col("min_time").asc_nulls_last(), "customer_ip")
 
 
 def top_time_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

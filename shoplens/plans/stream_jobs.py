@@ -19,7 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from shoplens.functions.clicks import event_time
 from shoplens.operators.ordering import late_rows
@@ -243,15 +242,13 @@ def _late_writer(out_dir: str, delay_seconds: int):
         )
         clicks = clicks.where(F.col("event_ts").isNotNull()).persist()
         try:
+            # Batches are numbered without gaps, and each keeps the highest time up to its end.
             carry = None
-            try:
-                earlier = spark.read.parquet(out_dir + "/high_water").where(F.col(sinks.EPOCH) < batch_id)
-                carry = earlier.agg(F.max("event_ts")).collect()[0][0]
-            except AnalysisException:
-                carry = None
+            if batch_id > 0:
+                carry = spark.read.parquet(f"{out_dir}/high_water/{sinks.EPOCH}={batch_id - 1:012d}").first()[0]
             late = late_rows(clicks, "msg_id", "event_ts", delay_seconds, carry)
             late.write.mode("overwrite").parquet(f"{out_dir}/late/{sinks.EPOCH}={batch_id:012d}")
-            high = clicks.agg(F.max("event_ts").alias("event_ts"))
+            high = clicks.agg(F.greatest(F.max("event_ts"), F.lit(carry).cast("timestamp")).alias("event_ts"))
             high.write.mode("overwrite").parquet(f"{out_dir}/high_water/{sinks.EPOCH}={batch_id:012d}")
         finally:
             clicks.unpersist()

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import ship_package
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Each table lives as ``<data_dir>/<name>.parquet`` (a file or folder)."""
@@ -9,5 +11,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored Parquet table; column pruning and filters reach the scan."""
+    """A stored Parquet table; column pruning and filters reach the scan.
+
+    Python workers get this package, for jobs that run functions in tasks.
+    """
+    ship_package(spark)
     return spark.read.parquet(table_path(data_dir, name))

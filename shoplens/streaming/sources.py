@@ -50,14 +50,14 @@ def kafka_lines(
     The broker key is discarded. ``msg_id`` is the message offset, which is
     increasing within a topic partition; the partition is kept beside it.
     On first run the query starts from ``starting_offsets``; afterwards the
-    checkpoint decides. Needs the Spark Kafka connector on the classpath.
+    checkpoint decides. The query stops with an error when the broker has
+    deleted messages that it has not read yet. Needs the Spark Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -93,6 +93,8 @@ def drop_retries(stream: DataFrame, within: str = "1 minute") -> DataFrame:
     state lives (at least ``within`` of arrival time after it; the
     watermark moves between batches), and state is evicted once the
     watermark passes, so memory stays bounded. Repeats arriving after that
-    count as new messages.
+    count as new messages. The watermark also drops any message, repeated or
+    not, whose arrival time is more than ``within`` behind the newest one of
+    earlier batches: choose it longer than partitions can lag behind.
     """
     return stream.withWatermark("arrival_ts", within).dropDuplicatesWithinWatermark(["value"])
