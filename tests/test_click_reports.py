@@ -54,3 +54,21 @@ def test_odd_tables(spark, name):
         pytest.skip("no odd tables")
     df = getattr(click_reports, name)(spark, odd)
     assert_same_rows(df, odd, reference_sql(name))
+
+
+def test_top_users_come_in_rank_order(spark, tiny_dir):
+    from shoplens.plans import click_reports
+
+    most = [r.max_time for r in click_reports.max_time_user(spark, tiny_dir, k=5).collect()]
+    least = [r.min_time for r in click_reports.min_time_user(spark, tiny_dir, k=5).collect()]
+    assert len(most) == len(least) == 5
+    assert most == sorted(most, reverse=True) and least == sorted(least)
+
+
+def test_shards_without_a_number_keep_their_rows(spark):
+    from shoplens.ml.datasets import with_positions
+
+    rows = [(1, "test_batch", 1), (2, "test_batch", 0), (3, "data_batch_1", 0), (4, "data_batch_2", 0)]
+    images = spark.createDataFrame(rows, "image_id long, shard string, row_in_shard long")
+    got = sorted((r.kind, r.shard, r.row_in_shard, r.pos) for r in with_positions(images).collect())
+    assert got == [("data", "data_batch_1", 0, 0), ("data", "data_batch_2", 0, 1), ("test", "test_batch", 0, 0), ("test", "test_batch", 1, 1)]
