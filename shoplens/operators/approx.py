@@ -38,11 +38,15 @@ def _users(clicks: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_per_country(clicks: DataFrame, lookup: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog count of clicking users per lookup country."""
+    """HyperLogLog count of clicking users per lookup country.
+
+    Users are made distinct before the join, so their clicks do not pass through it.
+    """
     pairs = ip_countries(lookup).withColumnRenamed("ip", "_user")
     return (
         _users(clicks)
         .select("_user")
+        .distinct()
         .join(pairs, "_user", "inner")
         .groupBy("country")
         .agg(F.approx_count_distinct("_user", rsd).alias("n_users"))

@@ -1,8 +1,8 @@
-"""Keeping the IP lookup unique on (ip, country) across reloads."""
+"""The IP lookup across reloads: unique on (ip, country), or with its whole history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -36,3 +36,22 @@ def upsert_by_key(current: DataFrame, incoming: DataFrame, order_by=("loaded_at"
     rank = F.struct("_src", *order_by, *VALUES)
     best = F.max_by(F.struct(*VALUES), rank).alias("_v")
     return both.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in VALUES])
+
+
+def lookup_history(lookup: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every version of a lookup entry: ip, country, state, valid_from, valid_to.
+
+    The lookup itself holds from the beginning (null ``valid_from``; the
+    smallest state if its rows disagree). Each reload replaces the state from
+    its ``loaded_at`` on, its last change winning. ``valid_to`` is exclusive,
+    and null for the version in force.
+    """
+    keys = [lookup_field(c).alias(c) for c in (*KEY, "state")]
+    first = lookup.select(*keys).groupBy(*KEY).agg(F.min("state").alias("state"))
+    first = first.withColumn("valid_from", F.lit(None).cast("timestamp"))
+    changes = loads.where(F.col("loaded_at").isNotNull()).select(*keys, "loaded_at", "change_id")
+    last = F.max(F.struct("change_id", "state")).alias("last")
+    later = changes.groupBy(*KEY, "loaded_at").agg(last).select(*KEY, "last.state", F.col("loaded_at").alias("valid_from"))
+    order = Window.partitionBy(*KEY).orderBy(F.col("valid_from").asc_nulls_first())
+    versions = first.unionByName(later).where(F.col("ip").isNotNull() & F.col("country").isNotNull())
+    return versions.withColumn("valid_to", F.lead("valid_from").over(order))

@@ -355,3 +355,44 @@ def referrer_product_mix(clicks: DataFrame) -> DataFrame:
     return pairs.join(totals, F.col("redirected_from").eqNullSafe(F.col("_ref")), "inner").select(
         "redirected_from", "product", "n_clicks", (F.col("n_clicks") / F.col("_total")).alias("share")
     )
+
+
+def region_time_as_of(clicks: DataFrame, history: DataFrame) -> DataFrame:
+    """Clicks and time per country and state, as the lookup stood when each click happened.
+
+    ``history`` comes from ``lookup.lookup_history``. Clicks are summed per
+    user and second before the join, so a user with very many clicks brings
+    at most one row for each second.
+    """
+    seconds = (
+        clicks.select(
+            trimmed("customer_ip", " \r").alias("ip"), event_time("access_date", "access_time").alias("event_ts"), "time_spent"
+        )
+        .where(F.col("ip").isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("ip", "event_ts")
+        .agg(F.count(F.lit(1)).alias("n_clicks"), F.sum(F.col("time_spent").cast("bigint")).alias("total_time"))
+    )
+    started = F.col("valid_from").isNull() | (F.col("event_ts") >= F.col("valid_from"))
+    open_still = F.col("valid_to").isNull() | (F.col("event_ts") < F.col("valid_to"))
+    placed = seconds.join(history, "ip").where(started & open_still)
+    return placed.groupBy("country", "state").agg(F.sum("n_clicks").alias("n_clicks"), F.sum("total_time").alias("total_time"))
+
+
+def products_clicked_together(clicks: DataFrame) -> DataFrame:
+    """Pairs of products that the same users click, with the lift over chance.
+
+    Each user counts once per product, however often they click it. Pairs are
+    counted within each task before the shuffle. The number of users is a
+    single value that Spark computes first.
+    """
+    bought = clicks.select(user_key().alias("user"), url_product("url").alias("product"))
+    bought = bought.where(F.col("user").isNotNull() & F.col("product").isNotNull()).distinct()
+    users = bought.select(F.count_distinct("user")).scalar()
+    single = bought.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    left, right = (bought.select("user", F.col("product").alias(f"product_{x}")) for x in "ab")
+    pairs = left.join(right, "user").where("product_a < product_b").groupBy("product_a", "product_b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("n_users"))
+    for x in "ab":
+        pairs = pairs.join(single.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")), f"product_{x}")
+    lift = F.col("n_users").cast("double") * users / (F.col("n_a").cast("double") * F.col("n_b"))
+    return pairs.select("product_a", "product_b", "n_users", lift.alias("lift"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import approx, ranking, reports
+from shoplens.operators.lookup import lookup_history
 from shoplens.session import run_dir
 from shoplens.sources import sinks, text
 from shoplens.sources.tables import read_table
@@ -214,3 +215,18 @@ def hourly_product_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def referrer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each referrer's product clicks split by product, with shares."""
     return reports.referrer_product_mix(_clicks(spark, data_dir))
+
+
+def region_time_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and time per country and state, by the location listed when each click happened.
+
+    The lookup's history is written first and read back for the join.
+    """
+    path = run_dir(spark, "region_time_as_of") + "/lookup_history"
+    lookup_history(_lookup(spark, data_dir), read_table(spark, data_dir, "ip_lookup_loads")).write.mode("error").parquet(path)
+    return reports.region_time_as_of(_clicks(spark, data_dir), spark.read.parquet(path))
+
+
+def products_clicked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the same users click, and how much more often than by chance."""
+    return reports.products_clicked_together(_clicks(spark, data_dir))

@@ -14,19 +14,22 @@ Each job has two forms:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.clicks import event_time
+from shoplens.functions.clicks import click_date, event_time
 from shoplens.operators.ordering import late_rows
+from shoplens.schemas import CLICK_FIELDS, CLICK_LOG
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table, table_path
 from shoplens.sources.text import click_line_problem
 from shoplens.streaming import aggregates as agg
 from shoplens.streaming import sinks
+from shoplens.streaming.retries import GAP_SECONDS, fresh_clicks
 from shoplens.streaming.sources import messages, table_stream
 
 LATE_DELAY_SECONDS = 600
@@ -120,12 +123,104 @@ def stream_time_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_aggregate(spark, data_dir, "stream_time_per_user", agg.running_user_time, ["customer_ip"])
 
 
+def start_country_time(
+    msgs: DataFrame, lookup: DataFrame, out_dir: str, every: str = PRODUCT_EVERY, available_now: bool = False
+) -> StreamingQuery:
+    """Clicks and time per lookup country since the start, reported every 30 s."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = agg.country_time(agg.clicks_from_messages(batch), lookup)
+        sinks.add_to_totals(changes, out_dir + "/report", batch_id, ["country"])
+
+    return sinks.start_batches(msgs, write, out_dir + "/checkpoint", every, available_now)
+
+
 def stream_country_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running clicks and time per lookup country over the replayed stream."""
+    out = run_dir(spark, "stream_country_time")
     lookup = read_table(spark, data_dir, "ip_lookup")
-    return _run_aggregate(
-        spark, data_dir, "stream_country_time", lambda c: agg.running_country_time(c, lookup), ["country"]
-    )
+    start_country_time(_replay(spark, data_dir), lookup, out, available_now=True).awaitTermination()
+    return sinks.read_report(spark, out + "/report", ["country"], "complete")
+
+
+def start_searches_without_retries(
+    stream: DataFrame, out_dir: str, gap_seconds: int = GAP_SECONDS, every: str = PRODUCT_EVERY, available_now: bool = False
+) -> StreamingQuery:
+    """Clicks per product since the start, messages that the producer sent again counted once.
+
+    ``stream`` needs topic and arrival_ts beside msg_id and value.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = fresh_clicks(batch, batch_id, out_dir + "/recent", gap_seconds)
+        changes = agg.running_product_searches(agg.clicks_from_messages(fresh))
+        sinks.add_to_totals(changes, out_dir + "/report", batch_id, ["product"])
+
+    return sinks.start_batches(stream, write, out_dir + "/checkpoint", every, available_now)
+
+
+def stream_dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running clicks per product over the replayed stream, producer retries counted once."""
+    out = run_dir(spark, "stream_dedupe_retries")
+    stream = table_stream(spark, table_path(data_dir, "click_stream"))
+    start_searches_without_retries(stream, out, available_now=True).awaitTermination()
+    return sinks.read_report(spark, out + "/report", ["product"], "complete")
+
+
+# -- the live feed in the click log ------------------------------------------------
+
+
+def store_click_log(clicks: DataFrame, table: str) -> None:
+    """Start a click table at ``table``, by day, from the historical log."""
+    rows = clicks.select(*CLICK_FIELDS, F.lit(None).cast("long").alias("msg_id"))
+    _by_day(rows, "log").write.mode("error").partitionBy("event_date", "origin").parquet(table)
+
+
+def _by_day(clicks: DataFrame, origin: str) -> DataFrame:
+    days = clicks.select("*", click_date("access_date").alias("event_date"), F.lit(origin).alias("origin"))
+    return days.hint("rebalance", "event_date")
+
+
+def read_click_log(spark: SparkSession, table: str) -> DataFrame:
+    """The click table: nine click columns, msg_id (null for the historical log) and event_date."""
+    return spark.read.schema(CLICK_LOG).parquet(table).select(*CLICK_FIELDS, "msg_id", "event_date")
+
+
+def start_log_merge(
+    stream: DataFrame, table: str, state_dir: str, gap_seconds: int = GAP_SECONDS, every: str = "5 minutes",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Add the feed's clicks to a click table, each once, without blank lines and retries.
+
+    Every batch fills its own ``origin`` partitions inside the days, so a
+    replayed batch replaces what it wrote and nothing else. Messages that
+    another run stored already are skipped by their msg_id. ``state_dir``
+    belongs to one run: its name tells the run's partitions from others'.
+    """
+    run = hashlib.sha256(state_dir.encode()).hexdigest()[:16]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        origin = f"feed-{run}-{batch_id:012d}"
+        fresh = fresh_clicks(batch, batch_id, state_dir + "/recent", gap_seconds)
+        clicks = _by_day(agg.clicks_from_messages(fresh).select(*CLICK_FIELDS, "msg_id"), origin)
+        first, last = clicks.agg(F.min("event_date"), F.max("event_date")).first()
+        # Only the days of this batch can hold its messages.
+        days = F.col("event_date").isNull() | F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+        stored = batch.sparkSession.read.schema(CLICK_LOG).parquet(table)
+        stored = stored.where(days & F.col("msg_id").isNotNull() & (F.col("origin") != origin)).select("msg_id")
+        new = clicks.join(stored, "msg_id", "left_anti").select(*CLICK_LOG.names)
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "origin").parquet(table)
+
+    return sinks.start_batches(stream, write, state_dir + "/checkpoint", every, available_now)
+
+
+def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click log stored by day, brought up to date from the live feed, each click once."""
+    out = run_dir(spark, "merge_feed_into_log")
+    store_click_log(read_table(spark, data_dir, "webclicks"), out + "/clicks")
+    stream = table_stream(spark, table_path(data_dir, "click_stream"))
+    start_log_merge(stream, out + "/clicks", out + "/feed", available_now=True).awaitTermination()
+    return read_click_log(spark, out + "/clicks")
 
 
 # -- event-time windows ------------------------------------------------------------

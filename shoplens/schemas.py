@@ -22,6 +22,16 @@ CLICKS = T.StructType(
     ]
 )
 
+# The click table that is stored by day: origin tells the historical log and the feed's batches apart.
+CLICK_LOG = T.StructType(
+    [
+        *CLICKS.fields,
+        T.StructField("msg_id", T.LongType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("origin", T.StringType()),
+    ]
+)
+
 # The six text fields of the IP-to-location lookup.
 LOOKUP_FIELDS = ["ip", "country", "state", "city", "approx_lat", "approx_lng"]
 

@@ -70,20 +70,20 @@ def running_user_time(clicks: DataFrame) -> DataFrame:
     )
 
 
-def running_country_time(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Clicks and time per lookup country, joining the static lookup.
+def country_time(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Clicks and time per lookup country, for one batch of clicks.
 
-    Each click counts once under every distinct country of its IP. The
-    lookup side is reduced to distinct (ip, country) pairs; Spark chooses a
-    broadcast when that side is small and a shuffle join otherwise.
+    Each click counts once under every distinct country of its IP. Clicks are
+    summed per user before the join, so a user with very many clicks is one row.
     """
-    pairs = ip_countries(lookup).withColumnRenamed("ip", "customer_ip")
-    users = clicks.select(user_key().alias("customer_ip"), "time_spent").where(F.col("customer_ip").isNotNull())
-    return (
-        users.join(pairs, "customer_ip", "inner")
-        .groupBy("country")
+    users = (
+        clicks.select(user_key().alias("ip"), "time_spent")
+        .where(F.col("ip").isNotNull())
+        .groupBy("ip")
         .agg(F.count(F.lit(1)).alias("n_clicks"), _sum_time().alias("total_time"))
     )
+    joined = users.join(ip_countries(lookup), "ip", "inner")
+    return joined.groupBy("country").agg(F.sum("n_clicks").alias("n_clicks"), F.sum("total_time").alias("total_time"))
 
 
 def sliding_device_time(

@@ -15,6 +15,8 @@ Each query needs its own checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -135,6 +137,39 @@ def compact_report(spark: SparkSession, path: str, keys: list[str]) -> int | Non
     return upto
 
 
+def add_to_totals(changes: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    """Write the sums per key up to this batch: the previous batch's totals plus ``changes``.
+
+    A replayed batch starts from the same totals and replaces its own folder,
+    so nothing counts twice. ``read_report`` in complete mode gives the latest.
+    """
+    rows = changes
+    if batch_id > 0:
+        before = changes.sparkSession.read.schema(changes.schema).parquet(f"{path}/{EPOCH}={batch_id - 1:012d}")
+        rows = rows.unionByName(before)
+    totals = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in keys])
+    totals.write.mode("overwrite").parquet(f"{path}/{EPOCH}={batch_id:012d}")
+
+
+def start_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, every: str, available_now: bool = False
+) -> StreamingQuery:
+    """Hand every batch of ``stream`` to ``write(batch, batch_id)`` on a fixed interval.
+
+    ``write`` may use the batch several times; its source is read once.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)).start()
+
+
 def start_files(
     df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", every: str | None = None, available_now: bool = False
 ) -> StreamingQuery:

@@ -83,18 +83,3 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 def messages(stream: DataFrame) -> DataFrame:
     """Keep each message's id and text value."""
     return stream.select("msg_id", "value")
-
-
-def drop_retries(stream: DataFrame, within: str = "1 minute") -> DataFrame:
-    """Drop producer retries: repeats of a message value soon after it.
-
-    Uses Spark's ``dropDuplicatesWithinWatermark`` on the value with a
-    watermark on arrival time: a repeat is dropped while the first copy's
-    state lives (at least ``within`` of arrival time after it; the
-    watermark moves between batches), and state is evicted once the
-    watermark passes, so memory stays bounded. Repeats arriving after that
-    count as new messages. The watermark also drops any message, repeated or
-    not, whose arrival time is more than ``within`` behind the newest one of
-    earlier batches: choose it longer than partitions can lag behind.
-    """
-    return stream.withWatermark("arrival_ts", within).dropDuplicatesWithinWatermark(["value"])

@@ -33,6 +33,8 @@ WITH_SQL = [
     "country_device_time",
     "hourly_product_searches",
     "referrer_product_mix",
+    "region_time_as_of",
+    "products_clicked_together",
     "url_tokens",
 ]
 

@@ -26,6 +26,8 @@ WITH_SQL = [
     "archive_click_stream",
     "quarantine_bad_click_lines",
     "late_click_report",
+    "stream_dedupe_retries",
+    "merge_feed_into_log",
 ]
 
 
@@ -147,30 +149,52 @@ def test_fan_out_ingest_restart(spark, sf_dir, tmp_path):
     )
 
 
-def test_drop_retries(spark, tmp_path):
+def test_retries_across_batches(spark, tmp_path):
     import datetime as dt
 
     from shoplens import schemas
-    from shoplens.streaming.sources import drop_retries
+    from shoplens.streaming.retries import fresh_clicks
 
     base = dt.datetime(2026, 3, 5, 0, 0, 0)
-    # Made-up messages: 'a' retried 3 s later in the same batch; an hour later
-    # 'c' moves the watermark past 'a' and 'b'; a last copy of 'a' then
-    # arrives behind the watermark and is dropped too.
-    first = [(0, "t", 0, base, "a"), (1, "t", 0, base + dt.timedelta(seconds=3), "a"), (2, "t", 0, base, "b")]
-    middle = [(4, "t", 0, base + dt.timedelta(hours=1), "c")]
-    later = [(5, "t", 0, base + dt.timedelta(seconds=30), "a")]
-    src = tmp_path / "src"
-    spark.createDataFrame(first, schemas.MESSAGES).coalesce(1).write.parquet(str(src / "1"))
-    spark.createDataFrame(middle, schemas.MESSAGES).coalesce(1).write.parquet(str(src / "2"))
-    spark.createDataFrame(later, schemas.MESSAGES).coalesce(1).write.parquet(str(src / "3"))
-    stream = drop_retries(table_stream(spark, str(src / "*"), max_files_per_trigger=1))
-    out = str(tmp_path / "out")
-    q = stream.select("msg_id", "value").writeStream.format("parquet").option("path", out).option(
-        "checkpointLocation", str(tmp_path / "ck")
-    ).trigger(availableNow=True).start()
-    q.awaitTermination()
-    kept = sorted((r.msg_id, r.value) for r in spark.read.parquet(out).collect())
-    assert kept == [(0, "a"), (2, "b"), (4, "c")]
-    # Expired values left the state: only the latest value is still held.
-    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] <= 1
+
+    def message(msg_id, seconds, value, topic="t"):
+        return (msg_id, topic, msg_id % 2, base + dt.timedelta(seconds=seconds), value)
+
+    # Made-up messages. 'a' is sent again after 3 s, and after 4 more seconds in the next batch: a chain of
+    # retries. 'd' comes for the first time, an hour behind the newest message, and must stay.
+    batches = [
+        [message(0, 0, "a"), message(1, 3, "a"), message(2, 0, "b"), message(3, 1, "a", "other"), message(4, 1, " ")],
+        [message(5, 7, "a"), message(6, 6, "b"), message(7, 3600, "c")],
+        [message(8, 30, "d"), message(9, 3605, "c"), message(10, 3611, "c")],
+    ]
+    kept = []
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # a replayed batch gives the same answer
+            batch = spark.createDataFrame(rows, schemas.MESSAGES)
+            found = sorted(r.msg_id for r in fresh_clicks(batch, number, str(tmp_path / "recent")).collect())
+        kept += found
+    assert kept == [0, 2, 3, 6, 7, 8, 10]
+
+
+def test_country_time_restart(spark, sf_dir, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    lookup = spark.read.parquet(os.path.join(sf_dir, "ip_lookup.parquet"))
+    for path, t in _split_stream(sf_dir, src, 2):
+        pq.write_table(t, path)
+        msgs = messages(table_stream(spark, src))
+        stream_jobs.start_country_time(msgs, lookup, out, available_now=True).awaitTermination()
+    got = sinks.read_report(spark, out + "/report", ["country"], "complete")
+    assert_same_rows(got, sf_dir, reference_sql("stream_country_time"))
+
+
+def test_log_merge_adds_each_message_once(spark, sf_dir, tmp_path):
+    src, table = str(tmp_path / "src"), str(tmp_path / "clicks")
+    stream_jobs.store_click_log(spark.read.parquet(os.path.join(sf_dir, "webclicks.parquet")), table)
+    for path, t in _split_stream(sf_dir, src, 2):
+        pq.write_table(t, path)
+        # The second start resumes from the first one's checkpoint.
+        stream_jobs.start_log_merge(table_stream(spark, src), table, str(tmp_path / "one"), available_now=True).awaitTermination()
+    # Another run reads everything again, in other batches.
+    again = table_stream(spark, src, max_files_per_trigger=2)
+    stream_jobs.start_log_merge(again, table, str(tmp_path / "two"), available_now=True).awaitTermination()
+    assert_same_rows(stream_jobs.read_click_log(spark, table), sf_dir, reference_sql("merge_feed_into_log"))
