@@ -25,6 +25,7 @@ from shoplens.sources.images import decode_pixels
 
 BLOCK_ROWS = 1 << 16
 N_CLASSES = 10
+SPLITS = ("train", "validation", "test")
 # ``data_batch_3``, ``test_batch_1`` or plain ``test_batch``, which counts as number 0.
 SHARD_NAME = r"^(data|test)_batch(?:_([0-9]+))?\z"
 
@@ -43,9 +44,10 @@ def valid_rows(shards: DataFrame) -> DataFrame:
     return shards.where(validity_problem().isNull())
 
 
-def split_images(shards: DataFrame, n_train=None, n_val=None, n_test=None) -> DataFrame:
-    """Valid rows with split and position, features decoded."""
-    return decode_pixels(assign_splits(valid_rows(shards), n_train, n_val, n_test))
+def split_images(shards: DataFrame, n_train=None, n_val=None, n_test=None, splits=SPLITS) -> DataFrame:
+    """Valid rows of the wanted splits with split and position, features decoded."""
+    rows = assign_splits(valid_rows(shards), n_train, n_val, n_test)
+    return decode_pixels(rows.where(F.col("split").isin(*splits)))
 
 
 def invalid_rows(shards: DataFrame) -> DataFrame:

@@ -27,11 +27,11 @@ def _model(spark: SparkSession, data_dir: str, model_id: str = scoring.DEFAULT_M
     return scoring.load_model(read_table(spark, data_dir, "model_params"), model_id)
 
 
-def centered_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[float]]:
-    """All split rows with features centred on the training mean."""
-    images = datasets.split_images(_shards(spark, data_dir))
-    means = datasets.feature_means(images.where(F.col("split") == "train"))
-    return datasets.center(images, means), means
+def centered_splits(spark: SparkSession, data_dir: str, splits=datasets.SPLITS) -> tuple[DataFrame, list[float]]:
+    """Images of the wanted splits with features centred on the training mean."""
+    shards = _shards(spark, data_dir)
+    means = datasets.feature_means(datasets.split_images(shards, splits=["train"]))
+    return datasets.center(datasets.split_images(shards, splits=splits), means), means
 
 
 # -- datasets ------------------------------------------------------------------------
@@ -61,8 +61,7 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-position mean of the training images."""
-    images = datasets.split_images(_shards(spark, data_dir))
-    means = datasets.feature_means(images.where(F.col("split") == "train"))
+    means = datasets.feature_means(datasets.split_images(_shards(spark, data_dir), splits=["train"]))
     return datasets.means_table(spark, means)
 
 
@@ -124,8 +123,7 @@ def score_examples(spark: SparkSession, data_dir: str, model_id: str = scoring.D
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and losses of the stored network on the validation and test splits."""
-    centered, _ = centered_splits(spark, data_dir)
-    held_out = centered.where(F.col("split").isin("validation", "test"))
+    held_out, _ = centered_splits(spark, data_dir, ["validation", "test"])
     scored = scoring.apply_network(held_out, _model(spark, data_dir), keep=("image_id", "split", "label"))
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_examples"),
@@ -137,9 +135,9 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_gradients(spark: SparkSession, data_dir: str, reg: float = 0.0) -> DataFrame:
     """Regularised training loss and its gradient for every network parameter."""
-    centered, _ = centered_splits(spark, data_dir)
+    train, _ = centered_splits(spark, data_dir, ["train"])
     params = _model(spark, data_dir)
-    loss, grads, _ = training.loss_and_gradients(centered.where(F.col("split") == "train"), params, reg)
+    loss, grads, _ = training.loss_and_gradients(train, params, reg)
     rows = [
         (n, [int(s) for s in params[n].shape], float(loss), [float(v) for v in grads[n].reshape(-1)])
         for n in network.PARAM_NAMES
