@@ -77,6 +77,22 @@ def start_running_device_time(msgs: DataFrame, out_dir: str, every: str = DEVICE
     return start_aggregate(msgs, out_dir, agg.running_device_time, every)
 
 
+def start_time_per_user(
+    msgs: DataFrame, out_dir: str, every: str = PRODUCT_EVERY, available_now: bool = False
+) -> StreamingQuery:
+    """Time per user since the start, reported every 30 s."""
+    return start_aggregate(msgs, out_dir, agg.running_user_time, every, available_now=available_now)
+
+
+def start_window_searchers(
+    msgs: DataFrame, out_dir: str, size="30 seconds", watermark=None, every: str = PRODUCT_EVERY, available_now: bool = False
+) -> StreamingQuery:
+    """Approximate distinct users per product in each 30 s event-time window."""
+    return start_aggregate(
+        msgs, out_dir, lambda c: agg.window_searchers(c, size, watermark), every, available_now=available_now
+    )
+
+
 def start_sliding_device_time(
     msgs: DataFrame, out_dir: str, size="60 seconds", slide="30 seconds", watermark=None, every: str = WINDOW_EVERY
 ) -> StreamingQuery:

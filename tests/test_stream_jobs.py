@@ -187,6 +187,26 @@ def test_country_time_restart(spark, sf_dir, tmp_path):
     assert_same_rows(got, sf_dir, reference_sql("stream_country_time"))
 
 
+def test_time_per_user_restart(spark, sf_dir, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for path, t in _split_stream(sf_dir, src, 2):
+        pq.write_table(t, path)
+        stream_jobs.start_time_per_user(messages(table_stream(spark, src)), out, available_now=True).awaitTermination()
+    got = sinks.read_report(spark, out + "/report", ["customer_ip"])
+    assert_same_rows(got, sf_dir, reference_sql("stream_time_per_user"))
+
+
+def test_window_searchers_restart(spark, tiny_dir, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for path, t in _split_stream(tiny_dir, src, 2):
+        pq.write_table(t, path)
+        stream_jobs.start_window_searchers(messages(table_stream(spark, src)), out, available_now=True).awaitTermination()
+    keys = ["window_start", "window_end", "product"]
+    got = sinks.read_report(spark, out + "/report", keys)
+    whole = stream_jobs.stream_window_searchers(spark, tiny_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_log_merge_adds_each_message_once(spark, sf_dir, tmp_path):
     src, table = str(tmp_path / "src"), str(tmp_path / "clicks")
     stream_jobs.store_click_log(spark.read.parquet(os.path.join(sf_dir, "webclicks.parquet")), table)
