@@ -8,16 +8,19 @@ under the shared work folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import scores as S
 from shoplens.ml import datasets, network, scoring, training
 from shoplens.session import run_dir
-from shoplens.sources.images import decode_image_files, decode_pixels
+from shoplens.sources.images import decode_image_files, decode_pixels, read_shard_files
 from shoplens.sources.tables import read_table
 
+HISTORY = "iteration INT, epoch INT, loss DOUBLE, train_acc DOUBLE, val_acc DOUBLE"
+
 
 def _shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "image_shards")
@@ -27,11 +30,14 @@ def _model(spark: SparkSession, data_dir: str, model_id: str = scoring.DEFAULT_M
     return scoring.load_model(read_table(spark, data_dir, "model_params"), model_id)
 
 
-def centered_splits(spark: SparkSession, data_dir: str, splits=datasets.SPLITS) -> tuple[DataFrame, list[float]]:
-    """Images of the wanted splits with features centred on the training mean."""
-    shards = _shards(spark, data_dir)
-    means = datasets.feature_means(datasets.split_images(shards, splits=["train"]))
-    return datasets.center(datasets.split_images(shards, splits=splits), means), means
+def split_rows(shards: DataFrame, splits=datasets.SPLITS) -> tuple[DataFrame, list[float]]:
+    """Images of the wanted splits, as bytes, and the mean of the training images."""
+    return datasets.split_images(shards, splits=splits), training_means(shards)
+
+
+def training_means(shards: DataFrame) -> list[float]:
+    """Mean of the training images at each position."""
+    return datasets.pixel_means(datasets.split_images(shards, splits=["train"]))
 
 
 # -- datasets ------------------------------------------------------------------------
@@ -61,14 +67,13 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-position mean of the training images."""
-    means = datasets.feature_means(datasets.split_images(_shards(spark, data_dir), splits=["train"]))
-    return datasets.means_table(spark, means)
+    return datasets.means_table(spark, training_means(_shards(spark, data_dir)))
 
 
 def center_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split image with the training mean subtracted."""
-    centered, _ = centered_splits(spark, data_dir)
-    return centered.select("image_id", "split", "label", "features")
+    rows, means = split_rows(_shards(spark, data_dir))
+    return decode_pixels(rows.select("image_id", "split", "label", "pixels"), means=means)
 
 
 def reorder_channels(spark: SparkSession, data_dir: str, to: str = "last") -> DataFrame:
@@ -80,25 +85,40 @@ def reorder_channels(spark: SparkSession, data_dir: str, to: str = "last") -> Da
 def sample_batch(spark: SparkSession, data_dir: str, n: int = 100, seed: int = 0) -> DataFrame:
     """n seeded draws, with replacement, of training images."""
     rows = datasets.assign_splits(datasets.valid_rows(_shards(spark, data_dir)).drop("pixels"))
-    train = rows.where(F.col("split") == "train").select("pos", "image_id")
-    return datasets.sample_batch(train, n, seed).select("draw", "image_id")
+    return datasets.sample_batch(datasets.train_positions(rows), n, seed).select("draw", "image_id")
 
 
-def prepare_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate, split, centre and write the model-ready table.
+def store_dataset(shards: DataFrame, out: str) -> DataFrame:
+    """Validate, split, centre and write the model-ready table under ``out``.
 
     Invalid rows go to a quarantine with the reason; the dataset is
     written partitioned by split, and the training means beside it.
     """
-    out = run_dir(spark, "prepare_image_dataset")
-    shards = _shards(spark, data_dir)
+    spark = shards.sparkSession
     datasets.invalid_rows(shards).write.mode("error").parquet(out + "/quarantine")
-    centered, means = centered_splits(spark, data_dir)
+    rows, means = split_rows(shards)
     datasets.means_table(spark, means).coalesce(1).write.mode("error").parquet(out + "/feature_means")
-    centered.select("image_id", "split", "label", "features").write.mode("error").partitionBy("split").parquet(
-        out + "/dataset"
-    )
-    return spark.read.parquet(out + "/dataset").select("image_id", "split", "label", "features")
+    kept = [c for c in ("image_id", "shard", "row_in_shard", "split", "label") if c in rows.columns]
+    decode_pixels(rows.select(*kept, "pixels"), means=means).write.mode("error").partitionBy("split").parquet(out + "/dataset")
+    return spark.read.parquet(out + "/dataset")
+
+
+def prepare_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored image shards as a split, centred training dataset."""
+    dataset = store_dataset(_shards(spark, data_dir), run_dir(spark, "prepare_image_dataset"))
+    return dataset.select("image_id", "split", "label", "features")
+
+
+def import_shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of image shard files as a split, centred training dataset.
+
+    Images are numbered from 0: training shards by the number in their name,
+    then test shards. Files with other names are ignored.
+    """
+    out = run_dir(spark, "import_shard_files")
+    datasets.number_images(read_shard_files(spark, folder)).write.parquet(out + "/images")
+    dataset = store_dataset(spark.read.parquet(out + "/images"), out)
+    return dataset.select("image_id", "shard", F.col("row_in_shard").alias("row_in_file"), "split", "label", "features")
 
 
 # -- the stored network ---------------------------------------------------------------
@@ -106,14 +126,15 @@ def prepare_image_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_features(spark: SparkSession, data_dir: str, layer: str = "hidden") -> DataFrame:
     """Hidden-layer (or pooled) features of every split image under the stored network."""
-    centered, _ = centered_splits(spark, data_dir)
-    return scoring.apply_network(centered, _model(spark, data_dir), out="features", layer=layer)
+    rows, means = split_rows(_shards(spark, data_dir))
+    return scoring.apply_network(rows, _model(spark, data_dir), out="features", layer=layer, features="pixels", means=means)
 
 
 def score_examples(spark: SparkSession, data_dir: str, model_id: str = scoring.DEFAULT_MODEL) -> DataFrame:
     """Class scores of every split image; written with the model id."""
-    centered, _ = centered_splits(spark, data_dir)
-    scored = scoring.apply_network(centered, _model(spark, data_dir, model_id), keep=("image_id", "label"))
+    rows, means = split_rows(_shards(spark, data_dir))
+    model = _model(spark, data_dir, model_id)
+    scored = scoring.apply_network(rows, model, features="pixels", keep=("image_id", "label"), means=means)
     path = run_dir(spark, "score_examples") + "/example_scores"
     scored.select(
         F.col("image_id").alias("example_id"), F.lit(model_id).alias("model_id"), "scores", "label"
@@ -123,8 +144,8 @@ def score_examples(spark: SparkSession, data_dir: str, model_id: str = scoring.D
 
 def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and losses of the stored network on the validation and test splits."""
-    held_out, _ = centered_splits(spark, data_dir, ["validation", "test"])
-    scored = scoring.apply_network(held_out, _model(spark, data_dir), keep=("image_id", "split", "label"))
+    held_out, means = split_rows(_shards(spark, data_dir), ["validation", "test"])
+    scored = scoring.apply_network(held_out, _model(spark, data_dir), features="pixels", keep=("split", "label"), means=means)
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_examples"),
         F.avg((S.argmax("scores") == F.col("label")).cast("double")).alias("accuracy"),
@@ -135,9 +156,9 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_gradients(spark: SparkSession, data_dir: str, reg: float = 0.0) -> DataFrame:
     """Regularised training loss and its gradient for every network parameter."""
-    train, _ = centered_splits(spark, data_dir, ["train"])
+    train, means = split_rows(_shards(spark, data_dir), ["train"])
     params = _model(spark, data_dir)
-    loss, grads, _ = training.loss_and_gradients(train, params, reg)
+    loss, grads, _ = training.loss_and_gradients(train, params, reg, features="pixels", means=means)
     rows = [
         (n, [int(s) for s in params[n].shape], float(loss), [float(v) for v in grads[n].reshape(-1)])
         for n in network.PARAM_NAMES
@@ -160,48 +181,51 @@ def train_classifier(
     ``out_dir`` names the job's folder; by default a fresh one. The
     training state is saved there at every evaluation, so rerunning with
     the same folder after a driver failure resumes where it stopped.
-
-    The centred training rows are written once to the shared folder,
-    partitioned by position block (this also cuts the lineage of the split
-    and the means), so each step reads only the blocks its draws hit. The
-    validation rows are written beside them.
     """
     out = out_dir or run_dir(spark, "train_classifier")
-    images = datasets.split_images(_shards(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    val = train = None
-    try:
-        # The ranked, decoded rows feed several passes below; keep them for the job.
-        means = datasets.feature_means(images.where(F.col("split") == "train"))
-        centered = datasets.center(images, means)
-        train_rows = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features")
-        centered.where(F.col("split") == "validation").select("image_id", "label", "features").write.mode(
-            "overwrite"
-        ).parquet(out + "/validation")
-        val = spark.read.parquet(out + "/validation").persist(StorageLevel.MEMORY_AND_DISK)
-        n_train = centered.where(F.col("split") == "train").count()
-        train, block = datasets.store_by_position(train_rows, out + "/train", n_train, batch, resume=True)
-        if n_train <= block:
-            # One block: the table is small, so keep it in memory and join.
-            train, block = train.persist(StorageLevel.MEMORY_AND_DISK), None
-        start = network.init_params(seed)
-        result = training.fit(
-            train, val, start, n_train, batch=batch, epochs=epochs, rate=rate, reg=reg, seed=seed, block=block,
-            state_path=out + "/state",
-        )
-    finally:
-        for cached in (val, train, images):
-            if cached is not None:
-                cached.unpersist()
-    model_id = f"convnet_trained_seed{seed}"
-    scoring.model_rows(spark, result.params, model_id).write.mode("overwrite").parquet(out + "/model")
-    datasets.means_table(spark, means).write.mode("overwrite").parquet(out + "/feature_means")
-    history = spark.createDataFrame(
-        result.history, "iteration INT, epoch INT, loss DOUBLE, train_acc DOUBLE, val_acc DOUBLE"
+    images, means = split_rows(_shards(spark, data_dir), ["train", "validation"])
+    start = network.init_params(seed)
+    result = training.fit(
+        images, means, start, batch=batch, epochs=epochs, rate=rate, reg=reg, seed=seed, state_path=out + "/state"
     )
+    scoring.model_rows(spark, result.params, f"convnet_trained_seed{seed}").write.mode("overwrite").parquet(out + "/model")
+    datasets.means_table(spark, means).write.mode("overwrite").parquet(out + "/feature_means")
+    history = spark.createDataFrame(result.history, HISTORY)
     history.coalesce(1).write.mode("overwrite").parquet(out + "/history")
     return spark.read.parquet(out + "/history")
 
 
+def tune_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    rates: tuple[float, ...] = (0.01, 0.001),
+    weight_scales: tuple[float, ...] = (0.001, 0.01),
+    seed: int = 0,
+    epochs: int = 10,
+) -> DataFrame:
+    """Train under every combination of starting rate and weight scale; keep the best model.
+
+    All runs see the same batches. The best validation accuracy wins, ties
+    going to the smaller rate, then the smaller scale. The winner's weights,
+    the training means and the history of every run are written.
+    """
+    out = run_dir(spark, "tune_classifier")
+    images, means = split_rows(_shards(spark, data_dir), ["train", "validation"])
+    runs = {}
+    for rate, scale in sorted(product(rates, weight_scales)):
+        runs[rate, scale] = training.fit(images, means, network.init_params(seed, scale=scale), epochs=epochs, rate=rate, seed=seed)
+        history = spark.createDataFrame(runs[rate, scale].history, HISTORY)
+        history.coalesce(1).write.parquet(f"{out}/history/rate={rate}/weight_scale={scale}")
+    # The first of equal runs wins, and they are in ascending order.
+    best = max(runs, key=lambda k: -1.0 if runs[k].best_val is None else runs[k].best_val)
+    scoring.model_rows(spark, runs[best].params, f"convnet_tuned_seed{seed}").write.parquet(out + "/model")
+    datasets.means_table(spark, means).write.parquet(out + "/feature_means")
+    rows = [(*k, r.best_val, r.best_iteration, r.history[-1][2], k == best) for k, r in runs.items()]
+    return spark.createDataFrame(
+        rows, "rate DOUBLE, weight_scale DOUBLE, best_val_acc DOUBLE, best_iteration INT, final_loss DOUBLE, chosen BOOLEAN"
+    )
+
+
 # -- uploaded files ---------------------------------------------------------------------
 
 
@@ -219,9 +243,8 @@ def score_image_files(spark: SparkSession, data_dir: str, model_id: str = scorin
     """Classify uploaded files with the stored network, centred on the
     training mean; predictions are written with the model id."""
     files = read_image_files(spark, data_dir)
-    images = datasets.split_images(_shards(spark, data_dir))
-    means = datasets.feature_means(images.where(F.col("split") == "train"))
-    scored = scoring.apply_network(datasets.center(files, means), _model(spark, data_dir, model_id), keep=("path",))
+    means = training_means(_shards(spark, data_dir))
+    scored = scoring.apply_network(files, _model(spark, data_dir, model_id), keep=("path",), means=means)
     result = scored.select("path", S.argmax("scores").alias("prediction"), "scores")
     path = run_dir(spark, "score_image_files") + "/predictions"
     result.withColumn("model_id", F.lit(model_id)).write.mode("error").parquet(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -99,3 +101,14 @@ def ship_package(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{APP_NAME}/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh shared folder that is removed when the block ends."""
+    folder = run_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

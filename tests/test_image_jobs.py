@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.ml import datasets, network, training
+from shoplens.ml import datasets, network, scoring, training
 from shoplens.plans import image_jobs
 from shoplens.sources import images
 from tests.oracle import assert_same_rows, reference_sql
@@ -80,25 +80,51 @@ def test_tied_pool_maxima_share_gradient():
     p = _small_params()
     p["W1"][:] = 0.0
     p["b1"][:] = 1.0  # every conv output equal: all four pool inputs tie
-    x = np.zeros((1, 3, 8, 8))
+    x = np.random.default_rng(8).standard_normal((1, 3, 8, 8))
     _, g = network.loss_and_gradients(x, np.array([0]), p)
-    assert np.isfinite(g["W1"]).all() and np.isfinite(g["b1"]).all()
+    # A pool cell's gradient: what the hidden layer sends back, written out.
+    pool = np.ones((1, p["W2"].shape[0]))
+    hidden = pool @ p["W2"] + p["b2"]
+    scores = np.maximum(hidden, 0) @ p["W3"] + p["b3"]
+    chance = np.exp(scores - scores.max())
+    chance /= chance.sum()
+    chance[0, 0] -= 1
+    cell = (((chance @ p["W3"].T) * (hidden > 0)) @ p["W2"].T).reshape(2, 4, 4)
+    # Each of the four tied inputs gets a quarter of its cell's gradient.
+    share = np.repeat(np.repeat(cell / 4, 2, axis=1), 2, axis=2)
+    padded = np.pad(x[0], ((0, 0), (1, 1), (1, 1)))
+    for f in range(2):
+        for c in range(3):
+            for i in range(3):
+                for j in range(3):
+                    assert abs(g["W1"][f, c, i, j] - np.sum(share[f] * padded[c, i : i + 8, j : j + 8])) < 1e-12
+
+
+def _train_rows(spark, sf_dir):
+    return image_jobs.split_rows(spark.read.parquet(f"{sf_dir}/image_shards.parquet"), ["train", "validation"])
 
 
 def test_parameter_gradients_independent_of_partitions(spark, sf_dir):
-    centered, _ = image_jobs.centered_splits(spark, sf_dir)
-    train = centered.where(F.col("split") == "train").select("image_id", "label", "features")
+    rows, means = _train_rows(spark, sf_dir)
     params = image_jobs._model(spark, sf_dir)
-    l1, g1, n1 = training.loss_and_gradients(train.coalesce(1), params)
-    l4, g4, n4 = training.loss_and_gradients(train.repartition(4), params)
+    l1, g1, n1 = training.loss_and_gradients(rows.coalesce(1), params, features="pixels", means=means)
+    l4, g4, n4 = training.loss_and_gradients(rows.repartition(4), params, features="pixels", means=means)
     assert n1 == n4 and abs(l1 - l4) < 1e-9
     for name in network.PARAM_NAMES:
         assert np.allclose(g1[name], g4[name], rtol=1e-9, atol=1e-12)
 
 
+def test_no_pixels_are_shuffled_or_decoded_in_vain(spark, sf_dir):
+    rows, means = image_jobs.split_rows(spark.read.parquet(f"{sf_dir}/image_shards.parquet"), ["validation"])
+    scored = scoring.apply_network(rows, image_jobs._model(spark, sf_dir), features="pixels", means=means)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert plan.index("MapInArrow") < plan.index("Filter")
+
+
 def test_sample_batch_exact_size_and_uniform(spark, sf_dir):
     rows = datasets.assign_splits(datasets.valid_rows(spark.read.parquet(f"{sf_dir}/image_shards.parquet")).drop("pixels"))
-    train = rows.where(F.col("split") == "train").select("pos", "image_id")
+    train = datasets.train_positions(rows)
     t = train.count()
     n = 100_000
     draws = datasets.sample_batch(train, n, seed=11)
@@ -183,20 +209,58 @@ def test_training_history(spark, sf_dir):
     assert [r.iteration for r in rows] == list(range(1, len(rows) + 1))
 
 
-def test_block_sampling_matches_plain_sampling(spark, sf_dir, tmp_path):
-    rows = datasets.assign_splits(datasets.valid_rows(spark.read.parquet(f"{sf_dir}/image_shards.parquet")).drop("pixels"))
-    train = rows.where(F.col("split") == "train").select("pos", "image_id")
-    t = train.count()
-    stored, block = datasets.store_by_position(train, str(tmp_path / "blocks"), t, batch=4)
-    assert stored.count() == t and block >= datasets.MIN_BLOCK_ROWS
-    # Blocks of 5 positions spread the rows over many folders.
-    train.withColumn("pos_block", F.floor(F.col("pos") / 5).cast("long")).write.partitionBy("pos_block").parquet(
-        str(tmp_path / "five")
-    )
-    five = spark.read.parquet(str(tmp_path / "five"))
-    a = datasets.sample_from_blocks(five, 5, 300, 9, t).select("draw", "image_id")
-    b = datasets.sample_batch(train, 300, 9, t).select("draw", "image_id")
-    assert a.count() == 300 and a.exceptAll(b).count() == 0
+def test_stored_batches_are_the_drawn_ones(spark, sf_dir):
+    rows, _ = _train_rows(spark, sf_dir)
+    positions = datasets.train_positions(rows)
+    t = positions.count()
+    train = rows.where("split = 'train'").select("image_id", "label")
+    batches = datasets.drawn_batches(positions, train, 3, 5, 40, 2, t)
+    for step in (3, 4, 5):
+        want = datasets.sample_batch(positions, 40, 2 * 1_000_003 + step, t).select("draw", "image_id")
+        got = batches.where(F.col("step") == step).select(F.col("draw").cast("int"), "image_id")
+        assert got.count() == 40 and got.exceptAll(want).count() == 0
+
+
+def test_splits_by_comparison_equal_ranks(spark, monkeypatch):
+    # Made-up rows: gaps, shards out of order, blocks of three rows.
+    monkeypatch.setattr(datasets, "BLOCK_ROWS", 3)
+    rows = [(i * 7 % 97, f"{kind}_batch_{k}", i * 2) for kind in ("data", "test") for k in (10, 2, 1) for i in range(9)]
+    images_ = spark.createDataFrame(rows, "image_id BIGINT, shard STRING, row_in_shard INT")
+    ranked = datasets.with_positions(images_).collect()
+    for sizes in ((0, 4, 1), (5, 0, 27), (20, 7, 0), (27, 3, 99)):
+        want = set()
+        for r in ranked:
+            if r.kind == "data" and r.pos < sizes[0] + sizes[1]:
+                want.add((r.shard, r.row_in_shard, "train" if r.pos < sizes[0] else "validation"))
+            if r.kind == "test" and r.pos < sizes[2]:
+                want.add((r.shard, r.row_in_shard, "test"))
+        got = {(r.shard, r.row_in_shard, r.split) for r in datasets.assign_splits(images_, *sizes).collect()}
+        assert got == want
+
+
+def test_shard_files_become_a_dataset(spark, tmp_path):
+    import pickle
+
+    rng = np.random.default_rng(4)
+    # Made-up shard files; one has no number, one another name.
+    sizes = {"data_batch_10": 3, "data_batch_2": 60, "test_batch": 12, "readme": 2}
+    data = {}
+    for name, n in sizes.items():
+        data[name] = rng.integers(0, 256, size=(n, 3072)).astype(np.uint8)
+        (tmp_path / name).write_bytes(pickle.dumps({"data": data[name], "labels": [i % 10 for i in range(n)]}))
+    rows = sorted(image_jobs.import_shard_files(spark, str(tmp_path)).collect())
+    assert [r.image_id for r in rows] == list(range(65))
+    assert [r.split for r in rows] == ["train"] * 61 + ["validation"] * 2 + ["test"] * 2
+    assert (rows[60].shard, rows[60].row_in_file) == ("data_batch_10", 0)
+    mean = np.concatenate([data["data_batch_2"], data["data_batch_10"][:1]]).mean(axis=0)
+    assert np.allclose(rows[63].features, data["test_batch"][0] - mean)
+
+
+def test_tuning_keeps_the_best_run(spark, tiny_dir):
+    rows = image_jobs.tune_classifier(spark, tiny_dir, rates=(0.01, 0.001), weight_scales=(0.01,), epochs=1).collect()
+    assert [(r.rate, r.weight_scale) for r in rows] == [(0.001, 0.01), (0.01, 0.01)]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].best_val_acc == max(r.best_val_acc for r in rows)
 
 
 def test_pickled_shards_round_trip(spark, tmp_path):
@@ -245,17 +309,6 @@ def test_training_resumes_from_saved_state(spark, sf_dir, tmp_path):
         assert a.iteration == b.iteration and abs(a.loss - b.loss) < 1e-9
 
 
-def test_direct_and_spark_reduction_agree(spark, sf_dir):
-    centered, _ = image_jobs.centered_splits(spark, sf_dir)
-    train = centered.where(F.col("split") == "train").select("image_id", "label", "features").coalesce(2)
-    params = image_jobs._model(spark, sf_dir)
-    l1, g1, n1 = training.loss_and_gradients(train, params, partitions=2)
-    l2, g2, n2 = training.loss_and_gradients(train, params)
-    assert n1 == n2 and abs(l1 - l2) < 1e-12
-    for name in network.PARAM_NAMES:
-        assert np.allclose(g1[name], g2[name], rtol=1e-12, atol=1e-15)
-
-
 def test_png_decoder_agrees_with_spark_image_source(spark, sf_dir, tmp_path):
     """Write the stored uploads out as files and decode them both ways."""
     files = spark.read.parquet(f"{sf_dir}/image_files.parquet").select("path", "content").collect()
@@ -279,17 +332,9 @@ def test_png_decoder_agrees_with_spark_image_source(spark, sf_dir, tmp_path):
 
 
 def test_same_history_on_one_or_four_partitions(spark, sf_dir):
-    centered, _ = image_jobs.centered_splits(spark, sf_dir)
-    train = centered.where(F.col("split") == "train").select("pos", "image_id", "label", "features").persist()
-    val = centered.where(F.col("split") == "validation").select("image_id", "label", "features").persist()
-    n = train.count()
+    rows, means = _train_rows(spark, sf_dir)
     start = network.init_params(2)
-    runs = []
-    for parts in (1, 4):
-        result = training.fit(train.repartition(parts), val.repartition(parts), start, n, batch=20, epochs=2, seed=2)
-        runs.append(result.history)
-    train.unpersist()
-    val.unpersist()
+    runs = [training.fit(rows.repartition(n), means, start, batch=20, epochs=2, seed=2).history for n in (1, 4)]
     assert len(runs[0]) == len(runs[1])
     for a, b in zip(*runs):
         assert a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-6
