@@ -35,12 +35,15 @@ def running_max_before(
     carry=None,
     rows_per_range: int = ROWS_PER_RANGE,
     max_ranges: int = MAX_RANGES,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the greatest ``value_col`` among rows with a smaller ``order_col``.
 
-    ``order_col`` must be a unique integer. ``carry`` is a value (or None)
-    that counts as coming before every row, such as the maximum of earlier
-    stream batches. Rows without a value still get the maximum before them.
+    ``order_col`` must be a unique integer, or unique among rows that agree in
+    the columns ``by``; then only those rows are compared. So offsets of a
+    topic, which repeat across partitions, are ordered within each partition.
+    ``carry`` is a value, a column or None that counts as coming before every
+    row, such as the maximum of earlier stream batches. Rows without a value still get the maximum before them.
     """
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).collect()[0]
     if bounds.lo is None:
@@ -49,24 +52,26 @@ def running_max_before(
     width = max(rows_per_range, math.ceil(span / max_ranges))
     ranged = df.withColumn("_range", F.floor((F.col(order_col) - F.lit(bounds.lo)) / F.lit(width)).cast("long"))
 
-    per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
+    per_range = ranged.groupBy(*by, "_range").agg(F.max(value_col).alias("_range_max"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select(*by, "_range", F.max("_range_max").over(earlier).alias("_before_range"))
 
-    within = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = ranged.withColumn("_in_range", F.max(value_col).over(within)).join(prefix, "_range", "left")
+    within = Window.partitionBy(*by, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = ranged.withColumn("_in_range", F.max(value_col).over(within)).join(prefix, [*by, "_range"], "left")
     candidates = [F.col("_before_range"), F.col("_in_range")]
     if carry is not None:
         candidates.append(F.lit(carry).cast(df.schema[value_col].dataType))
     return out.withColumn(out_col, F.greatest(*candidates)).drop("_range", "_in_range", "_before_range")
 
 
-def late_rows(df: DataFrame, order_col: str, time_col: str, delay_seconds: int, carry=None) -> DataFrame:
+def late_rows(
+    df: DataFrame, order_col: str, time_col: str, delay_seconds: int, carry=None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Rows whose time is more than ``delay_seconds`` behind the maximum so
-    far, with that lag in whole seconds."""
-    timed = df.where(F.col(time_col).isNotNull()).select(order_col, time_col)
-    with_max = running_max_before(timed, order_col, time_col, "_high", carry)
+    far, with that lag in whole seconds; ``by`` as in ``running_max_before``."""
+    timed = df.where(F.col(time_col).isNotNull()).select(*by, order_col, time_col)
+    with_max = running_max_before(timed, order_col, time_col, "_high", carry, by=by)
     lag = F.unix_seconds(F.col("_high")) - F.unix_seconds(F.col(time_col))
     return with_max.where(lag > delay_seconds).select(
-        order_col, time_col, lag.cast("bigint").alias("lag_seconds")
+        *by, order_col, time_col, lag.cast("bigint").alias("lag_seconds")
     )

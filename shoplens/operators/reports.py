@@ -14,7 +14,7 @@ sort-merge from the measured size and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens import schemas
@@ -396,3 +396,50 @@ def products_clicked_together(clicks: DataFrame) -> DataFrame:
         pairs = pairs.join(single.select(F.col("product").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")), f"product_{x}")
     lift = F.col("n_users").cast("double") * users / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("product_a", "product_b", "n_users", lift.alias("lift"))
+
+
+VISIT_GAP_SECONDS = 1800
+
+
+def user_visits(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Each user's clicks grouped into visits.
+
+    A visit ends when the user's next click comes more than ``gap_seconds``
+    later. Clicks without a user or a valid time are left out. Clicks are
+    first added up by user, second and product. Windows then cover one user's
+    day at most; what came before a day is carried over from a table with one
+    row per user and day, so a crawler's clicks never meet in one task.
+    """
+    timed = clicks.select(
+        user_key().alias("customer_ip"),
+        event_time("access_date", "access_time").alias("event_ts"),
+        url_product("url").alias("product"),
+        "time_spent",
+    ).where(F.col("customer_ip").isNotNull() & F.col("event_ts").isNotNull())
+    moments = timed.groupBy("customer_ip", "event_ts", "product").agg(F.count("*").alias("n"), _sum_time().alias("time"))
+    moments = moments.withColumn("day", F.floor(F.unix_seconds("event_ts") / 86400))
+
+    by_day = Window.partitionBy("customer_ip").orderBy("day")
+    in_day = Window.partitionBy("customer_ip", "day").orderBy("event_ts")
+    days = moments.groupBy("customer_ip", "day").agg(F.max("event_ts").alias("last"))
+    days = days.select("customer_ip", "day", F.lag("last").over(by_day).alias("day_before"))
+    before = F.coalesce(F.lag("event_ts").over(in_day), F.col("day_before"))
+    waited = F.unix_seconds("event_ts") - F.unix_seconds("before")
+    starts = moments.join(days, ["customer_ip", "day"]).withColumn("before", before)
+    starts = starts.withColumn("start", F.when(F.col("before").isNull() | (waited > gap_seconds), F.col("event_ts")))
+
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    open_visits = starts.groupBy("customer_ip", "day").agg(F.max("start").alias("start"))
+    open_visits = open_visits.select("customer_ip", "day", F.max("start").over(earlier).alias("open"))
+    placed = starts.withColumn("own", F.max("start").over(in_day)).join(open_visits, ["customer_ip", "day"])
+    placed = placed.withColumn("visit_start", F.coalesce("own", "open"))
+
+    products = placed.groupBy("customer_ip", "visit_start", "product").agg(
+        F.max("event_ts").alias("end"), F.sum("n").alias("n"), F.sum("time").alias("time")
+    )
+    return products.groupBy("customer_ip", "visit_start").agg(
+        F.max("end").alias("visit_end"),
+        F.sum("n").alias("n_clicks"),
+        F.count("product").alias("n_products"),
+        F.sum("time").alias("total_time"),
+    )

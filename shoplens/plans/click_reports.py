@@ -230,3 +230,8 @@ def region_time_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_clicked_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that the same users click, and how much more often than by chance."""
     return reports.products_clicked_together(_clicks(spark, data_dir))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, half an hour without a click apart: length, clicks, products and time."""
+    return reports.user_visits(_clicks(spark, data_dir))

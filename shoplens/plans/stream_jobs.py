@@ -17,11 +17,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.clicks import click_date, event_time
+from shoplens.functions.clicks import click_columns, click_date, event_time, line_fields
 from shoplens.operators.ordering import late_rows
 from shoplens.schemas import CLICK_FIELDS, CLICK_LOG
 from shoplens.session import run_dir
@@ -388,6 +388,65 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out + "/late").select("msg_id", "event_ts", "lag_seconds")
 
 
+# -- progress of topic partitions ---------------------------------------------------------
+
+PARTITION = ("topic", "partition_no")
+
+
+def _progress_writer(out_dir: str, delay_seconds: int):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fields = click_columns(line_fields("value"))
+        rows = batch.select(*PARTITION, "msg_id", event_time(fields[0], fields[1]).alias("event_ts"))
+        now = rows.groupBy(*PARTITION).agg(F.count("*").alias("n"), F.max("event_ts").alias("newest"))
+        # Batches are numbered without gaps, and each keeps the totals up to its end.
+        if batch_id > 0:
+            known = batch.sparkSession.read.parquet(f"{out_dir}/progress/{sinks.EPOCH}={batch_id - 1:012d}")
+        else:
+            known = now.where(F.lit(False)).select(*PARTITION, F.col("n").alias("n_messages"), F.col("newest").alias("newest_event_ts"), F.col("n").alias("n_late"))
+        high = known.select(*PARTITION, F.lit(-1).cast("long").alias("msg_id"), F.col("newest_event_ts").alias("event_ts"))
+        # The newest time so far stands before all offsets of its partition.
+        late = late_rows(rows.union(high), "msg_id", "event_ts", delay_seconds, by=PARTITION)
+        late = late.groupBy(*PARTITION).agg(F.count("*").alias("late"))
+        total = known.join(now, list(PARTITION), "full").join(late, list(PARTITION), "left").select(
+            *PARTITION,
+            (F.coalesce("n_messages", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("n_messages"),
+            F.greatest("newest_event_ts", "newest").alias("newest_event_ts"),
+            (F.coalesce("n_late", F.lit(0)) + F.coalesce("late", F.lit(0))).alias("n_late"),
+        )
+        total.write.mode("overwrite").parquet(f"{out_dir}/progress/{sinks.EPOCH}={batch_id:012d}")
+
+    return write
+
+
+def start_partition_progress(
+    stream: DataFrame, out_dir: str, delay_seconds: int = LATE_DELAY_SECONDS, every: str = "30 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Keep, for each partition of a topic, its messages, newest click and late clicks.
+
+    ``msg_id`` is the offset, which counts within a partition only. A click is
+    late when it is more than ``delay_seconds`` older than the newest click at
+    smaller offsets of its partition.
+    """
+    write = _progress_writer(out_dir, delay_seconds)
+    return sinks.start_batches(stream, write, out_dir + "/checkpoint", every, available_now)
+
+
+def read_partition_progress(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest state of every partition, and how far it is behind the newest click of its topic."""
+    rows = sinks.read_report(spark, out_dir + "/progress", list(PARTITION), "complete")
+    newest = F.max("newest_event_ts").over(Window.partitionBy("topic"))
+    behind = F.unix_seconds(newest) - F.unix_seconds("newest_event_ts")
+    return rows.select(*PARTITION, "n_messages", "newest_event_ts", behind.alias("behind_seconds"), "n_late")
+
+
+def partition_progress(spark: SparkSession, topic_path: str) -> DataFrame:
+    """Progress of all partitions of a topic stored as Parquet files of messages."""
+    out = run_dir(spark, "partition_progress")
+    start_partition_progress(table_stream(spark, topic_path), out, available_now=True).awaitTermination()
+    return read_partition_progress(spark, out)
+
+
 # -- one read, several outputs ---------------------------------------------------------
 
 

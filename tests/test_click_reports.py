@@ -6,6 +6,7 @@ from shoplens.plans import click_reports
 from tests.oracle import assert_same_rows, reference_sql
 
 WITH_SQL = [
+    "user_visits",
     "time_per_user_country",
     "time_per_user",
     "max_time_user",
