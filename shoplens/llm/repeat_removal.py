@@ -12,11 +12,15 @@ one shard first. Whole texts that equal an earlier one go without that:
    collapse to their earliest place; the others form shards.
 3. Each shard's suffix array is induced, and its common prefixes tell which
    100-byte strings are equal and which of them comes first.
+4. An anchor with more text than a shard holds, such as a line that very many
+   documents have in different surroundings, gets none. Its pieces are dealt
+   by their own text, and the 100-byte strings of those that differ by digest.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +36,6 @@ LENGTH = 100
 ANCHOR = 50
 SHARD_BYTES = 2_000_000
 CHUNK = 1 << 23
-SEVERAL = -1
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -79,14 +82,15 @@ def text_bytes(text: str | None) -> bytes:
 def anchors_of(rows: DataFrame) -> DataFrame:
     """(anchor, place, run) for all 100-byte strings; run holds the first start and how many follow.
 
-    An anchor that recurs in a document gives one row, with SEVERAL as run, so
-    a text of one repeated word does not flood the anchor's task.
+    An anchor that recurs in a document gives one row, with minus its number
+    of runs as run, so a text of one repeated word does not flood the anchor's
+    task.
     """
 
     def runs_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         anchor, first, last = anchored_runs(np.frombuffer(text_bytes(text), np.uint8))
         own, at, times = np.unique(anchor, return_index=True, return_counts=True)
-        return own, np.where(times > 1, SEVERAL, (first[at] << 8) | (last[at] - first[at]))
+        return own, np.where(times > 1, -times, (first[at] << 8) | (last[at] - first[at]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 256):
@@ -101,24 +105,37 @@ def anchors_of(rows: DataFrame) -> DataFrame:
 def repeated_only(anchors: DataFrame) -> DataFrame:
     """The rows whose anchor occurs more than once, in one document or several.
 
-    One pass over sorted rows finds them; a task holds one batch at a time.
+    Adds ``common``: whether the text around the anchor may exceed a shard.
+    One pass over sorted rows finds out; a task holds one batch and the rows
+    of one anchor that is not known to be common.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, twice = None, False
+        def judged(rows: pa.RecordBatch, ended: bool) -> tuple[pa.RecordBatch, pa.RecordBatch, list[int]]:
+            """Repeated rows of the settled anchors, the rows still open, and the last anchor if it is common."""
+            anchor = rows.column(0).to_numpy()
+            starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+            times = np.add.reduceat(np.maximum(1, -rows.column(2).to_numpy()), starts)
+            common = (times * LENGTH > SHARD_BYTES) | np.isin(anchor[starts], known)
+            settled = len(anchor) if ended or common[-1] else int(starts[-1])
+            sizes = np.diff(np.append(starts, len(anchor)))
+            columns = [*rows.columns, pa.array(np.repeat(common, sizes))]
+            marked = pa.record_batch(columns, names=["anchor", "place", "run", "common"])
+            repeated = pa.array(np.repeat((times > 1) | common, sizes)[:settled])
+            return marked.slice(0, settled).filter(repeated), rows.slice(settled), [int(anchor[-1])] if common[-1] else []
+
+        held, known = None, []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = batch if held is None else pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            anchor = rows.column(0).to_numpy()
-            equal = anchor[1:] == anchor[:-1]
-            repeated = np.append(twice, equal) | np.append(equal, False) | (rows.column(2).to_numpy() == SEVERAL)
-            yield rows.slice(0, len(anchor) - 1).filter(pa.array(repeated[:-1]))
-            held, twice = rows.slice(len(anchor) - 1), bool(repeated[-1])
-        if held is not None and twice:
-            yield held
+            rows = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0] if held else batch
+            found, held, known = judged(rows, False)
+            yield found
+        if held:
+            yield judged(held, True)[0]
 
-    return anchors.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(keep, anchors.schema)
+    ordered = anchors.repartition("anchor").sortWithinPartitions("anchor")
+    return ordered.mapInArrow(keep, "anchor long, place long, run long, common boolean")
 
 
 def packed_texts(rows: DataFrame) -> DataFrame:
@@ -142,22 +159,24 @@ def later_copies(rows: DataFrame) -> DataFrame:
 
 def runs_in(text: bytes, runs: list[dict]) -> Iterator[tuple[int, int, int]]:
     """(anchor, first start, last start) of the runs of one document, recurring anchors in full."""
-    several = [r["anchor"] for r in runs if r["run"] == SEVERAL]
+    several = [r["anchor"] for r in runs if r["run"] < 0]
     if several:
         anchor, first, last = anchored_runs(np.frombuffer(text, np.uint8))
         own = np.isin(anchor, several)
         yield from zip(anchor[own].tolist(), first[own].tolist(), last[own].tolist())
     for r in runs:
-        if r["run"] != SEVERAL:
+        if r["run"] >= 0:
             first = r["run"] >> 8
             yield r["anchor"], first, first + (r["run"] & 255)
 
 
 def anchored_pieces(rows: DataFrame, repeated: DataFrame) -> DataFrame:
-    """(anchor, place, first, length, piece): the text of all runs in ``repeated``.
+    """(deal, place, first, length, common, piece): the text of all runs in ``repeated``.
 
-    A piece that its own document has before is null, and its row is dealt
-    by a number of its own, for there is nothing left to find out about it.
+    Pieces that must meet have the same ``deal``: those around one anchor, or
+    only identical ones if the anchor is common. A piece that its own document
+    has before is null, and its row is dealt by a number of its own, for there
+    is nothing left to find out about it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,18 +185,22 @@ def anchored_pieces(rows: DataFrame, repeated: DataFrame) -> DataFrame:
             out = []
             for place, packed, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 text, seen = unpack(packed), set()
+                common = {r["anchor"] for r in runs if r["common"]}
                 for anchor, first, last in sorted(runs_in(text, runs), key=lambda r: r[1]):
                     piece = text[first : last + LENGTH]
-                    again = (anchor, piece) in seen
+                    if (anchor, piece) in seen:
+                        out.append((place * 31 + first & 0xFFFFFFFF, place, first, len(piece), False, None))
+                        continue
                     seen.add((anchor, piece))
-                    out.append((place * 31 + first & 0xFFFFFFFF if again else anchor, place, first, len(piece), None if again else piece))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            columns = zip(*out) if out else [()] * 5
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["anchor", "place", "first", "length", "piece"])
+                    deal = anchor ^ zlib.crc32(piece) if anchor in common else anchor
+                    out.append((deal, place, first, len(piece), anchor in common, piece))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+            columns = zip(*out) if out else [()] * 6
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["deal", "place", "first", "length", "common", "piece"])
 
-    runs = repeated.groupBy("place").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    runs = repeated.groupBy("place").agg(F.collect_list(F.struct("anchor", "run", "common")).alias("runs"))
     joined = packed_texts(rows).join(runs, "place").select("place", "packed", "runs")
-    return joined.mapInArrow(cut, "anchor long, place long, first long, length long, piece binary")
+    return joined.mapInArrow(cut, "deal long, place long, first long, length long, common boolean, piece binary")
 
 
 def later_strings(texts: list[bytes], places: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,34 +234,55 @@ def later_strings(texts: list[bytes], places: np.ndarray, firsts: np.ndarray) ->
 
 
 def repeated_ranges(cut: DataFrame) -> DataFrame:
-    """(place, from, to): byte ranges covered by 100-byte strings that also start earlier."""
+    """(place, from, to, digest): byte ranges covered by 100-byte strings that also start earlier.
+
+    Rows with a digest are single strings around common anchors, for which
+    that is still open.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["place", "from", "to"]
+        def ranges(place, begin, end, digest=None) -> pa.RecordBatch:
+            digest = pa.nulls(len(place), pa.binary()) if digest is None else pa.array(digest, pa.binary())
+            return pa.record_batch([*(pa.array(x, pa.int64()) for x in (place, begin, end)), digest], names=["place", "from", "to", "digest"])
+
         texts, places, firsts, size = [], [], [], 0
-        last = None
-        for batch in batches:
-            copies = ([], [], [])
-            for anchor, place, first, length, piece in zip(*(c.to_pylist() for c in batch.columns)):
-                if piece is None or last == (anchor, piece):
-                    if piece is None or (places[-1], firsts[-1]) != (place, first):
-                        for out, value in zip(copies, (place, first, first + length)):
+        last = origin = None
+        for batch in pieces(batches, 2048):
+            found = ([], [], [], [])
+            for deal, place, first, length, common, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                if piece is None or last == (deal, piece):
+                    if piece is None or origin != (place, first):
+                        for out, value in zip(found, (place, first, first + length, None)):
                             out.append(value)
                     continue
-                if size >= SHARD_BYTES and last[0] != anchor:
-                    yield pa.record_batch([pa.array(x, pa.int64()) for x in later_strings(texts, np.array(places), np.array(firsts))], names=names)
+                if size >= SHARD_BYTES and last[0] != deal:
+                    yield ranges(*later_strings(texts, np.array(places), np.array(firsts)))
                     texts, places, firsts, size = [], [], [], 0
-                last = (anchor, piece)
+                last, origin = (deal, piece), (place, first)
+                if common:
+                    for k in range(length - LENGTH + 1):
+                        digest = hashlib.blake2b(piece[k : k + LENGTH], digest_size=16).digest()
+                        for out, value in zip(found, (place, first + k, first + k + LENGTH, digest)):
+                            out.append(value)
+                    continue
                 texts.append(piece)
                 places.append(place)
                 firsts.append(first)
                 size += length
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in copies], names=names)
+            yield ranges(*found)
         if texts:
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in later_strings(texts, np.array(places), np.array(firsts))], names=names)
+            yield ranges(*later_strings(texts, np.array(places), np.array(firsts)))
+
+    ordered = cut.repartition("deal").sortWithinPartitions("deal", "piece", "place", "first")
+    return ordered.mapInArrow(scan, "place long, from long, to long, digest binary")
+
 
-    ordered = cut.repartition("anchor").sortWithinPartitions("anchor", "piece", "place", "first")
-    return ordered.mapInArrow(scan, "place long, from long, to long")
+def settled_ranges(ranges: DataFrame) -> DataFrame:
+    """(place, from, to) of ``ranges``, with those strings around common anchors that also start earlier."""
+    strings = ranges.where("digest is not null").withColumn("start", F.struct("place", "from"))
+    first = strings.groupBy("digest").agg(F.min("start").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(first, "digest").where("start > first")
+    return ranges.where("digest is null").union(later.select(ranges.columns)).drop("digest")
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -256,7 +300,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(place.alias("place"), F.col("text").alias("text"))
     copies = stored(later_copies(rows), "later_copies")
     cut = anchored_pieces(rows, repeated_only(anchors_of(rows)).join(copies, "place", "left_anti"))
-    ranges = stored(repeated_ranges(cut), "repeated_ranges")
+    ranges = settled_ranges(stored(repeated_ranges(cut), "repeated_ranges"))
     whole = copies.select("place", F.lit(0).cast("long").alias("from"), F.lit(None).cast("long").alias("to"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

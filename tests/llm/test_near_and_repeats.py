@@ -88,3 +88,20 @@ def test_repeats_match_brute_force(spark, monkeypatch):
     got = repeat_removal.remove_repeats(table(spark, texts)).collect()
     assert sorted(tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in got) == without_repeats(texts)
     assert repeat_removal.remove_repeats(table(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_a_line_in_many_surroundings_is_spread_over_shards(spark, monkeypatch):
+    ship_package(spark)
+    scan, limit = repeat_removal.later_strings, 4_000
+
+    def bounded(texts, places, firsts):
+        assert sum(map(len, texts)) < 3 * limit
+        return scan(texts, places, firsts)
+
+    monkeypatch.setattr(repeat_removal, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeat_removal, "later_strings", bounded)
+    line, passage = prose(40, 5)[:90], prose(60, 6)[:160]
+    texts = [f"{prose(30, 2 * i)}\n{line}\n{prose(30, 2 * i + 1 - i % 5 // 4)}{passage}{i}" for i in range(300)]
+    texts += odd_texts() + [f"{i} {line} " * 60 for i in range(3)]
+    got = repeat_removal.remove_repeats(table(spark, texts)).collect()
+    assert sorted(tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in got) == without_repeats(texts)
