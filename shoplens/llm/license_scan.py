@@ -4,12 +4,15 @@ Sparse logistic regression over single words and word pairs tells licence
 families apart; it is trained on the families' notices, cut and thinned out
 at random, against ordinary paragraphs of the corpus. Its threshold is
 calibrated on ordinary paragraphs kept out of training. What it finds must
-then share word pairs with a notice of that family.
+then share word pairs with a notice of that family. Notices within longer
+paragraphs are classified by themselves, as the other words would hide them.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -68,6 +71,8 @@ SAMPLE_PARAGRAPHS = 2_000
 FALSE_ALARMS = 0.001
 #: Share of a notice's or the paragraph's word pairs that must agree.
 AGREEMENT = 0.6
+#: Most words of a notice that are sought at once within a paragraph, so that a part of a long one is found too.
+WINDOW_WORDS = 20
 TERM = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
@@ -81,6 +86,35 @@ def word_pairs(paragraph: str) -> frozenset[str]:
     return frozenset(t for t in terms(paragraph) if " " in t)
 
 
+def notices_by_pair() -> dict[str, list[tuple[int, int]]]:
+    """For each word pair, the notices it stands in: (number, words of a window for it)."""
+    out = defaultdict(list)
+    for number, notice in enumerate(notice for name in FAMILIES for notice in NOTICES[name]):
+        for pair in word_pairs(notice):
+            out[pair].append((number, min(WINDOW_WORDS, len(TERM.findall(notice)))))
+    return dict(out)
+
+
+NOTICES_BY_PAIR = notices_by_pair()
+
+
+def notice_windows(words: list[str]) -> list[tuple[int, int, int]]:
+    """(shared pairs, start, end) of all windows of a notice's length that share enough word pairs with it."""
+    known = defaultdict(list)
+    for i, pair in enumerate(map(" ".join, zip(words, words[1:]))):
+        for notice in NOTICES_BY_PAIR.get(pair, ()):
+            known[notice].append((i, pair))
+    out = set()
+    for (_, width), places in known.items():
+        least = math.ceil(AGREEMENT * (width - 1))
+        for k, ((start, _), (last, _)) in enumerate(zip(places, places[least - 1 :])):
+            if last < start + width - 1:
+                shared = len({pair for i, pair in places[k : k + width] if i < start + width - 1})
+                if shared >= least:
+                    out.add((shared, start, start + width))
+    return sorted(out, key=lambda w: (-w[0], w[1:]))
+
+
 @dataclass
 class LicenseModel:
     """Weights of each known term for each family, biases, and the least probability that counts."""
@@ -111,6 +145,21 @@ class LicenseModel:
             agreement = max(agreement, len(own & pairs) / max(1, min(len(own), len(pairs))))
         return (name, float(chances.max()), agreement) if own and agreement >= AGREEMENT else None
 
+    def stated(self, paragraph: str) -> list[tuple[str, float, float]]:
+        """What ``family`` finds in the paragraph as a whole, and further families that notices within it state.
+
+        Of windows that overlap, the one that shares most with a notice counts.
+        """
+        whole = self.family(paragraph)
+        found = {whole[0]: whole} if whole else {}
+        words = TERM.findall(paragraph.lower())
+        taken: set[int] = set()
+        for _, start, end in notice_windows(words):
+            if taken.isdisjoint(range(start, end)) and (part := self.family(" ".join(words[start:end]))):
+                taken.update(range(start, end))
+                found.setdefault(part[0], part)
+        return list(found.values())
+
 
 def training_examples(ordinary: list[str], seed: int = 3, each: int = 60) -> tuple[list[str], np.ndarray]:
     """Notices whole and with a tenth of their words missing or followed by ordinary words; class 0 is ordinary text."""
@@ -178,7 +227,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, tuple[str, float, float] | None] = {}
+        seen: dict[str, list[tuple[str, float, float]]] = {}
         for batch in pieces(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -188,11 +237,12 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
                     if line not in seen:
                         if len(seen) > 10_000:
                             seen.clear()
-                        seen[line] = model.family(line)
+                        seen[line] = model.stated(line)
                     found.append(seen[line])
-                found = [f for f in found if f]
+                n_found = sum(map(bool, found))
+                found = [f for own in found for f in own]
                 worst = [min(f[i] for f in found) if found else None for i in (1, 2)]
-                rows.append((doc_id, ",".join(sorted({f[0] for f in found})), len(lines), len(found), *worst))
+                rows.append((doc_id, ",".join(sorted({f[0] for f in found})), len(lines), n_found, *worst))
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[c.split()[0] for c in FOUND.split(", ")])
 
