@@ -3,6 +3,8 @@
 Common words (articles, prepositions, ...) are spread over all natural text.
 The content words that follow one of them make a chain, and the chains of a
 document are its signatures. Boilerplate without running text leaves few.
+Where common words are missing, as in tables, word lists and other languages,
+each word starts a chain.
 Fingerprints are compared by the Jaccard similarity of their sets, which is
 only computed where the sets' lengths allow some likeness. All steps are
 DataFrame expressions.
@@ -28,6 +30,8 @@ COMMON_WORDS = (
 CHAIN_WORDS = 2
 #: Pieces of text between common words in which a chain's words are sought.
 REACH = 4
+#: A stretch of more characters without a common word has a chain from each of its words.
+SPARSE = 100
 #: Length partitions are this factor apart; sets further apart than LENGTH_PARTITIONS are not compared.
 LENGTH_FACTOR = 2.0
 LENGTH_PARTITIONS = 5
@@ -49,7 +53,9 @@ def signatures(text: Column) -> Column:
     """Sorted distinct hashes of a text's chains.
 
     The start of a text counts as a common word, so every text with a
-    content word has a chain. A text without any is its own only signature.
+    content word has a chain. In a text without common words, and in long
+    stretches without them, every word starts a chain, so that the signatures
+    cover the whole text. A text without any word is its own only signature.
     """
     marked = F.regexp_replace(F.translate(F.lower(text), BEFORE + AFTER, "  "), ANCHOR, f"{BEFORE}$1{AFTER}")
     parts = F.split(F.concat(F.lit(AFTER), marked), BEFORE)
@@ -59,11 +65,20 @@ def signatures(text: Column) -> Column:
         words = F.regexp_extract(F.array_join(following, " "), rf"^[^\p{{L}}\p{{N}}]*({letters})", 1)
         return F.when(words != "", F.hash(anchor, F.regexp_replace(words, r"[^\p{L}\p{N}]+", " ")))
 
+    def from_each_word(stretch: Column) -> Column:
+        words = F.regexp_extract_all(stretch, F.lit(f"({LETTER}+)"), F.lit(1))
+        return once(words, lambda own: F.transform(own, lambda _, i: F.hash(F.lit(""), F.array_join(F.slice(own, i + 1, CHAIN_WORDS), " "))))
+
     def chains(parts: Column) -> Column:
         anchors = F.transform(parts, lambda p: F.substring_index(p, AFTER, 1))
         between = F.transform(parts, lambda p: F.substring_index(p, AFTER, -1))
-        found = once(between, lambda own: F.transform(anchors, lambda a, i: chain(a, F.slice(own, i + 1, REACH))))
-        return F.array_sort(F.array_distinct(F.array_compact(found)))
+
+        def found(own: Column) -> Column:
+            behind = F.transform(anchors, lambda a, i: chain(a, F.slice(own, i + 1, REACH)))
+            sparse = F.filter(own, lambda p: (F.size(own) == 1) | (F.char_length(p) > SPARSE))
+            return F.concat(F.array_compact(behind), F.flatten(F.transform(sparse, from_each_word)))
+
+        return F.array_sort(F.array_distinct(once(between, found)))
 
     return once(once(parts, chains), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text))))
 
