@@ -228,7 +228,8 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
             pairs = pairs.withColumn("name", name).join(tested, "name", "left_anti").drop("name")
         pairs = pairs.checkpoint()
         if pairs.isEmpty():
-            break
+            # The same hubs may have been drawn again; other members can still be linked.
+            continue
         now = pairs.select(name.alias("name"))
         tested = now if tested is None else tested.union(now)
         links = confirmed_links(likely_pairs(pairs, classes), sets)

@@ -3,11 +3,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import near_dedup, repeat_removal
 from shoplens.llm.components import connected_components
 from shoplens.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from shoplens.llm.tables import ship_package
+from shoplens.session import shared_dir
 from tests.llm.samples import odd_texts, prose, table
 
 
@@ -44,6 +46,21 @@ def test_near_copies_of_no_rows(spark):
     assert near_dedup.drop_near_copies(docs).count() == 0
 
 
+def test_near_copies_are_linked_when_a_hub_is_drawn_twice(spark):
+    ship_package(spark)
+    shared_dir(spark)
+    draws = [F.xxhash64("id", F.lit(turn)).alias(f"turn_{turn}") for turn in range(2)]
+    ids = spark.range(50).select("id", *draws).collect()
+    hub = min(ids, key=lambda r: max(r.turn_0, r.turn_1))
+    a, b = [r.id for r in ids if r.turn_0 > hub.turn_0 and r.turn_1 > hub.turn_1][:2]
+    base = prose(80, 1)
+    docs = spark.createDataFrame([(hub.id, prose(80, 2)), (a, base), (b, base + " end")], "doc_id long, text string")
+    # Made-up equal signatures put all three into the same buckets.
+    classes = docs.select(F.col("doc_id").alias("class_id"), F.lit(bytes(4 * near_dedup.HASHES)).alias("signature"))
+    got = {r.class_id: r.component for r in near_dedup.class_links(docs, classes).collect()}
+    assert got == {hub.id: hub.id, a: min(a, b), b: min(a, b)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 30)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
