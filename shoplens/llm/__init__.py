@@ -14,4 +14,7 @@ Each module holds one operator over a table of documents (``doc_id``,
 - ``license_scan``: licence families of paragraphs.
 - ``repeat_removal``: passages that occur earlier in the corpus.
 - ``token_files``: entropy-coded token files.
+- ``filter_audit``: how filters interact, in every order they may run in.
+- ``phrase_index``: benchmark passages, found through a positional index.
+- ``collocations``: phrases whose words come together more often than apart.
 """
