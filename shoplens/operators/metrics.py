@@ -10,6 +10,11 @@ of a model's rows.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,3 +119,30 @@ def hinge_score_gradients(scored: DataFrame) -> DataFrame:
     """Per-example gradient of the model's mean hinge loss."""
     ex = _with_model_count(usable(scored))
     return ex.select(*KEYS, S.hinge_gradient("scores", "label", "_n").alias("grad"))
+
+
+INTERVAL_DRAWS = 20_000
+
+
+def accuracy_interval(scored: DataFrame, level: float = 0.95, seed: int = 0) -> DataFrame:
+    """Accuracy per model with the interval that drawing its examples again gives.
+
+    Of n examples drawn with replacement, the number of right ones follows a
+    binomial distribution. So each draw needs the model's two counts only, not
+    its examples, and costs the same at any size. The draws of a model depend
+    on ``seed`` and its name alone.
+    """
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for models in batches:
+            ends = []
+            for name, n, right in zip(models["model_id"], models["n_examples"], models["n_correct"]):
+                random = np.random.default_rng([seed, zlib.crc32((name or "").encode())])
+                shares = random.binomial(n, right / n, INTERVAL_DRAWS) / n
+                ends.append(np.quantile(shares, [(1 - level) / 2, (1 + level) / 2], method="inverted_cdf"))
+            low, high = np.array(ends).reshape(-1, 2).T
+            accuracy = models["accuracy"]
+            yield models[["model_id", "n_examples", "accuracy"]].assign(low=np.minimum(low, accuracy), high=np.maximum(high, accuracy))
+
+    counts = classification_accuracy(scored)
+    return counts.mapInPandas(draw, "model_id string, n_examples long, accuracy double, low double, high double")

@@ -443,3 +443,47 @@ def user_visits(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Data
         F.count("product").alias("n_products"),
         F.sum("time").alias("total_time"),
     )
+
+
+def returning_users(clicks: DataFrame) -> DataFrame:
+    """Users by the day of their first click and each day on which they clicked.
+
+    Clicks are reduced to one row per user and day before users are grouped,
+    so a user's row holds days, not clicks.
+    """
+    active = clicks.select(user_key().alias("user"), click_date("access_date").alias("day"))
+    active = active.where(F.col("user").isNotNull() & F.col("day").isNotNull()).distinct()
+    users = active.groupBy("user").agg(F.min("day").alias("first_day"), F.collect_list("day").alias("days"))
+    counts = users.select("first_day", F.explode("days").alias("day")).groupBy("first_day", "day").agg(F.count("*").alias("n_users"))
+    first = counts.where("day = first_day").select("first_day", F.col("n_users").alias("all_users"))
+    return counts.join(first, "first_day").select("first_day", "day", "n_users", (F.col("n_users") / F.col("all_users")).alias("share"))
+
+
+def country_device_day_cube(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Clicks and time for each of the eight subsets of country, device type and day.
+
+    A subtotal has null in the columns it adds up and true in their ``all_``
+    flags, so it differs from the row of a null value. A click counts under
+    every country of its user, but once where countries are added up: those
+    subtotals are taken before the join. Clicks are first added up by user,
+    device and day, so neither part sees single clicks.
+    """
+    base = clicks.select(
+        trimmed("customer_ip", " \r").alias("ip"),
+        trimmed("device_type", " \r").alias("device_type"),
+        click_date("access_date").alias("day"),
+        "time_spent",
+    )
+    base = base.groupBy("ip", "device_type", "day").agg(F.count("*").alias("n"), _sum_time().alias("time"))
+    placed = base.join(ip_countries(lookup), "ip", "left")
+
+    def totals(rows: DataFrame, country: list[str]) -> DataFrame:
+        sets = [[*country, "device_type", "day"], [*country, "device_type"], [*country, "day"], country]
+        flags = [F.grouping(c).cast("boolean").alias(f"all_{name}") for c, name in (("device_type", "devices"), ("day", "days"))]
+        grouped = rows.groupingSets([[F.col(c) for c in s] for s in sets], *country, "device_type", "day")
+        return grouped.agg(*flags, F.sum("n").alias("n_clicks"), F.sum("time").alias("total_time"))
+
+    by_country = totals(placed, ["country"]).withColumn("all_countries", F.lit(False))
+    overall = totals(base, []).select("*", F.lit(None).cast("string").alias("country"), F.lit(True).alias("all_countries"))
+    names = ["country", "device_type", "day", "all_countries", "all_devices", "all_days", "n_clicks", "total_time"]
+    return by_country.select(*names).union(overall.select(*names))

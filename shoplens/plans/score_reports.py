@@ -55,3 +55,8 @@ def softmax_score_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 def hinge_score_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient of the mean hinge loss with respect to each example's scores."""
     return metrics.hinge_score_gradients(_scores(spark, data_dir))
+
+
+def accuracy_interval(spark: SparkSession, data_dir: str, level: float = 0.95, seed: int = 0) -> DataFrame:
+    """How far each model's accuracy can be trusted: an interval from drawing its examples again."""
+    return metrics.accuracy_interval(_scores(spark, data_dir), level, seed)

@@ -103,6 +103,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{APP_NAME}/{job}/{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
     """A fresh shared folder that is removed when the block ends."""
@@ -110,5 +116,4 @@ def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        remove_folder(spark, folder)
