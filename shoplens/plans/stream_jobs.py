@@ -28,7 +28,7 @@ from shoplens.session import run_dir
 from shoplens.sources.tables import read_table, table_path
 from shoplens.sources.text import click_line_problem
 from shoplens.streaming import aggregates as agg
-from shoplens.streaming import sinks
+from shoplens.streaming import followers, sinks
 from shoplens.streaming.retries import GAP_SECONDS, fresh_clicks
 from shoplens.streaming.sources import messages, table_stream
 
@@ -447,6 +447,44 @@ def partition_progress(spark: SparkSession, topic_path: str) -> DataFrame:
     return read_partition_progress(spark, out)
 
 
+# -- what users do next ---------------------------------------------------------------------
+
+
+def start_abandoned_searches(
+    stream: DataFrame, out_dir: str, gap_seconds: int = followers.SEARCH_GAP_SECONDS, every: str = "30 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Report each product click once its user has done nothing for the gap.
+
+    ``stream`` needs arrival_ts beside msg_id and value, here and for device switches.
+    """
+    found = followers.abandoned_searches(stream, gap_seconds)
+    return sinks.start_report(found, out_dir + "/report", out_dir + "/checkpoint", every, "append", available_now)
+
+
+def start_device_switches(
+    stream: DataFrame, out_dir: str, gap_seconds: int = followers.SWITCH_GAP_SECONDS, every: str = "30 seconds",
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Report each user who goes on within the gap on another device."""
+    found = followers.device_switches(stream, gap_seconds)
+    return sinks.start_report(found, out_dir + "/report", out_dir + "/checkpoint", every, "append", available_now)
+
+
+def abandoned_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product clicks followed by nothing for half an hour, over the replayed stream."""
+    out = run_dir(spark, "abandoned_searches")
+    start_abandoned_searches(table_stream(spark, table_path(data_dir, "click_stream")), out, available_now=True).awaitTermination()
+    return sinks.read_report(spark, out + "/report", ["msg_id"], "append")
+
+
+def device_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switches to another device within ten minutes, over the replayed stream."""
+    out = run_dir(spark, "device_switches")
+    start_device_switches(table_stream(spark, table_path(data_dir, "click_stream")), out, available_now=True).awaitTermination()
+    return sinks.read_report(spark, out + "/report", ["msg_id"], "append")
+
+
 # -- one read, several outputs ---------------------------------------------------------
 
 
