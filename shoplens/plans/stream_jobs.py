@@ -26,13 +26,15 @@ from shoplens.operators.ordering import late_rows
 from shoplens.schemas import CLICK_FIELDS, CLICK_LOG
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table, table_path
-from shoplens.sources.text import click_line_problem
+from shoplens.sources.text import click_line_problem, parse_click_lines
 from shoplens.streaming import aggregates as agg
 from shoplens.streaming import followers, sinks
 from shoplens.streaming.retries import GAP_SECONDS, fresh_clicks
 from shoplens.streaming.sources import messages, table_stream
 
 LATE_DELAY_SECONDS = 600
+#: The columns within which a broker's message ids (offsets) count.
+PARTITION = ("topic", "partition_no")
 
 
 def _replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +190,8 @@ def stream_dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_click_log(clicks: DataFrame, table: str) -> None:
     """Start a click table at ``table``, by day, from the historical log."""
-    rows = clicks.select(*CLICK_FIELDS, F.lit(None).cast("long").alias("msg_id"))
+    source = [F.lit(None).cast(CLICK_LOG[c].dataType).alias(c) for c in (*PARTITION, "msg_id")]
+    rows = clicks.select(*CLICK_FIELDS, *source)
     _by_day(rows, "log").write.mode("error").partitionBy("event_date", "origin").parquet(table)
 
 
@@ -210,21 +213,22 @@ def start_log_merge(
 
     Every batch fills its own ``origin`` partitions inside the days, so a
     replayed batch replaces what it wrote and nothing else. Messages that
-    another run stored already are skipped by their msg_id. ``state_dir``
-    belongs to one run: its name tells the run's partitions from others'.
+    another run stored already are skipped by their topic, partition and
+    msg_id, as a broker numbers each partition on its own. ``state_dir`` belongs
+    to one run: its name tells the run's partitions from others'.
     """
     run = hashlib.sha256(state_dir.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         origin = f"feed-{run}-{batch_id:012d}"
         fresh = fresh_clicks(batch, batch_id, state_dir + "/recent", gap_seconds)
-        clicks = _by_day(agg.clicks_from_messages(fresh).select(*CLICK_FIELDS, "msg_id"), origin)
+        clicks = _by_day(parse_click_lines(fresh, "value", keep=[*PARTITION, "msg_id"]), origin)
         first, last = clicks.agg(F.min("event_date"), F.max("event_date")).first()
         # Only the days of this batch can hold its messages.
         days = F.col("event_date").isNull() | F.col("event_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
         stored = batch.sparkSession.read.schema(CLICK_LOG).parquet(table)
-        stored = stored.where(days & F.col("msg_id").isNotNull() & (F.col("origin") != origin)).select("msg_id")
-        new = clicks.join(stored, "msg_id", "left_anti").select(*CLICK_LOG.names)
+        stored = stored.where(days & F.col("msg_id").isNotNull() & (F.col("origin") != origin)).select(*PARTITION, "msg_id")
+        new = clicks.join(stored, [*PARTITION, "msg_id"], "left_anti").select(*CLICK_LOG.names)
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "origin").parquet(table)
 
     return sinks.start_batches(stream, write, state_dir + "/checkpoint", every, available_now)
@@ -345,24 +349,19 @@ def start_publish(msgs: DataFrame, servers: str, topic: str, checkpoint: str, ev
 # -- late rows ---------------------------------------------------------------------------
 
 
-def _late_writer(out_dir: str, delay_seconds: int):
+def _late_writer(out_dir: str, delay_seconds: int, by: tuple[str, ...]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        clicks = agg.clicks_from_messages(batch).select(
-            "msg_id", event_time("access_date", "access_time").alias("event_ts")
-        )
-        clicks = clicks.where(F.col("event_ts").isNotNull()).persist()
-        try:
-            # Batches are numbered without gaps, and each keeps the highest time up to its end.
-            carry = None
-            if batch_id > 0:
-                carry = spark.read.parquet(f"{out_dir}/high_water/{sinks.EPOCH}={batch_id - 1:012d}").first()[0]
-            late = late_rows(clicks, "msg_id", "event_ts", delay_seconds, carry)
-            late.write.mode("overwrite").parquet(f"{out_dir}/late/{sinks.EPOCH}={batch_id:012d}")
-            high = clicks.agg(F.greatest(F.max("event_ts"), F.lit(carry).cast("timestamp")).alias("event_ts"))
-            high.write.mode("overwrite").parquet(f"{out_dir}/high_water/{sinks.EPOCH}={batch_id:012d}")
-        finally:
-            clicks.unpersist()
+        clicks = parse_click_lines(batch, "value", keep=[*by, "msg_id"])
+        rows = clicks.select(*by, "msg_id", event_time("access_date", "access_time").alias("event_ts")).where("event_ts is not null")
+        # Batches are numbered without gaps, and each keeps the highest time up to its end.
+        if batch_id > 0:
+            high = batch.sparkSession.read.parquet(f"{out_dir}/high_water/{sinks.EPOCH}={batch_id - 1:012d}")
+            # It stands before all messages of the batch.
+            rows = rows.union(high.select(*by, F.lit(-1).cast("long").alias("msg_id"), "event_ts"))
+        late = late_rows(rows, "msg_id", "event_ts", delay_seconds, by=by)
+        late.write.mode("overwrite").parquet(f"{out_dir}/late/{sinks.EPOCH}={batch_id:012d}")
+        high = rows.groupBy(*by).agg(F.max("event_ts").alias("event_ts")).where("event_ts is not null")
+        high.write.mode("overwrite").parquet(f"{out_dir}/high_water/{sinks.EPOCH}={batch_id:012d}")
 
     return write
 
@@ -373,12 +372,12 @@ def start_late_report(
 ) -> StreamingQuery:
     """Write rows that arrive more than ``delay_seconds`` behind the highest
     event time seen so far to a side table. The highest time of each batch is
-    kept beside it, so the next batch (or a restart) continues from it."""
-    w = msgs.writeStream.option("checkpointLocation", out_dir + "/checkpoint").foreachBatch(
-        _late_writer(out_dir, delay_seconds)
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
-    return w.start()
+    kept beside it, so the next batch (or a restart) continues from it.
+
+    Messages are compared within their topic partition if ``msgs`` names it
+    (topic, partition_no), as msg_id then counts there only."""
+    by = tuple(c for c in PARTITION if c in msgs.columns)
+    return sinks.start_batches(msgs, _late_writer(out_dir, delay_seconds, by), out_dir + "/checkpoint", every, available_now)
 
 
 def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,8 +389,6 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- progress of topic partitions ---------------------------------------------------------
 
-PARTITION = ("topic", "partition_no")
-
 
 def _progress_writer(out_dir: str, delay_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:

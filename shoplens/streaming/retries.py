@@ -9,7 +9,7 @@ however late it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.clicks import is_blank_line
@@ -20,19 +20,24 @@ GAP_SECONDS = 5
 LAG_SECONDS = 600
 
 
+def value_digest() -> Column:
+    """128 bits that stand for a message's text, however long it is."""
+    return F.unhex(F.md5("value")).alias("digest")
+
+
 def without_retries(messages: DataFrame, gap_seconds: int = GAP_SECONDS, recent: DataFrame | None = None) -> DataFrame:
     """``messages`` (msg_id, topic, arrival_ts, value, ...) that are no retries.
 
-    ``recent`` holds arrivals (topic, value, arrival_ts) of earlier batches.
+    ``recent`` holds arrivals (topic, digest, arrival_ts) of earlier batches.
     Messages without an arrival time are kept.
     """
-    rows = messages.withColumn("_new", F.lit(True))
+    rows = messages.select("*", value_digest(), F.lit(True).alias("_new"))
     if recent is not None:
         rows = rows.unionByName(recent.withColumn("_new", F.lit(False)), allowMissingColumns=True)
-    order = Window.partitionBy("topic", "value").orderBy("arrival_ts", F.col("_new"), "msg_id")
+    order = Window.partitionBy("topic", "digest").orderBy("arrival_ts", F.col("_new"), "msg_id")
     passed = F.unix_micros("arrival_ts") - F.unix_micros(F.lag("arrival_ts").over(order))
     marked = rows.withColumn("_retry", F.coalesce(passed <= gap_seconds * 1_000_000, F.lit(False)))
-    return marked.where("_new and not _retry").drop("_new", "_retry")
+    return marked.where("_new and not _retry").drop("_new", "_retry", "digest")
 
 
 def fresh_clicks(batch: DataFrame, batch_id: int, folder: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
@@ -43,7 +48,7 @@ def fresh_clicks(batch: DataFrame, batch_id: int, folder: str, gap_seconds: int
     """
     spark = batch.sparkSession
     lines = batch.where(~is_blank_line("value"))
-    seen = lines.select("topic", "value", "arrival_ts")
+    seen = lines.select("topic", value_digest(), "arrival_ts")
     recent = None
     if batch_id > 0:
         recent = spark.read.schema(seen.schema).parquet(f"{folder}/{EPOCH}={batch_id - 1:012d}")

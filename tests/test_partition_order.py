@@ -38,3 +38,25 @@ def test_progress_continues_after_a_restart(spark, tmp_path):
         (1, 4, 5340, 1),
         (2, 1, None, 0),
     ]
+
+
+def test_log_merge_keeps_messages_whose_offsets_repeat(spark, tmp_path):
+    topic, table = str(tmp_path / "topic"), str(tmp_path / "clicks")
+    log = spark.createDataFrame([], schemas.CLICKS)
+    stream_jobs.store_click_log(log, table)
+    for part in (FIRST, SECOND):
+        spark.createDataFrame(part, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+        stream_jobs.start_log_merge(table_stream(spark, topic), table, str(tmp_path / "one"), available_now=True).awaitTermination()
+    # Another run reads the topic from its start and finds everything stored.
+    stream_jobs.start_log_merge(table_stream(spark, topic), table, str(tmp_path / "two"), available_now=True).awaitTermination()
+    rows = spark.read.schema(schemas.CLICK_LOG).parquet(table).collect()
+    assert sorted((r.partition_no, r.msg_id) for r in rows) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 3)]
+
+
+def test_late_report_compares_within_a_partition(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    for part in (FIRST, SECOND):
+        spark.createDataFrame(part, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+        stream_jobs.start_late_report(table_stream(spark, topic), out, available_now=True).awaitTermination()
+    late = spark.read.parquet(out + "/late").collect()
+    assert sorted((r.partition_no, r.msg_id, r.lag_seconds) for r in late) == [(0, 1, 601), (1, 3, 660)]
