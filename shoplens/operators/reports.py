@@ -401,9 +401,10 @@ def products_clicked_together(clicks: DataFrame) -> DataFrame:
 VISIT_GAP_SECONDS = 1800
 
 
-def user_visits(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Each user's clicks grouped into visits.
+def visit_moments(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Each user's clicks with the start of the visit they belong to, added up by second and product.
 
+    Returns customer_ip, visit_start, day, event_ts, product, n (clicks) and time.
     A visit ends when the user's next click comes more than ``gap_seconds``
     later. Clicks without a user or a valid time are left out. Clicks are
     first added up by user, second and product. Windows then cover one user's
@@ -432,9 +433,12 @@ def user_visits(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> Data
     open_visits = starts.groupBy("customer_ip", "day").agg(F.max("start").alias("start"))
     open_visits = open_visits.select("customer_ip", "day", F.max("start").over(earlier).alias("open"))
     placed = starts.withColumn("own", F.max("start").over(in_day)).join(open_visits, ["customer_ip", "day"])
-    placed = placed.withColumn("visit_start", F.coalesce("own", "open"))
+    return placed.select("customer_ip", F.coalesce("own", "open").alias("visit_start"), "day", "event_ts", "product", "n", "time")
+
 
-    products = placed.groupBy("customer_ip", "visit_start", "product").agg(
+def user_visits(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Length, clicks, products and time of each user's visits, as in ``visit_moments``."""
+    products = visit_moments(clicks, gap_seconds).groupBy("customer_ip", "visit_start", "product").agg(
         F.max("event_ts").alias("end"), F.sum("n").alias("n"), F.sum("time").alias("time")
     )
     return products.groupBy("customer_ip", "visit_start").agg(
