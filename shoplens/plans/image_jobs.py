@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import scores as S
-from shoplens.ml import datasets, network, scoring, training
+from shoplens.ml import datasets, network, scoring, similar, training
 from shoplens.session import run_dir
 from shoplens.sources.images import decode_image_files, decode_pixels, read_shard_files
 from shoplens.sources.tables import read_table
@@ -249,3 +249,23 @@ def score_image_files(spark: SparkSession, data_dir: str, model_id: str = scorin
     path = run_dir(spark, "score_image_files") + "/predictions"
     result.withColumn("model_id", F.lit(model_id)).write.mode("error").parquet(path)
     return spark.read.parquet(path).select("path", "prediction", "scores")
+
+
+def similar_images(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """For each uploaded image the ``k`` stored images that look most alike to the stored network.
+
+    ``out_dir`` (a fresh folder by default) gets the ``index``, which later
+    uploads can search, the ``neighbours``, and ``recall``: the share of true
+    neighbours found, measured on some uploads.
+    """
+    out = out_dir or run_dir(spark, "similar_images")
+    similar.build_index(extract_features(spark, data_dir), out + "/index")
+    files = read_image_files(spark, data_dir)
+    means = training_means(_shards(spark, data_dir))
+    uploads = scoring.apply_network(files, _model(spark, data_dir), out="hidden", layer="hidden", keep=("path",), means=means)
+    uploads.select("path", F.col("hidden").alias("features")).write.mode("error").parquet(out + "/uploads")
+    uploads = spark.read.parquet(out + "/uploads")
+    similar.search_index(uploads, out + "/index", k).write.mode("error").parquet(out + "/neighbours")
+    found = spark.read.parquet(out + "/neighbours")
+    similar.measured_recall(uploads, found, out + "/index", k).write.mode("error").parquet(out + "/recall")
+    return found

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators import day_summaries, networks, reports
+from shoplens.operators import day_summaries, networks, recommend, reports
 from shoplens.session import run_dir
 from shoplens.sources.tables import read_table, table_path
 from shoplens.streaming.aggregates import clicks_from_messages
@@ -63,3 +63,28 @@ def returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_device_day_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and time for every mix of country, device and day, with all subtotals."""
     return reports.country_device_day_cube(read_table(spark, data_dir, "webclicks"), read_table(spark, data_dir, "ip_lookup"))
+
+
+def recommend_products(
+    spark: SparkSession, data_dir: str, k: int = recommend.TOP, seed: int = 0, out_dir: str | None = None
+) -> DataFrame:
+    """For every user the ``k`` products that they have not clicked but most likely will.
+
+    ``out_dir`` (a fresh folder by default) gets the learned ``model``, the
+    ``interest`` table with the numbers it uses for users and products, the
+    ``test`` on hidden products and the recommended ``products``.
+    """
+    out = out_dir or run_dir(spark, "recommend_products")
+    interest = recommend.product_interest(read_table(spark, data_dir, "webclicks"))
+    interest.write.mode("error").parquet(out + "/clicked")
+    recommend.with_ids(spark.read.parquet(out + "/clicked")).write.mode("error").parquet(out + "/interest")
+    interest = spark.read.parquet(out + "/interest")
+    if interest.isEmpty():
+        return spark.createDataFrame([], "customer_ip string, rank int, product string")
+    recommend.hidden_product_test(interest, k, seed).write.mode("error").parquet(out + "/test")
+    model = recommend.fit_interest(interest, seed)
+    model.write().save(out + "/model")
+    names = [interest.select(c, f"{c}_id").distinct() for c in ("user", "product")]
+    best = recommend.best_new_products(model, interest, k).join(names[0], "user_id").join(names[1], "product_id")
+    best.selectExpr("user AS customer_ip", "rank", "product").write.mode("error").parquet(out + "/products")
+    return spark.read.parquet(out + "/products")

@@ -4,8 +4,9 @@ import math
 import os
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 
-from shoplens.operators import day_summaries, networks, reports
+from shoplens.operators import day_summaries, networks, recommend, reports
 from shoplens.plans import user_jobs
 from shoplens.streaming.aggregates import clicks_from_messages
 from tests.conftest import data_root
@@ -96,3 +97,35 @@ def test_an_update_changes_its_own_days_only(spark, tmp_path):
 def test_cube_of_an_empty_log(spark, sf_dir):
     clicks, lookup = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("webclicks", "ip_lookup"))
     assert reports.country_device_day_cube(clicks.limit(0), lookup).count() == 0
+
+
+def test_recommendations_are_new_complete_and_good(spark, sf_dir, tmp_path):
+    clicks = spark.read.parquet(f"{sf_dir}/webclicks.parquet")
+    clicked = {}
+    for r in recommend.product_interest(clicks).collect():
+        clicked.setdefault(r.user, set()).add(r["product"])
+    catalogue = set().union(*clicked.values())
+    out = str(tmp_path / "out")
+    got = {}
+    for r in user_jobs.recommend_products(spark, sf_dir, out_dir=out).collect():
+        got.setdefault(r.customer_ip, {})[r["rank"]] = r["product"]
+    assert got.keys() == {user for user, known in clicked.items() if known != catalogue}
+    for user, best in got.items():
+        assert sorted(best) == list(range(1, 1 + min(5, len(catalogue - clicked[user]))))
+        assert len(set(best.values())) == len(best) and not clicked[user] & set(best.values())
+    test = spark.read.parquet(out + "/test").first()
+    assert test.n_users > 100 and test.share_model >= 0.9 * test.share_popular
+    assert ALSModel.load(out + "/model").itemFactors.count() == len(catalogue)
+
+
+def test_recommendations_follow_what_similar_users_click(spark):
+    # Made-up users: two tastes, and one user of each who has not seen one product of it.
+    tastes = ["abcd", "wxyz"]
+    rows = [(f"{taste}{i}", p, 5) for taste in tastes for i in range(8) for p in taste if i or p not in "dz"]
+    interest = recommend.with_ids(spark.createDataFrame(rows, "user string, product string, n long")).persist()
+    best = recommend.best_new_products(recommend.fit_interest(interest), interest, 1)
+    names = {r.product_id: r["product"] for r in interest.collect()}
+    users = {r.user_id: r.user for r in interest.collect()}
+    found = {users[r.user_id]: names[r.product_id] for r in best.collect()}
+    assert (found["abcd0"], found["wxyz0"]) == ("d", "z") and len(found) == 16
+    assert recommend.hidden_product_test(interest.limit(0)).first().n_users == 0
