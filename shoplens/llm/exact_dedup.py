@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import SPACE, read_documents, stored, whole_text
+from shoplens.llm.tables import keep_rows, read_documents, SPACE, stored, whole_text
 
 BUCKET_DIGESTS = 50_000
 
@@ -193,7 +193,9 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of exact copies, all columns as they are."""
+    """``docs`` with one document of each group of exact copies, all columns as they are.
+
+    Of rows that repeat both id and text, one is left.
+    """
     groups = copy_groups(docs, newer_half(docs))
-    keep = groups.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(keep, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")), "left_semi")
+    return keep_rows(docs, groups.where("kept").select("doc_id"))

@@ -22,12 +22,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.tables import pieces, read_documents, stored
-from shoplens.session import shared_dir, ship_package
+from shoplens.llm.tables import keep_rows, pieces, read_documents, stored
+from shoplens.session import scratch_dir, shared_dir, ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -39,6 +39,9 @@ MISS_PROBABILITY = 1e-6
 HUB_ROUNDS = 3
 #: Classes compared with one copy of a hub's set in one go.
 HUB_SHARE = 256
+#: Sets of one group that are kept together when all its pairs are compared, and what each counts at least.
+TILE_BYTES = 4 << 20
+LEAST_BYTES = 2048
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -110,19 +113,34 @@ def described(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, signature binary")
 
 
+def still_likely(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
+    """Places of the signature pairs that keep enough agreement, batch by batch of their hashes."""
+    alive = np.arange(len(a))
+    agreed = np.zeros(len(a), np.int64)
+    for step, least in enumerate(needed):
+        part = slice(step * BATCH, (step + 1) * BATCH)
+        agreed[alive] += (a[alive, part] == b[alive, part]).sum(1)
+        alive = alive[agreed[alive] >= least]
+    return alive
+
+
+def signatures(column: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint32).reshape(-1, HASHES)
+
+
+def similar_enough(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sets of shingles share enough of their union."""
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= PERCENT * (len(a) + len(b) - shared)
+
+
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs (a, b) that sequential comparison of their signatures keeps."""
     needed = least_matches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 8192):
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(-1, HASHES) for i in (2, 3))
-            alive = np.arange(len(a))
-            agreed = np.zeros(len(a), np.int64)
-            for step, least in enumerate(needed):
-                part = slice(step * BATCH, (step + 1) * BATCH)
-                agreed[alive] += (a[alive, part] == b[alive, part]).sum(1)
-                alive = alive[agreed[alive] >= least]
+            alive = still_likely(signatures(batch.column(2).to_pylist()), signatures(batch.column(3).to_pylist()), needed)
             yield batch.select([0, 1]).take(pa.array(alive))
 
     signed = classes.select("class_id", "signature")
@@ -138,7 +156,9 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     The set of ``a`` travels once for each HUB_SHARE or so of its partners,
     and a task holds one such set at a time.
     """
-    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("b"), F.ceil(F.count("*").over(Window.partitionBy("a")) / HUB_SHARE)))
+    busy = pairs.groupBy("a").agg(F.ceil(F.count("*") / HUB_SHARE).alias("shares")).where("shares > 1")
+    salt = F.pmod(F.xxhash64("b"), F.coalesce("shares", F.lit(1))).alias("salt")
+    salted = pairs.join(busy, "a", "left").select("a", "b", salt)
     hubs = salted.select("a", "salt", F.lit(None).cast("long").alias("b")).distinct()
     wanted = salted.select("a", "salt", "b").union(hubs).withColumn("class_id", F.coalesce("b", "a"))
     rows = wanted.join(sets, "class_id").select("a", "salt", "b", "shingles")
@@ -153,8 +173,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 if b is None:
                     hub = own.copy()
                     continue
-                shared = len(np.intersect1d(hub, own, assume_unique=True))
-                if 100 * shared >= PERCENT * (len(hub) + len(own) - shared):
+                if similar_enough(hub, own):
                     links.append((a, b))
             columns = list(zip(*links)) or [(), ()]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
@@ -162,6 +181,48 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return ordered.mapInArrow(confirm, "a long, b long")
 
 
+def tiled_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar enough, where many pairs share their members.
+
+    The classes that pairs connect are dealt to tiles of bounded size, and the
+    pairs between two tiles are decided together. So a class travels once for
+    each tile that it has partners in, not once for each partner.
+    """
+    groups = connected_components(pairs).select(F.col("id").alias("class_id"), F.col("component").alias("group"))
+    weight = F.octet_length("shingles") + LEAST_BYTES
+    sized = sets.select("class_id", weight.alias("weight")).join(groups, "class_id").checkpoint()
+    tiles = sized.groupBy("group").agg(F.ceil(F.sum("weight") / TILE_BYTES).alias("tiles"))
+    tile = F.pmod(F.xxhash64("class_id"), F.col("tiles")).alias("tile")
+    placed = sized.join(tiles, "group").select("class_id", "group", tile).checkpoint()
+
+    ends = [placed.select(F.col("class_id").alias(c), F.col("group").alias(f"group_{c}"), F.col("tile").alias(f"tile_{c}")) for c in "ab"]
+    key = ["group", "low", "high"]
+    dealt = pairs.join(ends[0], "a").join(ends[1], "b").select(
+        F.col("group_a").alias("group"), F.least("tile_a", "tile_b").alias("low"), F.greatest("tile_a", "tile_b").alias("high"), "a", "b"
+    )
+    wanted = dealt.select(*key, F.explode(F.array("a", "b")).alias("class_id")).distinct()
+    members = wanted.join(classes.select("class_id", "signature"), "class_id").join(sets, "class_id")
+    # Both sides stem from the pairs, so one gets columns of its own.
+    members = members.select(*[F.col(c).alias(c) for c in (*key, "class_id", "signature", "shingles")])
+    needed = least_matches()
+
+    def decide(asked: pa.Table, own: pa.Table) -> pa.Table:
+        ids = own["class_id"].to_numpy()
+        order = np.argsort(ids)
+        marks = signatures(own["signature"].to_pylist())
+        shingles = [np.frombuffer(x, np.uint64) for x in own["shingles"].to_pylist()]
+        a, b = (order[np.searchsorted(ids[order], asked[c].to_numpy())] for c in "ab")
+        links = []
+        for start in range(0, len(a), 8192):
+            left, right = a[start : start + 8192], b[start : start + 8192]
+            alive = still_likely(marks[left], marks[right], needed)
+            links += [(ids[i], ids[j]) for i, j in zip(left[alive], right[alive]) if similar_enough(shingles[i], shingles[j])]
+        columns = list(zip(*links)) or [(), ()]
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+
+    return dealt.groupBy(*key).cogroup(members.groupBy(*key)).applyInArrow(decide, "a long, b long")
+
+
 def shared_sizes(sets: DataFrame) -> DataFrame:
     """(class_id, size, common): shingles of each class, and those that another class in ``sets`` has too.
 
@@ -187,11 +248,17 @@ def shared_sizes(sets: DataFrame) -> DataFrame:
 
 def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """(class_id, component) of all classes that are near copies of others."""
+    with scratch_dir(docs.sparkSession, "near_dedup") as folder:
+        return links_within(docs, classes, folder)
+
+
+def links_within(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
+    """``class_links``, with buckets and sets kept in ``folder`` while they are needed."""
     width = 4 * BAND_ROWS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + i * width, width)) for i in range(BANDS)])
     bands = classes.select("class_id", F.explode(keys).alias("bucket"))
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(bands.join(shared, "bucket"), "near_buckets")
+    members = stored(bands.join(shared, "bucket"), "buckets", folder)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -201,7 +268,7 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     candidates = members.select("class_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), F.col("text").alias("text"))
     found = texts.join(candidates, "class_id", "left_semi").mapInArrow(sets_of, "class_id long, shingles binary")
-    sets = stored(found.dropDuplicates(["class_id"]), "near_sets")
+    sets = stored(found.dropDuplicates(["class_id"]), "sets", folder)
 
     labels = candidates.withColumn("component", F.col("class_id")).checkpoint()
     tested = None
@@ -232,7 +299,10 @@ def class_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
             continue
         now = pairs.select(name.alias("name"))
         tested = now if tested is None else tested.union(now)
-        links = confirmed_links(likely_pairs(pairs, classes), sets)
+        if turn < HUB_ROUNDS:
+            links = confirmed_links(likely_pairs(pairs, classes), sets)
+        else:
+            links = tiled_links(pairs, classes, sets)
         ends = [labels.select(F.col("class_id").alias(c), F.col("component").alias(to)) for c, to in (("a", "x"), ("b", "y"))]
         joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
         merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("merged"))
@@ -270,7 +340,9 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, all columns as they are."""
+    """``docs`` with one document of each group of near copies, all columns as they are.
+
+    Of rows that repeat both id and text, one is left.
+    """
     ship_package(docs.sparkSession)
-    keep = near_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(keep, F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")), "left_semi")
+    return keep_rows(docs, near_copies(docs).where("kept").select("doc_id"))

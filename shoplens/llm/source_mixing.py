@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import WORD, read_documents, stored, whole_text
+from shoplens.llm.tables import WORD, read_documents, stored, unused_name, whole_text
 
 #: Weights of the sources by code point of their names, null last, repeating.
 WEIGHTS = (3, 1, 2)
@@ -83,8 +83,23 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it, all columns as they are."""
-    mix = mixed_copies(docs).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(mix.where("_copies > 0"), F.col("doc_id").cast("long").eqNullSafe(F.col("_mixed_id")))
-    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with each row as often as the mix takes it, all columns as they are.
+
+    Rows that repeat a doc_id share the copies that the mix takes of them all,
+    as evenly as they can.
+    """
+    own_id, taken, rows, copy, place = (unused_name(docs, n) for n in ("mixed_id", "all_copies", "same_id", "copy", "place"))
+    mix = mixed_copies(docs).groupBy(F.col("doc_id").alias(own_id)).agg(F.sum("copies").alias(taken), F.count("*").alias(rows))
+    joined = docs.join(mix.where(F.col(taken) > 0), F.col("doc_id").cast("long").eqNullSafe(F.col(own_id)))
+
+    def repeated(part: DataFrame, copies: Column) -> DataFrame:
+        return part.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+    single = repeated(joined.where(F.col(rows) == 1), F.col(taken))
+    if mix.where(F.col(rows) > 1).isEmpty():
+        return single
+    # The copies go round the rows of an id, so row i of n gets every n-th of them.
+    order = Window.partitionBy(own_id).orderBy("text")
+    several = joined.where(F.col(rows) > 1).withColumn(place, F.row_number().over(order))
+    several = several.withColumn(taken, F.floor((F.col(taken) + F.col(rows) - F.col(place)) / F.col(rows)).cast("long"))
+    return single.union(repeated(several.where(F.col(taken) > 0), F.col(taken)))

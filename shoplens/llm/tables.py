@@ -21,14 +21,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back.
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to a fresh shared folder, or under ``folder``, and read it back.
 
     Later steps then start from files that outlive any executor instead of
     computing ``df`` again.
     """
     spark = df.sparkSession
-    path = run_dir(spark, name)
+    path = f"{folder}/{name}" if folder else run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -38,6 +38,29 @@ def whole_text(text: str = "text") -> Column:
     return F.coalesce(F.col(text), F.lit(""))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids``, all columns as they are.
+
+    Of rows that agree in doc_id and text, one is left.
+    """
+    name = unused_name(docs, "kept_id")
+    own = F.col("doc_id").cast("long")
+    kept = docs.join(ids.select(F.col("doc_id").alias(name)).distinct(), own.eqNullSafe(F.col(name)), "left_semi")
+    repeated = docs.groupBy(own.alias(name)).agg(F.count("*").alias("n")).where("n > 1").select(name)
+    if repeated.isEmpty():
+        return kept
+    same = own.eqNullSafe(F.col(name))
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def running_start(df: DataFrame, part: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all rows before this one.
 

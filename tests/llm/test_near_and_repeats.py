@@ -61,6 +61,21 @@ def test_near_copies_are_linked_when_a_hub_is_drawn_twice(spark):
     assert got == {hub.id: hub.id, a: min(a, b), b: min(a, b)}
 
 
+def test_tiles_decide_every_pair(spark, monkeypatch):
+    ship_package(spark)
+    monkeypatch.setattr(near_dedup, "TILE_BYTES", 8_000)
+    base = prose(90, 3).split()
+    texts = [" ".join(base[: 60 + i]) for i in range(30)] + [prose(70, 90 + i) for i in range(4)]
+    sets = [near_dedup.shingle_set(t) for t in texts]
+    factors = near_dedup.hash_factors()
+    rows = [(i, near_dedup.signature(s, factors).tobytes(), s.tobytes()) for i, s in enumerate(sets)]
+    known = spark.createDataFrame(rows, "class_id long, signature binary, shingles binary")
+    pairs = [(i, j) for i in range(34) for j in range(i) if (i + j) % 3]
+    got = near_dedup.tiled_links(spark.createDataFrame(pairs, "a long, b long"), known.drop("shingles"), known.drop("signature"))
+    want = {(i, j) for i, j in pairs if 4 * len(set(sets[i]) & set(sets[j])) >= 3 * len(set(sets[i]) | set(sets[j]))}
+    assert {(r.a, r.b) for r in got.collect()} == want and len(want) > 50
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 30)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
