@@ -307,6 +307,8 @@ def test_training_resumes_from_saved_state(spark, sf_dir, tmp_path):
     assert len(resumed) == len(full)
     for a, b in zip(full, resumed):
         assert a.iteration == b.iteration and abs(a.loss - b.loss) < 1e-9
+    with pytest.raises(ValueError, match="other settings"):
+        image_jobs.train_classifier(spark, sf_dir, seed=6, epochs=3, out_dir=str(tmp_path / "b"))
 
 
 def test_png_decoder_agrees_with_spark_image_source(spark, sf_dir, tmp_path):

@@ -139,3 +139,24 @@ def test_failfast_stops_on_malformed_line(spark):
     assert text.parse_click_lines(ok, mode="FAILFAST").count() == 1
     with pytest.raises(Exception):
         text.parse_click_lines(spark.createDataFrame([(good,), (bad,)], "value string"), mode="FAILFAST").collect()
+
+
+def test_click_files_are_read_with_their_types(spark, tmp_path):
+    # Made-up lines: a full one with spaces and a carriage return, a short one, a blank one.
+    full = "2026-03-02\t10:00:00\th\tGET\t192.0.2.1 \thttp://a.com/?p=x\t12\t\tmobile\r"
+    (tmp_path / "clicks.txt").write_bytes(f"{full}\n2026-03-02\t1\n\n".encode())
+    df = text.read_clicks(spark, str(tmp_path))
+    assert df.schema == schemas.CLICKS
+    assert sorted(map(tuple, df.collect())) == [
+        ("2026-03-02", "1", None, None, None, None, None, None, None),
+        ("2026-03-02", "10:00:00", "h", "GET", "192.0.2.1", "http://a.com/?p=x", 12, None, "mobile"),
+    ]
+
+
+def test_flat_click_files_are_read_with_and_without_parentheses(spark, tmp_path):
+    # Made-up lines in the form of a saved export.
+    fields = ["2026-03-02", "10:00:00", "h", "GET", "192.0.2.1", "example", "eyewear", "sun", "7", "r", "mobile"]
+    lines = ["(" + ",".join(fields) + ")", ",".join(fields), "(" + ",".join(fields)]
+    (tmp_path / "part-0").write_text("\n".join(lines) + "\n")
+    rows = text.read_flat_clicks(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [tuple(fields)] * 3
