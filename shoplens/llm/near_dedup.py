@@ -181,14 +181,18 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return ordered.mapInArrow(confirm, "a long, b long")
 
 
-def tiled_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough, where many pairs share their members.
-
-    The classes that pairs connect are dealt to tiles of bounded size, and the
-    pairs between two tiles are decided together. So a class travels once for
-    each tile that it has partners in, not once for each partner.
+def tiled_links(pairs: DataFrame, members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join whatever ``pairs`` of similar classes join, where many pairs share their members.
+
+    The classes that buckets connect (``members``: class_id, bucket) are dealt
+    to tiles of bounded size, and the pairs between two tiles are decided
+    together. So a class travels once for each tile that it has partners in,
+    not once for each partner. Pairs that links found before them already join
+    are not compared.
     """
-    groups = connected_components(pairs).select(F.col("id").alias("class_id"), F.col("component").alias("group"))
+    # One link from each member to the first of its bucket connects what all pairs would.
+    stars = members.join(members.groupBy("bucket").agg(F.min("class_id").alias("b")), "bucket").select(F.col("class_id").alias("a"), "b")
+    groups = connected_components(stars).select(F.col("id").alias("class_id"), F.col("component").alias("group"))
     weight = F.octet_length("shingles") + LEAST_BYTES
     sized = sets.select("class_id", weight.alias("weight")).join(groups, "class_id").checkpoint()
     tiles = sized.groupBy("group").agg(F.ceil(F.sum("weight") / TILE_BYTES).alias("tiles"))
@@ -201,9 +205,9 @@ def tiled_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFr
         F.col("group_a").alias("group"), F.least("tile_a", "tile_b").alias("low"), F.greatest("tile_a", "tile_b").alias("high"), "a", "b"
     )
     wanted = dealt.select(*key, F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    members = wanted.join(classes.select("class_id", "signature"), "class_id").join(sets, "class_id")
+    described = wanted.join(classes.select("class_id", "signature"), "class_id").join(sets, "class_id")
     # Both sides stem from the pairs, so one gets columns of its own.
-    members = members.select(*[F.col(c).alias(c) for c in (*key, "class_id", "signature", "shingles")])
+    described = described.select(*[F.col(c).alias(c) for c in (*key, "class_id", "signature", "shingles")])
     needed = least_matches()
 
     def decide(asked: pa.Table, own: pa.Table) -> pa.Table:
@@ -212,15 +216,24 @@ def tiled_links(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFr
         marks = signatures(own["signature"].to_pylist())
         shingles = [np.frombuffer(x, np.uint64) for x in own["shingles"].to_pylist()]
         a, b = (order[np.searchsorted(ids[order], asked[c].to_numpy())] for c in "ab")
-        links = []
+        links, above = [], list(range(len(ids)))
+
+        def top(i: int) -> int:
+            while above[i] != i:
+                above[i] = i = above[above[i]]
+            return i
+
         for start in range(0, len(a), 8192):
             left, right = a[start : start + 8192], b[start : start + 8192]
             alive = still_likely(marks[left], marks[right], needed)
-            links += [(ids[i], ids[j]) for i, j in zip(left[alive], right[alive]) if similar_enough(shingles[i], shingles[j])]
+            for i, j in zip(left[alive].tolist(), right[alive].tolist()):
+                if top(i) != top(j) and similar_enough(shingles[i], shingles[j]):
+                    above[top(i)] = top(j)
+                    links.append((ids[i], ids[j]))
         columns = list(zip(*links)) or [(), ()]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
-    return dealt.groupBy(*key).cogroup(members.groupBy(*key)).applyInArrow(decide, "a long, b long")
+    return dealt.groupBy(*key).cogroup(described.groupBy(*key)).applyInArrow(decide, "a long, b long")
 
 
 def shared_sizes(sets: DataFrame) -> DataFrame:
@@ -302,7 +315,7 @@ def links_within(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
         if turn < HUB_ROUNDS:
             links = confirmed_links(likely_pairs(pairs, classes), sets)
         else:
-            links = tiled_links(pairs, classes, sets)
+            links = tiled_links(pairs, left.select("class_id", "bucket").checkpoint(), classes, sets)
         ends = [labels.select(F.col("class_id").alias(c), F.col("component").alias(to)) for c, to in (("a", "x"), ("b", "y"))]
         joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
         merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("merged"))

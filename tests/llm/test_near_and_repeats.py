@@ -61,7 +61,7 @@ def test_near_copies_are_linked_when_a_hub_is_drawn_twice(spark):
     assert got == {hub.id: hub.id, a: min(a, b), b: min(a, b)}
 
 
-def test_tiles_decide_every_pair(spark, monkeypatch):
+def test_tiles_join_what_all_pairs_join(spark, monkeypatch):
     ship_package(spark)
     monkeypatch.setattr(near_dedup, "TILE_BYTES", 8_000)
     base = prose(90, 3).split()
@@ -71,9 +71,12 @@ def test_tiles_decide_every_pair(spark, monkeypatch):
     rows = [(i, near_dedup.signature(s, factors).tobytes(), s.tobytes()) for i, s in enumerate(sets)]
     known = spark.createDataFrame(rows, "class_id long, signature binary, shingles binary")
     pairs = [(i, j) for i in range(34) for j in range(i) if (i + j) % 3]
-    got = near_dedup.tiled_links(spark.createDataFrame(pairs, "a long, b long"), known.drop("shingles"), known.drop("signature"))
+    buckets = known.selectExpr("class_id", "1L AS bucket")
+    links = near_dedup.tiled_links(spark.createDataFrame(pairs, "a long, b long"), buckets, known.drop("shingles"), known.drop("signature"))
+    got = {(r.a, r.b) for r in links.collect()}
     want = {(i, j) for i, j in pairs if 4 * len(set(sets[i]) & set(sets[j])) >= 3 * len(set(sets[i]) | set(sets[j]))}
-    assert {(r.a, r.b) for r in got.collect()} == want and len(want) > 50
+    joined = [dict(connected_components(spark.createDataFrame(sorted(x), "a long, b long")).collect()) for x in (want, got)]
+    assert got < want and joined[0] == joined[1]
 
 
 def test_components_of_a_chain_and_a_star(spark):
