@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 APP_NAME = "shoplens"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -117,3 +118,23 @@ def scratch_dir(spark: SparkSession, job: str) -> Iterator[str]:
         yield folder
     finally:
         remove_folder(spark, folder)
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let each query built in the block delete its shuffle files as soon as it ends.
+
+    Otherwise they stay until the driver's garbage collection finds them
+    unused, so a loop of many small steps fills the executors' disks. Use it
+    where every step ends in a checkpoint or a written table: a DataFrame
+    that is run twice would compute its shuffles anew.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
