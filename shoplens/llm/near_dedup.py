@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.tables import keep_rows, pieces, read_documents, stored
-from shoplens.session import scratch_dir, shared_dir, ship_package
+from shoplens.session import scratch_dir, shared_dir, ship_package, shuffles_removed
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -335,11 +335,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ignored.
     """
     shared_dir(docs.sparkSession)
-    rows = stored(described(docs), "near_signatures")
-    full = rows.where("n_shingles > 0 and doc_id is not null")
-    classes = full.groupBy("digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
-    classes = classes.select("digest", F.col("first.doc_id").alias("class_id"), "first.signature").checkpoint()
-    labels = class_links(docs, classes)
+    with shuffles_removed(docs.sparkSession):
+        rows = stored(described(docs), "near_signatures")
+        full = rows.where("n_shingles > 0 and doc_id is not null")
+        classes = full.groupBy("digest").agg(F.min(F.struct("doc_id", "signature")).alias("first"))
+        classes = classes.select("digest", F.col("first.doc_id").alias("class_id"), "first.signature").checkpoint()
+        labels = class_links(docs, classes)
     named = classes.select("digest", "class_id").join(labels, "class_id", "left")
     named = named.select("digest", F.coalesce("component", "class_id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id"))
