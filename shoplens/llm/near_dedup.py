@@ -181,59 +181,61 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return ordered.mapInArrow(confirm, "a long, b long")
 
 
-def tiled_links(pairs: DataFrame, members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that join whatever ``pairs`` of similar classes join, where many pairs share their members.
-
-    The classes that buckets connect (``members``: class_id, bucket) are dealt
-    to tiles of bounded size, and the pairs between two tiles are decided
-    together. So a class travels once for each tile that it has partners in,
-    not once for each partner. Pairs that links found before them already join
-    are not compared.
+def tiled_links(members: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the components that similar classes in a common bucket belong to.
+
+    ``members`` holds class_id, bucket, component, size and common. The
+    classes that buckets connect are dealt to tiles of bounded size, and a
+    task compares two tiles. So a class travels once for each tile in which it
+    has partners, and pairs never become rows. Only classes of different
+    components are compared, until a link joins theirs.
     """
     # One link from each member to the first of its bucket connects what all pairs would.
     stars = members.join(members.groupBy("bucket").agg(F.min("class_id").alias("b")), "bucket").select(F.col("class_id").alias("a"), "b")
     groups = connected_components(stars).select(F.col("id").alias("class_id"), F.col("component").alias("group"))
-    weight = F.octet_length("shingles") + LEAST_BYTES
-    sized = sets.select("class_id", weight.alias("weight")).join(groups, "class_id").checkpoint()
-    tiles = sized.groupBy("group").agg(F.ceil(F.sum("weight") / TILE_BYTES).alias("tiles"))
+    sized = members.drop("bucket").distinct().join(groups, "class_id").checkpoint()
+    tiles = sized.groupBy("group").agg(F.ceil(F.sum(8 * F.col("size") + LEAST_BYTES) / TILE_BYTES).alias("tiles"))
     tile = F.pmod(F.xxhash64("class_id"), F.col("tiles")).alias("tile")
-    placed = sized.join(tiles, "group").select("class_id", "group", tile).checkpoint()
+    nodes = sized.join(tiles, "group").select("group", "class_id", "component", "size", "common", tile).checkpoint()
 
-    ends = [placed.select(F.col("class_id").alias(c), F.col("group").alias(f"group_{c}"), F.col("tile").alias(f"tile_{c}")) for c in "ab"]
+    placed = members.select("class_id", "bucket").join(nodes.select("class_id", "group", "component", "tile"), "class_id")
+    facing = placed.groupBy("bucket", F.col("tile").alias("other")).agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    met = placed.join(facing, "bucket").where("component != first or component != last")
     key = ["group", "low", "high"]
-    dealt = pairs.join(ends[0], "a").join(ends[1], "b").select(
-        F.col("group_a").alias("group"), F.least("tile_a", "tile_b").alias("low"), F.greatest("tile_a", "tile_b").alias("high"), "a", "b"
-    )
-    wanted = dealt.select(*key, F.explode(F.array("a", "b")).alias("class_id")).distinct()
-    described = wanted.join(classes.select("class_id", "signature"), "class_id").join(sets, "class_id")
-    # Both sides stem from the pairs, so one gets columns of its own.
-    described = described.select(*[F.col(c).alias(c) for c in (*key, "class_id", "signature", "shingles")])
+    wanted = met.select("group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "class_id").distinct()
+    described = wanted.join(nodes.drop("group"), "class_id").join(classes.select("class_id", "signature"), "class_id").join(sets, "class_id")
     needed = least_matches()
 
-    def decide(asked: pa.Table, own: pa.Table) -> pa.Table:
-        ids = own["class_id"].to_numpy()
-        order = np.argsort(ids)
+    def decide(own: pa.Table) -> pa.Table:
+        ids, component, size, common, tile = (own[c].to_numpy() for c in ("class_id", "component", "size", "common", "tile"))
         marks = signatures(own["signature"].to_pylist())
+        bands = marks.reshape(-1, BANDS, BAND_ROWS)
         shingles = [np.frombuffer(x, np.uint64) for x in own["shingles"].to_pylist()]
-        a, b = (order[np.searchsorted(ids[order], asked[c].to_numpy())] for c in "ab")
-        links, above = [], list(range(len(ids)))
+        two_tiles = own["low"][0] != own["high"][0]
+        _, first, place = np.unique(component, return_index=True, return_inverse=True)
+        above, links = first[place].tolist(), []
 
         def top(i: int) -> int:
             while above[i] != i:
                 above[i] = i = above[above[i]]
             return i
 
-        for start in range(0, len(a), 8192):
-            left, right = a[start : start + 8192], b[start : start + 8192]
-            alive = still_likely(marks[left], marks[right], needed)
-            for i, j in zip(left[alive].tolist(), right[alive].tolist()):
+        for i in range(len(ids)):
+            most = np.minimum(common[i], common[i + 1 :])
+            able = (component[i + 1 :] != component[i]) & (100 * most >= PERCENT * (size[i] + size[i + 1 :] - most))
+            if two_tiles:
+                able &= tile[i + 1 :] != tile[i]
+            others = i + 1 + np.flatnonzero(able)
+            others = others[(bands[others] == bands[i]).all(2).any(1)]
+            others = others[still_likely(marks[others], np.broadcast_to(marks[i], (len(others), HASHES)), needed)]
+            for j in others.tolist():
                 if top(i) != top(j) and similar_enough(shingles[i], shingles[j]):
                     above[top(i)] = top(j)
                     links.append((ids[i], ids[j]))
         columns = list(zip(*links)) or [(), ()]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
-    return dealt.groupBy(*key).cogroup(described.groupBy(*key)).applyInArrow(decide, "a long, b long")
+    return described.groupBy(*key).applyInArrow(decide, "a long, b long")
 
 
 def shared_sizes(sets: DataFrame) -> DataFrame:
@@ -285,21 +287,9 @@ def links_within(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
 
     labels = candidates.withColumn("component", F.col("class_id")).checkpoint()
     tested = None
-    for turn in range(HUB_ROUNDS + 1):
-        placed = members.join(labels, "class_id")
-        hub = F.min(F.struct(F.xxhash64("class_id", F.lit(turn)).alias("place"), F.col("class_id").alias("a"), F.col("component").alias("own")))
-        open_buckets = placed.groupBy("bucket").agg(hub.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = open_buckets.where("low != high").select("bucket", "hub.a", "hub.own")
-        if turn < HUB_ROUNDS:
-            pairs = placed.join(open_buckets, "bucket").where("component != own").select("a", F.col("class_id").alias("b"))
-        else:
-            left = placed.join(open_buckets.select("bucket"), "bucket")
-            left = left.join(shared_sizes(sets.join(left.select("class_id").distinct(), "class_id")).checkpoint(), "class_id")
-            right = left.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("class_id", "component", "size", "common")])
-            most = F.least("common", "other_common")
-            reachable = 100 * most >= PERCENT * (F.col("size") + F.col("other_size") - most)
-            pairs = left.join(right, "bucket").where(F.expr("component < other_component") & reachable)
-            pairs = pairs.select(F.col("class_id").alias("a"), F.col("other_class_id").alias("b"))
+    for turn in range(HUB_ROUNDS):
+        placed, open_buckets = unjoined(members, labels, turn)
+        pairs = placed.join(open_buckets, "bucket").where("component != own").select("a", F.col("class_id").alias("b"))
         # The class with the lower hash plays the hub, so most pairs of a group share it.
         ordered = F.array_sort(F.array(*[F.struct(F.xxhash64(c, F.lit(turn)).alias("place"), F.col(c).alias("id")) for c in "ab"]))
         pairs = pairs.select(ordered.alias("pair")).select(F.col("pair")[0]["id"].alias("a"), F.col("pair")[1]["id"].alias("b")).distinct()
@@ -312,15 +302,30 @@ def links_within(docs: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
             continue
         now = pairs.select(name.alias("name"))
         tested = now if tested is None else tested.union(now)
-        if turn < HUB_ROUNDS:
-            links = confirmed_links(likely_pairs(pairs, classes), sets)
-        else:
-            links = tiled_links(pairs, left.select("class_id", "bucket").checkpoint(), classes, sets)
-        ends = [labels.select(F.col("class_id").alias(c), F.col("component").alias(to)) for c, to in (("a", "x"), ("b", "y"))]
-        joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
-        merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("merged"))
-        labels = labels.join(merged, "component", "left").select("class_id", F.coalesce("merged", "component").alias("component")).checkpoint()
-    return labels
+        labels = joined_labels(labels, confirmed_links(likely_pairs(pairs, classes), sets))
+
+    placed, open_buckets = unjoined(members, labels, HUB_ROUNDS)
+    left = placed.join(open_buckets.select("bucket"), "bucket").checkpoint()
+    if left.isEmpty():
+        return labels
+    sizes = shared_sizes(sets.join(left.select("class_id").distinct(), "class_id"))
+    return joined_labels(labels, tiled_links(left.join(sizes, "class_id").checkpoint(), classes, sets))
+
+
+def unjoined(members: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """All bucket members with their component, and the buckets that hold several components, with a hub (a, own) each."""
+    placed = members.join(labels, "class_id")
+    hub = F.min(F.struct(F.xxhash64("class_id", F.lit(turn)).alias("place"), F.col("class_id").alias("a"), F.col("component").alias("own")))
+    buckets = placed.groupBy("bucket").agg(hub.alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed, buckets.where("low != high").select("bucket", "hub.a", "hub.own")
+
+
+def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (class_id, component) after ``links`` between classes have joined their components."""
+    ends = [labels.select(F.col("class_id").alias(c), F.col("component").alias(to)) for c, to in (("a", "x"), ("b", "y"))]
+    joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+    merged = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("merged"))
+    return labels.join(merged, "component", "left").select("class_id", F.coalesce("merged", "component").alias("component")).checkpoint()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
