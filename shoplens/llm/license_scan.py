@@ -46,10 +46,33 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "This work is licensed under CC BY-NC-SA 4.0.",
     ],
+    "cc-by-nd": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc0": [
+        "Licensed under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "isc": [
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
     "mit": [
         "Released under the MIT License.",
@@ -65,6 +88,8 @@ NOTICES = {
     ],
 }
 FAMILIES = sorted(NOTICES)
+#: Terms by which a licence names itself among those of a family that share most of their wording.
+MEMBERS = {"gpl": {"affero general": "agpl", "agpl": "agpl", "lesser general": "lgpl", "library general": "lgpl", "lgpl": "lgpl"}}
 #: Most ordinary paragraphs taken from the corpus for training, and again for calibration.
 SAMPLE_PARAGRAPHS = 2_000
 #: Share of ordinary paragraphs that may pass the classifier before the comparison.
@@ -132,8 +157,11 @@ class LicenseModel:
         score = np.exp(score - score.max())
         return score[1:] / score.sum()
 
-    def family(self, paragraph: str) -> tuple[str, float, float] | None:
-        """(family, probability, agreement with its closest notice), or None for the unknown class."""
+    def family(self, paragraph: str, around: str = "") -> tuple[str, float, float] | None:
+        """(family, probability, agreement with its closest notice), or None for the unknown class.
+
+        The member of a family is named by the paragraph or by the text ``around`` it.
+        """
         chances = self.probabilities(paragraph)
         if chances is None or chances.max() < self.threshold:
             return None
@@ -143,7 +171,11 @@ class LicenseModel:
         for notice in NOTICES[name]:
             pairs = word_pairs(notice)
             agreement = max(agreement, len(own & pairs) / max(1, min(len(own), len(pairs))))
-        return (name, float(chances.max()), agreement) if own and agreement >= AGREEMENT else None
+        if not own or agreement < AGREEMENT:
+            return None
+        near = set(terms(around or paragraph))
+        member = next((m for term, m in MEMBERS.get(name, {}).items() if term in near), name)
+        return member, float(chances.max()), agreement
 
     def stated(self, paragraph: str) -> list[tuple[str, float, float]]:
         """What ``family`` finds in the paragraph as a whole, and further families that notices within it state.
@@ -155,7 +187,8 @@ class LicenseModel:
         words = TERM.findall(paragraph.lower())
         taken: set[int] = set()
         for _, start, end in notice_windows(words):
-            if taken.isdisjoint(range(start, end)) and (part := self.family(" ".join(words[start:end]))):
+            around = " ".join(words[max(0, start - WINDOW_WORDS) : end + WINDOW_WORDS])
+            if taken.isdisjoint(range(start, end)) and (part := self.family(" ".join(words[start:end]), around)):
                 taken.update(range(start, end))
                 found.setdefault(part[0], part)
         return list(found.values())
@@ -205,12 +238,18 @@ def train_licenses(ordinary: list[str], rounds: int = 400, ridge: float = 1e-4)
 
 
 def ordinary_paragraphs(docs: DataFrame, limit: int = SAMPLE_PARAGRAPHS) -> list[str]:
-    """One line of each of at most twice ``limit`` documents, all chosen by hash, for the unknown class."""
+    """One line of each of about twice ``limit`` documents, all chosen by hash, for the unknown class.
+
+    Every task picks its own by a common limit on the hash, so no more lines
+    reach the driver from a larger corpus. Repeated rows count once.
+    """
     place = F.xxhash64("doc_id", "text")
     lines = F.split(whole_text(), "\n")
     line = F.element_at(lines, (F.pmod(place, F.size(lines)) + 1).cast("int"))
-    rows = docs.select(line.alias("line"), place.alias("place")).where("trim(line) != ''")
-    return [r.line for r in rows.orderBy("place", "line").limit(2 * limit).collect()]
+    share = 2 * limit / max(1, docs.count())
+    chosen = docs.where(F.pmod(F.xxhash64(place), F.lit(1 << 40)) < int(min(1, share) * (1 << 40)))
+    rows = chosen.select(line.alias("line"), place.alias("place")).where("trim(line) != ''").distinct()
+    return [r.line for r in sorted(rows.collect(), key=lambda r: (r.place, r.line))]
 
 
 FOUND = "doc_id long, licenses string, n_paragraphs long, n_license_paragraphs long, probability double, agreement double"
