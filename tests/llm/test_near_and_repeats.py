@@ -70,13 +70,18 @@ def test_tiles_join_what_all_pairs_join(spark, monkeypatch):
     factors = near_dedup.hash_factors()
     rows = [(i, near_dedup.signature(s, factors).tobytes(), s.tobytes()) for i, s in enumerate(sets)]
     known = spark.createDataFrame(rows, "class_id long, signature binary, shingles binary")
-    pairs = [(i, j) for i in range(34) for j in range(i) if (i + j) % 3]
-    buckets = known.selectExpr("class_id", "1L AS bucket")
-    links = near_dedup.tiled_links(spark.createDataFrame(pairs, "a long, b long"), buckets, known.drop("shingles"), known.drop("signature"))
-    got = {(r.a, r.b) for r in links.collect()}
+    # The first five are one component already, and two buckets overlap in a few members.
+    component = [i if i > 4 else 0 for i in range(34)]
+    buckets = [(i, bucket, component[i], len(sets[i]), len(sets[i])) for i in range(34) for bucket in (1, 2) if (i < 20, i > 12)[bucket - 1]]
+    members = spark.createDataFrame(buckets, "class_id long, bucket long, component long, size long, common long")
+    links = near_dedup.tiled_links(members, known.drop("shingles"), known.drop("signature"))
+    got = {(max(r.a, r.b), min(r.a, r.b)) for r in links.collect()}
+    pairs = [(i, j) for i in range(34) for j in range(i)]
     want = {(i, j) for i, j in pairs if 4 * len(set(sets[i]) & set(sets[j])) >= 3 * len(set(sets[i]) | set(sets[j]))}
-    joined = [dict(connected_components(spark.createDataFrame(sorted(x), "a long, b long")).collect()) for x in (want, got)]
+    before = {(i, 0) for i in range(1, 5)}
+    joined = [dict(connected_components(spark.createDataFrame(sorted(x | before), "a long, b long")).collect()) for x in (want, got)]
     assert got < want and joined[0] == joined[1]
+    assert not any(component[i] == component[j] for i, j in got)
 
 
 def test_components_of_a_chain_and_a_star(spark):
