@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from shoplens.llm.tables import pieces, read_documents, stored
+from shoplens.session import shuffles_removed
 
 LENGTH = 100
 ANCHOR = 50
@@ -298,9 +299,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     rows = docs.select(place.alias("place"), F.col("text").alias("text"))
-    copies = stored(later_copies(rows), "later_copies")
-    cut = anchored_pieces(rows, repeated_only(anchors_of(rows)).join(copies, "place", "left_anti"))
-    ranges = settled_ranges(stored(repeated_ranges(cut), "repeated_ranges"))
+    with shuffles_removed(docs.sparkSession):
+        copies = stored(later_copies(rows), "later_copies")
+        cut = anchored_pieces(rows, repeated_only(anchors_of(rows)).join(copies, "place", "left_anti"))
+        found = stored(repeated_ranges(cut), "repeated_ranges")
+    ranges = settled_ranges(found)
     whole = copies.select("place", F.lit(0).cast("long").alias("from"), F.lit(None).cast("long").alias("to"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
