@@ -176,6 +176,48 @@ def copy_groups(docs: DataFrame, incoming: Column, digest=sha256_digest) -> Data
     return rows.join(merged, ["digest", "incoming"]).select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"))
 
 
+def store_snapshot(docs: DataFrame, path: str) -> None:
+    """Write the digests of a snapshot and their filters to ``path``, for later batches.
+
+    ``docs`` must not change afterwards. Each distinct text is written once,
+    as its digest and the smallest doc_id that holds it.
+    """
+    digests = docs.select(sha256_digest(without_space()).alias("digest"), F.col("doc_id").cast("long").alias("doc_id"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("known_id")).withColumn("key", F.xxhash64("digest"))
+    firsts = stored(firsts, "digests", path)
+    buckets = max(1, math.ceil(firsts.count() / BUCKET_DIGESTS))
+    snapshot_filters(firsts, buckets).withColumn("buckets", F.lit(buckets)).write.parquet(f"{path}/filters")
+
+
+def known_copies(batch: DataFrame, snapshot: DataFrame, path: str) -> DataFrame:
+    """(doc_id, known_id) of the rows of a later batch whose text a stored snapshot holds.
+
+    ``path`` is what ``store_snapshot`` wrote for ``snapshot``. Only digests
+    that pass its filters meet the stored digests, and one text of either
+    side is compared for each digest found. Null counts as an empty text.
+    Rows of the batch may repeat; an empty batch or snapshot gives no rows.
+    """
+    spark = batch.sparkSession
+    filters = spark.read.parquet(f"{path}/filters")
+    first = filters.select("buckets").first()
+    buckets = first.buckets if first else 1
+    own_id = F.col("doc_id").cast("long").alias("doc_id")
+    rows = stored(batch.select(own_id, sha256_digest(without_space()).alias("digest")), "batch_digests")
+    new = rows.groupBy("digest").agg(F.min("doc_id").alias("shown_id")).withColumn("key", F.xxhash64("digest"))
+    maybe = screened(new, filters.drop("buckets"), buckets)
+    found = stored(new.drop("key").join(maybe, "digest").join(spark.read.parquet(f"{path}/digests").drop("key"), "digest"), "known_digests")
+
+    def shown(docs: DataFrame, wanted: str) -> DataFrame:
+        texts = docs.select(own_id, without_space().alias("bare"))
+        ids = found.select("digest", F.col(wanted).alias("wanted"))
+        held = texts.join(ids, texts["doc_id"].eqNullSafe(ids["wanted"])).where(sha256_digest(F.col("bare")) == F.col("digest"))
+        return held.select("digest", "bare")
+
+    sides = shown(batch, "shown_id").union(shown(snapshot, "known_id"))
+    equal = sides.groupBy("digest").agg((F.min("bare") == F.max("bare")).alias("equal")).where("equal")
+    return rows.join(found.join(equal, "digest"), "digest").select("doc_id", "known_id")
+
+
 def newer_half(docs: DataFrame) -> Column:
     """True for ids above the median: the later documents are the incoming batch."""
     middle = docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), 0.5, 100)).first()[0]

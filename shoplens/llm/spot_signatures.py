@@ -38,6 +38,8 @@ LENGTH_PARTITIONS = 5
 BLOCK_DOCUMENTS = 512
 #: Most blocks that documents are laid out in; a row for each goes to every task.
 MOST_BLOCKS = 50_000
+#: Parts with about as many documents each, by quantiles of doc_id.
+PARTS = 128
 
 LETTER = r"[\p{L}\p{N}]"
 ANCHOR = rf"(?<!{LETTER})({'|'.join(sorted(COMMON_WORDS, key=len, reverse=True))})(?!{LETTER})"
@@ -99,6 +101,35 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(near, shared / (F.size(a) + F.size(b) - shared)).otherwise(0.0)
 
 
+def part_of(value: Column, borders: list[int], first: int = 0) -> Column:
+    """How many of the ascending ``borders`` are at most ``value``, by halving them."""
+    if not borders:
+        return F.lit(first)
+    half = len(borders) // 2
+    below = part_of(value, borders[:half], first)
+    return F.when(value < F.lit(borders[half]), below).otherwise(part_of(value, borders[half + 1 :], first + half + 1))
+
+
+def block_of(rows: DataFrame) -> Column:
+    """Number of the block that a row's ``place`` lies in, ascending with it.
+
+    Quantiles cut the places into PARTS parts with about as many rows each,
+    and each part into blocks of equal width. However unevenly the places
+    lie, no block holds more than one part's rows, but for repeated places.
+    """
+    shares = [i / PARTS for i in range(PARTS + 1)]
+    borders, n = rows.agg(F.percentile_approx("place", shares, 100 * PARTS), F.count("*")).first()
+    borders = sorted(set(borders or [0]))
+    blocks = min(MOST_BLOCKS // PARTS, max(1, math.ceil(n / PARTS / BLOCK_DOCUMENTS)))
+    part = part_of(F.col("place"), borders[1:])
+    if blocks == 1:
+        return part.cast("long")
+    low = F.array(*map(F.lit, borders))
+    width = F.array(*[F.lit(float(max(1, high - low))) for low, high in zip(borders, [*borders[1:], borders[-1]])])
+    step = once(part, lambda p: F.struct(p.alias("part"), (F.col("place") - low[p]).alias("inside"), width[p].alias("width")))
+    return once(step, lambda s: s["part"] * F.lit(blocks) + F.least(F.floor(s["inside"] * blocks / s["width"]), F.lit(blocks - 1))).cast("long")
+
+
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the next row in descending order of ``place``; after the last comes the first.
 
@@ -107,9 +138,7 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     needed. There are at most MOST_BLOCKS of them, and only one small row for
     each meets in one task and is broadcast.
     """
-    low, high, n = rows.agg(F.min("place"), F.max("place"), F.count("*")).first()
-    width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / min(MOST_BLOCKS, max(1, math.ceil(n / BLOCK_DOCUMENTS)))))
-    rows = rows.withColumn("block", F.floor((F.col("place") - F.lit(low or 0)) / width))
+    rows = rows.withColumn("block", block_of(rows))
     tops = rows.groupBy("block").agg(F.max("place").alias("top"))
     upward = Window.orderBy("block")
     everything = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

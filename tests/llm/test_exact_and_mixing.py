@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import exact_dedup, source_mixing
 from shoplens.llm.tables import ship_package
-from tests.llm.samples import odd_texts, table
+from shoplens.session import run_dir
+from tests.llm.samples import odd_texts, prose, table
 
 
 def expected_groups(rows):
@@ -35,6 +36,22 @@ def test_equal_digests_of_different_texts_are_not_merged(spark):
     assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [(0, 0, 1), (1, 1, 1)]
 
 
+def test_later_batches_are_checked_against_a_stored_snapshot(spark):
+    ship_package(spark)
+    bare = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in odd_texts()]
+    old = table(spark, odd_texts())
+    path = run_dir(spark, "test_snapshot")
+    exact_dedup.store_snapshot(old, path)
+    for first, texts in [(100, ["new", "o n e", "new", None]), (200, [prose(60, 2) + " ", "漢字 😀 é", "漢字"]), (300, odd_texts())]:
+        got = exact_dedup.known_copies(table(spark, texts, first=first), old, path).collect()
+        keys = [re.sub(r"[\x20\x09-\x0D]", "", t or "") for t in texts]
+        assert sorted(map(tuple, got)) == [(first + i, bare.index(k)) for i, k in enumerate(keys) if k in bare]
+    empty = run_dir(spark, "test_snapshot")
+    exact_dedup.store_snapshot(old.limit(0), empty)
+    assert exact_dedup.known_copies(old, old.limit(0), empty).count() == 0
+    assert exact_dedup.known_copies(old.limit(0), old, path).count() == 0
+
+
 def test_dropping_copies_keeps_columns_and_handles_no_rows(spark):
     ship_package(spark)
     docs = table(spark, odd_texts())
