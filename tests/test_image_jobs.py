@@ -341,3 +341,21 @@ def test_same_history_on_one_or_four_partitions(spark, sf_dir):
     for a, b in zip(*runs):
         assert a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-6
         assert (a[3] is None) == (b[3] is None) and (a[3] is None or abs(a[3] - b[3]) < 1e-12)
+
+
+def test_a_training_step_is_one_job_for_all_models(spark, sf_dir, tmp_path):
+    rows, means = _train_rows(spark, sf_dir)
+    data = training._training_tables(rows, str(tmp_path), 4, 10)
+    models = [network.init_params(4, scale=scale) for scale in (0.001, 0.01)]
+    batches = training._dealt_batches(data, 3, 5, 60, 4, 3)
+    spark.sparkContext.setJobGroup("one step", "")
+    try:
+        found = training._batch_gradients(batches, [3, 4, 5], models, means, 0.1)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one step")) == 1
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    drawn = datasets.drawn_batches(data.positions, data.train, 4, 4, 60, 4, data.n_train)
+    for params, (loss, grads) in zip(models, found):
+        want_loss, want, n = training.loss_and_gradients(drawn, params, 0.1, features="pixels", means=means)
+        assert n == 60 and abs(loss - want_loss) < 1e-9
+        assert all(np.allclose(grads[name], want[name], atol=1e-9) for name in want)
