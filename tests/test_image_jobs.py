@@ -359,3 +359,12 @@ def test_a_training_step_is_one_job_for_all_models(spark, sf_dir, tmp_path):
         want_loss, want, n = training.loss_and_gradients(drawn, params, 0.1, features="pixels", means=means)
         assert n == 60 and abs(loss - want_loss) < 1e-9
         assert all(np.allclose(grads[name], want[name], atol=1e-9) for name in want)
+
+
+def test_models_trained_together_equal_those_trained_alone(spark, tiny_dir):
+    rows, means = _train_rows(spark, tiny_dir)
+    starts = [(network.init_params(4, scale=scale), rate) for scale, rate in ((0.001, 0.01), (0.01, 0.001))]
+    together = training.fit_all(rows, means, starts, batch=5, epochs=1, seed=4)
+    for (start, rate), b in zip(starts, together):
+        a = training.fit(rows, means, start, batch=5, epochs=1, rate=rate, seed=4)
+        assert np.allclose([h[2] for h in a.history], [h[2] for h in b.history], atol=1e-9) and a.best_val == b.best_val
