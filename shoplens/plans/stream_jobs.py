@@ -447,6 +447,14 @@ def partition_progress(spark: SparkSession, topic_path: str) -> DataFrame:
 # -- what users do next ---------------------------------------------------------------------
 
 
+def _start_follower_report(stream, out_dir, report, gap_seconds, every, available_now) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = report(batch, batch_id, out_dir + "/waiting", gap_seconds)
+        found.write.mode("overwrite").parquet(f"{out_dir}/report/{sinks.EPOCH}={batch_id:012d}")
+
+    return sinks.start_batches(stream, write, out_dir + "/checkpoint", every, available_now)
+
+
 def start_abandoned_searches(
     stream: DataFrame, out_dir: str, gap_seconds: int = followers.SEARCH_GAP_SECONDS, every: str = "30 seconds",
     available_now: bool = False,
@@ -455,8 +463,7 @@ def start_abandoned_searches(
 
     ``stream`` needs arrival_ts beside msg_id and value, here and for device switches.
     """
-    found = followers.abandoned_searches(stream, gap_seconds)
-    return sinks.start_report(found, out_dir + "/report", out_dir + "/checkpoint", every, "append", available_now)
+    return _start_follower_report(stream, out_dir, followers.abandoned_searches, gap_seconds, every, available_now)
 
 
 def start_device_switches(
@@ -464,8 +471,7 @@ def start_device_switches(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Report each user who goes on within the gap on another device."""
-    found = followers.device_switches(stream, gap_seconds)
-    return sinks.start_report(found, out_dir + "/report", out_dir + "/checkpoint", every, "append", available_now)
+    return _start_follower_report(stream, out_dir, followers.device_switches, gap_seconds, every, available_now)
 
 
 def abandoned_searches(spark: SparkSession, data_dir: str) -> DataFrame:

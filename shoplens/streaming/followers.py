@@ -1,103 +1,79 @@
 """What each user does next: live reports on neighbouring messages of one user.
 
-State is one message per user, the last one, with an event-time timer. It goes
-when the user's next message comes or when the gap has passed, so state grows
-with the users of the last gap, not with the stream.
+Streams work batch by batch. State is one message per user, the last one, which
+is handed from one batch to the next. It goes when the user's next message comes
+or when the gap has passed, so state grows with the users of the last gap, not
+with the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.clicks import is_blank_line
 from shoplens.functions.urls import url_product
-from shoplens.session import ship_package
 from shoplens.sources.text import parse_click_lines
+from shoplens.streaming.sinks import EPOCH
 
 SEARCH_GAP_SECONDS = 1800
 SWITCH_GAP_SECONDS = 600
-#: How far messages may arrive out of order, as between topic partitions.
-DISORDER_SECONDS = 60
 
-SIDE = "{0}msg_id long, {0}at long, {0}value string"
+WAITING = "user string, msg_id long, at long, value string"
 
 
-def message_pairs(messages: DataFrame, gap_seconds: int, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
-    """Each message of a stream with its user's next one.
+def message_pairs(messages: DataFrame, batch_id: int, folder: str, gap_seconds: int) -> DataFrame:
+    """Each message of a stream batch, or still waiting from earlier ones, with its user's next one.
 
-    ``messages`` has user, msg_id, arrival_ts (with a watermark ``disorder_seconds``
-    behind) and value. Returns user, msg_id,
-    at (arrival in microseconds) and value, then next_msg_id, next_at and
-    next_value; these are null if no message came within the gap. A message
-    without a value is not waited for: it is returned only if its user's next
-    one comes in the same batch. Time is the newest arrival so far, in
-    milliseconds. Messages are put in order of arrival, then msg_id.
+    ``messages`` has user, msg_id, arrival_ts and value. Returns user, msg_id,
+    at (arrival in microseconds), value and next, which holds the next message's
+    msg_id, at and value, or is null if none came within the gap. Messages that
+    still wait go to ``<folder>/epoch=<id>`` for the next batch; those without a
+    value are not waited for. A replayed batch starts from the same messages
+    again. Messages are put in order of arrival, then msg_id.
     """
-    if disorder_seconds > gap_seconds:
-        raise ValueError("the gap must be at least as long as the disorder")
-    ship_package(messages.sparkSession)
-    columns = ["msg_id", "at", "value"]
-    names = [*columns, *[f"next_{c}" for c in columns], "user"]
-    nothing = (None, None, None)
-
-    # Most users have few messages in a batch, so plain tuples beat a data frame for each.
-    def follow(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = [tuple(state.get)] if state.exists else []
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([(*rows[0], *nothing, *key)], columns=names)
-            return
-        for frame in frames:
-            rows.extend(zip(*[frame[c].tolist() for c in columns]))
-        rows.sort(key=lambda row: (row[1], row[0]))
-        msg_id, at, value = rows[-1]
-        if value is not None:
-            state.update(rows[-1])
-            # The watermark is behind by the disorder, so the timer is set earlier by as much.
-            state.setTimeoutTimestamp(at // 1000 + 1000 * (gap_seconds - disorder_seconds))
-        elif state.exists:
-            state.remove()
-        if len(rows) > 1:
-            yield pd.DataFrame([(*row, *after, *key) for row, after in zip(rows, rows[1:])], columns=names)
-
-    rows = messages.where("user is not null").select("user", "arrival_ts", "msg_id", F.unix_micros("arrival_ts").alias("at"), "value")
-    found = f"{SIDE.format('')}, {SIDE.format('next_')}, user string"
-    return rows.groupBy("user").applyInPandasWithState(follow, found, SIDE.format(""), "append", GroupStateTimeout.EventTimeTimeout)
+    spark = messages.sparkSession
+    rows = messages.select("user", "msg_id", F.unix_micros("arrival_ts").alias("at"), "value")
+    if batch_id > 0:
+        rows = rows.union(spark.read.schema(WAITING).parquet(f"{folder}/{EPOCH}={batch_id - 1:012d}"))
+    newest = F.lit(rows.agg(F.max("at")).first()[0]).cast("long")
+    order = Window.partitionBy("user").orderBy("at", "msg_id")
+    pairs = rows.where("user is not null").select("*", F.lead(F.struct("msg_id", "at", "value")).over(order).alias("next"))
+    over = F.col("next").isNotNull() | (newest - F.col("at") > gap_seconds * 1_000_000)
+    # A row without a user keeps the time of the newest message.
+    clock = spark.range(1).select(F.lit(None).cast("string"), F.lit(None).cast("long"), newest, F.lit(None).cast("string"))
+    waiting = pairs.where(~over & F.col("value").isNotNull()).drop("next").union(clock)
+    waiting.write.mode("overwrite").parquet(f"{folder}/{EPOCH}={batch_id:012d}")
+    return pairs.where(over)
 
 
 def _clicks(messages: DataFrame) -> DataFrame:
     """Parsed messages; those without a click stay as rows without a user, as they too tell the time."""
-    timed = messages.withWatermark("arrival_ts", f"{DISORDER_SECONDS} seconds")
-    lines = timed.withColumn("value", F.when(is_blank_line("value"), F.lit("-")).otherwise(F.col("value")))
+    lines = messages.withColumn("value", F.when(is_blank_line("value"), F.lit("-")).otherwise(F.col("value")))
     return parse_click_lines(lines, "value", keep=["msg_id", "arrival_ts"])
 
 
-def abandoned_searches(messages: DataFrame, gap_seconds: int = SEARCH_GAP_SECONDS) -> DataFrame:
-    """Product clicks that their user follows with nothing for longer than the gap."""
+def abandoned_searches(messages: DataFrame, batch_id: int, folder: str, gap_seconds: int = SEARCH_GAP_SECONDS) -> DataFrame:
+    """Product clicks that their user follows with nothing for longer than the gap; arguments as in ``message_pairs``."""
     clicks = _clicks(messages).select(F.col("customer_ip").alias("user"), "msg_id", "arrival_ts", url_product("url").alias("value"))
-    waited = F.col("next_at").isNull() | (F.col("next_at") - F.col("at") > gap_seconds * 1_000_000)
-    found = message_pairs(clicks, gap_seconds).where(F.col("value").isNotNull() & waited)
+    waited = F.col("next.at").isNull() | (F.col("next.at") - F.col("at") > gap_seconds * 1_000_000)
+    found = message_pairs(clicks, batch_id, folder, gap_seconds).where(F.col("value").isNotNull() & waited)
     return found.select(
         "msg_id", F.col("user").alias("customer_ip"), F.col("value").alias("product"), F.timestamp_micros("at").alias("searched_at")
     )
 
 
-def device_switches(messages: DataFrame, gap_seconds: int = SWITCH_GAP_SECONDS) -> DataFrame:
-    """Messages whose user was on another device at most the gap before."""
+def device_switches(messages: DataFrame, batch_id: int, folder: str, gap_seconds: int = SWITCH_GAP_SECONDS) -> DataFrame:
+    """Messages whose user was on another device at most the gap before; arguments as in ``message_pairs``."""
     device = F.lower("device_type")
     known = F.when(device != "unknown", F.col("customer_ip"))
     clicks = _clicks(messages).select(known.alias("user"), "msg_id", "arrival_ts", device.alias("value"))
-    soon = F.col("next_at") - F.col("at") <= gap_seconds * 1_000_000
-    found = message_pairs(clicks, gap_seconds).where(soon & (F.col("value") != F.col("next_value")))
+    soon = F.col("next.at") - F.col("at") <= gap_seconds * 1_000_000
+    found = message_pairs(clicks, batch_id, folder, gap_seconds).where(soon & (F.col("value") != F.col("next.value")))
     return found.select(
-        F.col("next_msg_id").alias("msg_id"),
+        F.col("next.msg_id").alias("msg_id"),
         F.col("user").alias("customer_ip"),
         F.col("value").alias("from_device"),
-        F.col("next_value").alias("to_device"),
-        F.timestamp_micros("next_at").alias("switched_at"),
+        F.col("next.value").alias("to_device"),
+        F.timestamp_micros("next.at").alias("switched_at"),
     )

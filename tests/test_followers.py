@@ -8,7 +8,7 @@ import pytest
 
 from shoplens import schemas
 from shoplens.plans import stream_jobs
-from shoplens.streaming import sinks
+from shoplens.streaming import followers, sinks
 from shoplens.streaming.sources import table_stream
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, reference_sql
@@ -67,3 +67,10 @@ def test_what_ends_a_wait(spark, tmp_path):
     found = {n: sinks.read_report(spark, f"{tmp_path}/{n}/report", ["msg_id"], "append").collect() for n in STARTS}
     assert sorted((r.msg_id, r.customer_ip, r["product"]) for r in found["abandoned_searches"]) == [(3, "later", "a"), (8, "tie", "a")]
     assert sorted((r.msg_id, r.from_device, r.to_device) for r in found["device_switches"]) == [(6, "mobile", "tablet"), (8, "tablet", "mobile")]
+
+
+@pytest.mark.parametrize("report", [followers.abandoned_searches, followers.device_switches])
+def test_users_are_followed_without_a_python_call_for_each(spark, sf_dir, tmp_path, capsys, report):
+    report(spark.read.parquet(os.path.join(sf_dir, "click_stream.parquet")), 0, str(tmp_path), 600).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "Pandas" not in plan and "Python" not in plan
