@@ -156,10 +156,14 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand every batch of ``stream`` to ``write(batch, batch_id)`` on a fixed interval.
 
-    ``write`` may use the batch several times; its source is read once.
+    ``write`` may use the batch several times; its source is read once. A batch
+    that comes from few large files is dealt to all cores first.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         batch = batch.persist()
         try:
             write(batch, batch_id)

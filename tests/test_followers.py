@@ -74,3 +74,10 @@ def test_users_are_followed_without_a_python_call_for_each(spark, sf_dir, tmp_pa
     report(spark.read.parquet(os.path.join(sf_dir, "click_stream.parquet")), 0, str(tmp_path), 600).explain()
     plan = capsys.readouterr().out
     assert "Window" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_one_large_file_keeps_all_cores_busy(spark, sf_dir, tmp_path):
+    seen = []
+    stream = table_stream(spark, os.path.join(sf_dir, "click_stream.parquet"))
+    sinks.start_batches(stream, lambda batch, _: seen.append(batch.rdd.getNumPartitions()), str(tmp_path), "1 second", True).awaitTermination()
+    assert seen and min(seen) >= spark.sparkContext.defaultParallelism
