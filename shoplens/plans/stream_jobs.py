@@ -390,14 +390,30 @@ def late_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- progress of topic partitions ---------------------------------------------------------
 
 
+def message_times(msgs: DataFrame) -> DataFrame:
+    """(topic, partition_no, msg_id, event_ts) of every message, blank and malformed ones included.
+
+    The fields come out of a one-row generator, so a line is split once,
+    however often its time is referred to or filtered.
+    """
+    fields = msgs.select(*PARTITION, "msg_id", line_fields("value").alias("_fields"))
+    typed = fields.select(*PARTITION, "msg_id", F.inline(F.array(F.struct(*click_columns(F.col("_fields"))[:2]))))
+    return typed.select(*PARTITION, "msg_id", event_time("access_date", "access_time").alias("event_ts"))
+
+
 def _progress_writer(out_dir: str, delay_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fields = click_columns(line_fields("value"))
-        rows = batch.select(*PARTITION, "msg_id", event_time(fields[0], fields[1]).alias("event_ts"))
+        rows = message_times(batch).persist()
+        try:
+            add(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def add(rows: DataFrame, batch_id: int) -> None:
         now = rows.groupBy(*PARTITION).agg(F.count("*").alias("n"), F.max("event_ts").alias("newest"))
         # Batches are numbered without gaps, and each keeps the totals up to its end.
         if batch_id > 0:
-            known = batch.sparkSession.read.parquet(f"{out_dir}/progress/{sinks.EPOCH}={batch_id - 1:012d}")
+            known = rows.sparkSession.read.parquet(f"{out_dir}/progress/{sinks.EPOCH}={batch_id - 1:012d}")
         else:
             known = now.where(F.lit(False)).select(*PARTITION, F.col("n").alias("n_messages"), F.col("newest").alias("newest_event_ts"), F.col("n").alias("n_late"))
         high = known.select(*PARTITION, F.lit(-1).cast("long").alias("msg_id"), F.col("newest_event_ts").alias("event_ts"))

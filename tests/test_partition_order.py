@@ -60,3 +60,11 @@ def test_late_report_compares_within_a_partition(spark, tmp_path):
         stream_jobs.start_late_report(table_stream(spark, topic), out, available_now=True).awaitTermination()
     late = spark.read.parquet(out + "/late").collect()
     assert sorted((r.partition_no, r.msg_id, r.lag_seconds) for r in late) == [(0, 1, 601), (1, 3, 660)]
+
+
+def test_lines_are_split_once_however_times_are_filtered(spark):
+    schema = "msg_id BIGINT, topic STRING, partition_no INT, arrival_ts TIMESTAMP, value STRING"
+    times = stream_jobs.message_times(spark.createDataFrame(FIRST, schema))
+    assert {(r.partition_no, r.msg_id): r.event_ts for r in times.collect()}[1, 2] is None
+    plan = times.where("event_ts IS NOT NULL").groupBy("partition_no").agg({"event_ts": "max"})
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
