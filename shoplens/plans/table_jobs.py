@@ -21,6 +21,8 @@ from shoplens.sources.tables import read_table
 
 DEVICE_PARTITIONS = ("device_type",)
 CLICK_PARTITIONS = ("device_type", "redirected_from")
+#: Clicks that one task compares with each other.
+ROWS_PER_TASK = 1 << 20
 
 
 def _run_database(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -163,10 +165,21 @@ def read_flat_click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- dedupe ---------------------------------------------------------------------------
 
 
+def deal_clicks(clicks: DataFrame, rows: int = ROWS_PER_TASK) -> DataFrame:
+    """Clicks with equal ones in one partition, and about ``rows`` in each.
+
+    Hardly any two clicks are equal, so to collapse them a task has to hold
+    all that it reads. A well compressed file has many millions.
+    """
+    parts = max(clicks.count() // rows + 1, clicks.sparkSession.sparkContext.defaultParallelism)
+    return clicks.repartition(parts, *schemas.CLICK_FIELDS)
+
+
 def dedupe_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse exact repeats, store the deduplicated table and read it back."""
     path = run_dir(spark, "dedupe_click_log") + "/clicks_deduped"
-    reports.dedupe_clicks(read_table(spark, data_dir, "webclicks")).write.mode("error").parquet(path)
+    clicks = deal_clicks(read_table(spark, data_dir, "webclicks"))
+    reports.dedupe_clicks(clicks).write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -160,3 +160,12 @@ def test_flat_click_files_are_read_with_and_without_parentheses(spark, tmp_path)
     (tmp_path / "part-0").write_text("\n".join(lines) + "\n")
     rows = text.read_flat_clicks(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in rows] == [tuple(fields)] * 3
+
+
+def test_equal_clicks_are_dealt_to_one_small_partition(spark):
+    # Made-up clicks: each of 2,000 twice, all read by one task.
+    row = "'2024-01-01' access_date, '10:00:00' access_time, 'h' host_ip, 'GET' cs_method, string(id % 2000) customer_ip"
+    clicks = spark.range(0, 4000, 1, 1).selectExpr(*row.split(", "), "string(null) url", "1 time_spent", "'r' redirected_from", "'d' device_type")
+    dealt = table_jobs.deal_clicks(clicks, rows=100).selectExpr("spark_partition_id() part", "customer_ip")
+    assert dealt.groupBy("customer_ip").agg({"part": "max"}).join(dealt, "customer_ip").where("part != `max(part)`").count() == 0
+    assert max(r["count"] for r in dealt.groupBy("part").count().collect()) < 300
