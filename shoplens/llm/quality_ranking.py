@@ -3,8 +3,10 @@
 Bradley-Terry model: the chance that one document is preferred to another is
 the logistic function of the difference of their scores. Scores are linear in
 features of the text's form, so training is logistic regression on feature
-differences of (good, poor) pairs. A quantile of the scores of the labelled
-documents, at the share of poor ones, becomes the threshold 0.5.
+differences of (good, poor) pairs. All labelled documents take part: they are
+dealt to blocks by hash, each block is fitted in its own task, and the weights
+are averaged. A quantile of the scores of the labelled documents, at the share
+of poor ones, becomes the threshold 0.5.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 from shoplens.llm.tables import pieces, read_documents
 from shoplens.session import ship_package
 
-#: Most labelled documents that a model is fitted to, chosen by hash.
-SAMPLE_DOCUMENTS = 6_000
+#: Labelled documents that are fitted together, on average.
+BLOCK_DOCUMENTS = 6_000
+#: Levels of a score between 0 and 1 that are told apart when its threshold is set.
+LEVELS = 1 << 16
 PAIRS_PER_DOCUMENT = 8
 #: Punctuation marks that count as classes of their own.
 MARKS = b".,;:!?'\"()-_/|#$%&*+=<>@[]{}"
@@ -102,29 +106,75 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCUMENTS) -> QualityModel:
-    """Fit a model to at most ``limit`` labelled documents that are not held out.
+def fit_blocks(rows: DataFrame, most: int) -> DataFrame:
+    """(n, weights, threshold, scale) of the models fitted within each partition of ``rows`` (_id, _good, _text).
 
-    The sample is taken by hash, so it is the same on each run. Labels other
-    than 0 and 1 are ignored.
+    A partition is cut into blocks of ``most`` rows, so one that holds many
+    copies of an id needs no more memory. Blocks without both classes give none.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & ~held_out())
-    sample = usable.select(F.col("doc_id").cast("long").alias("_id"), F.col("quality").cast("int").alias("_good"))
-    sample = sample.orderBy(F.xxhash64("_id"), "_id", "_good").limit(limit)
-    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
-    rows = texts.join(F.broadcast(sample), "_id")
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = byte_classes()
+        block: list[tuple[int, int, bytes]] = []
         for batch in pieces(batches):
-            own = [text_features(x.as_py(), classes).tobytes() for x in batch.column(2)]
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(own, pa.binary())], names=["id", "good", "features"])
+            for doc, good, text in zip(*(column.to_pylist() for column in batch.columns)):
+                block.append((doc, good, text_features(text, classes).tobytes()))
+                if len(block) == most:
+                    yield from fitted(block)
+                    block = []
+        yield from fitted(block)
+
+    def fitted(block: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+        block.sort()
+        good = np.array([row[1] == 1 for row in block], bool)
+        if good.any() and not good.all():
+            model = fit_pairs(np.stack([np.frombuffer(row[2], np.float32) for row in block]), good)
+            row = {"n": len(block), "weights": model.weights.tolist(), "threshold": model.threshold, "scale": model.scale}
+            yield pa.RecordBatch.from_pylist([row])
+
+    return rows.select("_id", "_good", "_text").mapInArrow(fit, "n long, weights array<double>, threshold double, scale double")
+
 
-    found = rows.select("_id", "_good", "_text").mapInArrow(features, "id long, good int, features binary").collect()
-    found.sort(key=lambda r: (r.id, r.good, bytes(r.features)))
+def train_quality(docs: DataFrame, labels: DataFrame, block: int = BLOCK_DOCUMENTS) -> QualityModel:
+    """Fit a model to all labelled documents that are not held out.
+
+    About ``block`` documents are fitted together. Labels other than 0 and 1 are ignored.
+    """
+    ship_package(docs.sparkSession)
+    usable = labels.where(F.col("quality").isin(0, 1) & ~held_out())
+    usable = usable.select(F.col("doc_id").cast("long").alias("_id"), F.col("quality").cast("int").alias("_good"))
+    texts = docs.where(~held_out()).select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
+    blocks = usable.count() // block + 1
+    # Both sides are dealt alike, so the join moves each text once and its partitions are the blocks.
+    rows = texts.repartition(blocks, "_id").join(usable.repartition(blocks, "_id").hint("merge"), "_id")
+    found = sorted(fit_blocks(rows, 2 * block).collect())
     if not found:
         return QualityModel(np.zeros(CLASSES**2 + 6), 0.0, 0.0)
-    return fit_pairs(np.stack([np.frombuffer(r.features, np.float32) for r in found]), np.array([r.good == 1 for r in found]))
+    weights, threshold, scale = (np.average([r[i] for r in found], axis=0, weights=[r.n for r in found]) for i in (1, 2, 3))
+    model = QualityModel(weights, float(threshold), float(scale))
+    return model if len(found) == 1 else with_threshold(model, docs.where(~held_out()), usable)
+
+
+def with_threshold(model: QualityModel, docs: DataFrame, usable: DataFrame) -> QualityModel:
+    """``model`` with the threshold at the share of poor ones among all labelled documents (_id, _good)."""
+    scored = quality_scores(docs, model).join(usable, F.col("doc_id") == F.col("_id"))
+    level = F.floor(F.col("score") * LEVELS).alias("level")
+    counted = scored.groupBy(level).agg(
+        F.count("*").alias("n"), F.count_if(F.col("_good") == 0).alias("poor"), F.min("score").alias("low"), F.max("score").alias("high")
+    )
+    rows = sorted(counted.collect())
+    n, poor = np.array([r.n for r in rows]), sum(r.poor for r in rows)
+    # Scores as multiples of the model's scale, counted from its threshold.
+    low, high = (np.log(x) - np.log1p(-x) for x in np.array([(r.low, r.high) for r in rows]).T)
+    upto = np.cumsum(n)
+
+    def ranked(i: int) -> float:
+        at = int(np.searchsorted(upto, i, side="right"))
+        return high[at] if i == upto[at] - 1 else low[at] if i == upto[at] - n[at] else (low[at] + high[at]) / 2
+
+    cut = (ranked(max(poor - 1, 0)) + ranked(min(poor, int(upto[-1]) - 1))) / 2
+    spread = np.average(np.abs((low + high) / 2 - cut), weights=n) + 1e-9
+    return QualityModel(model.weights, float(model.threshold + cut / model.scale), float(model.scale * 2 / spread))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
