@@ -45,15 +45,20 @@ def frequent_paths(sequences: DataFrame, min_share: float = MIN_SHARE) -> DataFr
     return paths.select(F.array_join(F.flatten("sequence"), "&").alias("path"), F.col("freq").alias("n_visits"), share.alias("share"))
 
 
-def product_moves(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+def product_moves(clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, folder: str | None = None) -> DataFrame:
     """(product, next_product, n): how often users went from one product directly to the next in a visit.
 
     Clicks of one second are ordered by product. ``next_product`` is null for
     the last click of a visit and for clicks that stay on their product. Windows cover one day of a visit; the step
     into the next day comes from a table with one row per visit and day.
+    The visits are needed for both; with a new ``folder`` they are stored there
+    instead of being worked out twice.
     """
-    moments = visit_moments(clicks, gap_seconds).where("product is not null")
     visit = ["customer_ip", "visit_start"]
+    moments = visit_moments(clicks, gap_seconds).where("product is not null").select(*visit, "day", "event_ts", "product")
+    if folder:
+        moments.write.mode("error").parquet(folder)
+        moments = clicks.sparkSession.read.parquet(folder)
     in_day = Window.partitionBy(*visit, "day").orderBy("event_ts", "product")
     by_day = Window.partitionBy(*visit).orderBy("day")
     firsts = moments.groupBy(*visit, "day").agg(F.min(F.struct("event_ts", "product"))["product"].alias("first"))
@@ -73,6 +78,8 @@ def flow_rank(moves: DataFrame, damping: float = DAMPING, precision: float = PRE
     catalogue and its moves are small next to the clicks, and stay on the cluster.
     """
     shared_dir(moves.sparkSession)
+    # The moves are counted from all clicks, and used several times below.
+    moves = moves.checkpoint()
     real = moves.where("next_product is not null")
     leaving = real.groupBy("product").agg(F.sum("n").alias("all"))
     links = real.join(leaving, "product").select("product", "next_product", (F.col("n") / F.col("all")).alias("part")).checkpoint()

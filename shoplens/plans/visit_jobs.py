@@ -25,7 +25,8 @@ def product_flow_rank(
     the number of rounds until they had converged.
     """
     out = out_dir or run_dir(spark, "product_flow_rank")
-    scores, rounds = visit_paths.flow_rank(visit_paths.product_moves(read_table(spark, data_dir, "webclicks")), damping)
+    moves = visit_paths.product_moves(read_table(spark, data_dir, "webclicks"), folder=out + "/visits")
+    scores, rounds = visit_paths.flow_rank(moves, damping)
     scores.write.mode("error").parquet(out + "/scores")
     spark.createDataFrame([(rounds,)], "rounds long").write.mode("error").parquet(out + "/rounds")
     return spark.read.parquet(out + "/scores")

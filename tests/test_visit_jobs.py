@@ -108,3 +108,11 @@ def test_flow_rank_of_a_slow_cycle_and_of_nothing(spark):
     assert rounds > 5
     scores, rounds = visit_paths.flow_rank(visit_paths.product_moves(clicks.limit(0)))
     assert scores.count() == 0 and rounds == 0
+
+
+def test_moves_from_stored_visits(spark, tmp_path):
+    clicks = made_clicks(spark, [[(0, "a"), (1, "b"), (2, "b")], [(0, "b"), (9_000, "a")]])
+    stored = visit_paths.product_moves(clicks, folder=str(tmp_path / "visits"))
+    assert spark.read.parquet(str(tmp_path / "visits")).count() == 5
+    assert sorted(map(str, stored.collect())) == sorted(map(str, visit_paths.product_moves(clicks).collect()))
+    assert "url" not in stored._jdf.queryExecution().optimizedPlan().toString()
