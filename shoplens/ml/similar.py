@@ -53,11 +53,18 @@ def build_index(vectors: DataFrame, folder: str, seed: int = 0) -> None:
             codes = np.rint((x - low) / step).astype(np.uint8)
             yield pd.DataFrame({"image_id": batch["image_id"], "cell": nearest_cells(x, centers, 1)[:, 0], "code": [c.tobytes() for c in codes]})
 
-    parts = F.pmod(F.xxhash64("image_id"), F.lit(count // PART_ROWS + 1)).cast("int").alias("part")
-    placed = vectors.mapInPandas(place, "image_id long, cell int, code binary").select("cell", parts, "image_id", "code")
+    vectors.mapInPandas(place, "image_id long, cell int, code binary").write.parquet(folder + "/placed")
+    placed = spark.read.parquet(folder + "/placed")
+    placed = in_parts(placed, "cell", "image_id", PART_ROWS, "part").select("cell", "part", "image_id", "code")
     placed.repartition("cell", "part").sortWithinPartitions("cell", "part").write.parquet(folder + "/lists")
 
 
+def in_parts(rows: DataFrame, group: str, key: str, most: int, name: str) -> DataFrame:
+    """Add the part of its ``group`` that a row is dealt to by ``key``; only groups of ``most`` rows or more have several."""
+    parts = rows.groupBy(group).agg(F.floor(F.count("*") / most + 1).alias("_parts"))
+    return rows.join(F.broadcast(parts), group).withColumn(name, F.pmod(F.xxhash64(key), "_parts").cast("int")).drop("_parts")
+
+
 def value_steps(spark: SparkSession, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """Lowest value of each feature, and the step that one of 256 levels stands for."""
     row = spark.read.parquet(folder + "/ranges").first()
@@ -72,8 +79,8 @@ def nearest_cells(x: np.ndarray, centers: list[np.ndarray], n: int) -> np.ndarra
     return np.argsort(distance, axis=1, kind="stable")[:, :n].astype(np.int32)
 
 
-def closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, n: int) -> list[np.ndarray]:
-    """Ids of the ``n`` nearest vectors for each query, or more if many are about as near; of copies the lowest ids."""
+def closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, n: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Ids and squared distances of the ``n`` nearest vectors for each query; of copies the lowest ids."""
     out = []
     for q in queries:
         distance = ((vectors - q) ** 2).sum(1)
@@ -83,7 +90,7 @@ def closest(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, n: int) -
             near = near[np.lexsort((ids[near], distance[near]))][:n]
         else:
             near = slice(None)
-        out.append(ids[near])
+        out.append((ids[near], distance[near]))
     return out
 
 
@@ -104,7 +111,6 @@ def search_index(queries: DataFrame, folder: str, k: int = 10, probes: int = PRO
     spark = queries.sparkSession
     centers = [np.array(r.center) for r in spark.read.parquet(folder + "/centers").orderBy("cell").collect()]
     low, step = value_steps(spark, folder)
-    blocks = queries.count() // BLOCK_QUERIES + 1
     if not centers:
         return queries.select("path", F.lit(1).alias("rank"), F.lit(0).cast("long").alias("image_id"), F.lit(0.0).alias("distance")).limit(0)
 
@@ -115,23 +121,26 @@ def search_index(queries: DataFrame, folder: str, k: int = 10, probes: int = PRO
 
     lists = spark.read.parquet(folder + "/lists")
     visits = queries.select("path", "features").mapInPandas(visit, "path string, features array<double>, cell array<int>")
-    block = F.pmod(F.xxhash64("path"), F.lit(blocks)).cast("int").alias("block")
-    visits = visits.select("path", "features", block, F.explode("cell").alias("cell"))
+    visits = visits.select("path", "features", F.explode("cell").alias("cell"))
+    visits = in_parts(visits, "cell", "path", BLOCK_QUERIES, "block")
     visits = visits.join(lists.select("cell", "part").distinct(), "cell")
     asked = lists.join(visits.select("cell", "part", "block").distinct(), ["cell", "part"])
 
     def look(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(wanted):
-            return pd.DataFrame({"path": [], "features": [], "image_id": []})
+            return pd.DataFrame({"path": [], "image_id": [], "about": []})
         codes = np.frombuffer(b"".join(own["code"]), np.uint8).reshape(len(own), -1)
         found = closest(np.stack(wanted["features"]), low + step * codes, own["image_id"].to_numpy(), SPARE * k)
-        return wanted[["path", "features"]].assign(image_id=found).explode("image_id").astype({"image_id": "int64"})
+        return pd.DataFrame({"path": wanted["path"], "image_id": [f[0] for f in found], "about": [f[1] for f in found]})
 
     key = ["cell", "part", "block"]
     # Both sides stem from the lists, so one gets columns of its own.
     asked = asked.select(*[F.col(c).alias(c) for c in (*key, "image_id", "code")])
-    found = asked.groupBy(*key).cogroup(visits.groupBy(*key)).applyInPandas(look, "path string, features array<double>, image_id long")
-    return ranked(found, spark.read.parquet(folder + "/vectors"), k)
+    found = asked.groupBy(*key).cogroup(visits.groupBy(*key)).applyInPandas(look, "path string, image_id array<long>, about array<double>")
+    # Full vectors are fetched only for the best of all cells together.
+    near = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("about", "image_id"))))
+    best = found.groupBy("path").agg(F.slice(near, 1, SPARE * k).alias("near")).select("path", F.explode("near.image_id").alias("image_id"))
+    return ranked(best.join(queries.select("path", "features"), "path"), spark.read.parquet(folder + "/vectors"), k)
 
 
 def measured_recall(queries: DataFrame, result: DataFrame, folder: str, k: int = 10, n: int = 50) -> DataFrame:
@@ -146,7 +155,7 @@ def measured_recall(queries: DataFrame, result: DataFrame, folder: str, k: int =
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x, ids = np.stack(batch["features"]), batch["image_id"].to_numpy()
-            for (path, _), found in zip(some, closest(np.array([q for _, q in some]), x, ids, k)):
+            for (path, _), (found, _) in zip(some, closest(np.array([q for _, q in some]), x, ids, k)):
                 yield pd.DataFrame({"path": path, "image_id": found})
 
     found = vectors.mapInPandas(nearest, "path string, image_id long").join(queries.select("path", "features"), "path")
