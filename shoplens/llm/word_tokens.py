@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +18,11 @@ WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
+#: Letters that tokenizers keep together, and the signs around them that they always cut off.
+LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)]))
+PLAIN = re.compile(rf"(\n| ?[!-&(-/:-@\[-`{{-~]+)?( ?)([{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, each distinct word once.
 
@@ -23,25 +30,68 @@ class TextEncoder:
     and the ids are joined; the result equals encoding the whole text.
     At most ``max_words`` chunks are remembered, none over 64 characters.
     Strings that look like special tokens are ordinary text.
+
+    Splitting and normalising cost the tokenizer several times what its merges
+    do. A plain word needs neither: its letters go to the tokenizer's model in
+    the form that the model knows, and only the signs around it are encoded
+    as text.
     """
 
     def __init__(self, file: str, max_words: int = 1_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {"": b""}
+        self.forms = {ord(c): "".join(self.model_words(c)) for c in LETTERS}
+        self.space = "".join(self.model_words(" a")).removesuffix(self.forms[ord("a")])
+        self.keeps_words = self.model_words(f" {LETTERS}") == [self.space + LETTERS.translate(self.forms)]
+
+    def model_words(self, text: str) -> list[str]:
+        """The words that the model gets for a text, in the form that it knows."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def encode_chunks(self, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each chunk with its ids, as the tokenizer gives them for the chunk as a text."""
+        for start in range(0, len(chunks), 4096):
+            part = chunks[start : start + 4096]
+            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                yield chunk, np.array(found.ids, "<u4").tobytes()
+
+    def sign_ids(self, signs: str) -> bytes:
+        if signs not in self.signs:
+            if len(self.signs) > 10_000:
+                self.signs = {"": b""}
+            self.signs.update(self.encode_chunks([signs]))
+        return self.signs[signs]
+
+    def new_ids(self, chunks: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each chunk with its ids; plain words go straight to the model."""
+        others = []
+        merge, forms, space, match = self.model.tokenize, self.forms, self.space, PLAIN.fullmatch
+        for chunk in chunks:
+            plain = match(chunk) if self.keeps_words and len(chunk) <= 64 else None
+            if plain is None:
+                others.append(chunk)
+                continue
+            before, gap, word, after = plain.groups("")
+            word = space + word.translate(forms) if gap else word.translate(forms)
+            found = [token.id for token in merge(word)]
+            ids = pack(f"<{len(found)}I", *found)
+            yield chunk, self.sign_ids(before) + ids + self.sign_ids(after) if before or after else ids
+        yield from self.encode_chunks(others)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text (null: empty) its ids as little-endian unsigned 32-bit integers."""
         chunks = [CHUNK.findall(text or "") for text in texts]
-        new = list({c for own in chunks for c in own if c not in self.known})
         ids = self.known
         long = {}
-        for start in range(0, len(new), 4096):
-            part = new[start : start + 4096]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                (ids if len(chunk) <= 64 else long)[chunk] = np.array(found.ids, "<u4").tobytes()
+        for chunk, found in self.new_ids(set().union(*chunks).difference(ids)):
+            (ids if len(chunk) <= 64 else long)[chunk] = found
         if long:
             out = [b"".join([ids[c] if c in ids else long[c] for c in own]) for own in chunks]
         else:

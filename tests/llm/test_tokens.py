@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm import curve_packing, token_files
 from shoplens.llm.tables import ship_package
+from shoplens.llm.word_tokens import TextEncoder
 from shoplens.session import run_dir
 from tests.llm.samples import odd_texts, table
 
@@ -69,3 +70,30 @@ def test_blocks_decode_whole_and_in_part(n):
     if n > 100_000:
         p = np.bincount(ids)[np.unique(ids)] / n
         assert len(words) < 1.02 * -(p * np.log2(p)).sum() * n / 8 + 10_000
+
+
+class CountingTokenizer:
+    """Passes texts on to a tokenizer and counts them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.texts = 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+@pytest.mark.parametrize("name", [token_files.TOKENIZER])
+def test_plain_words_skip_the_splitting_of_texts(name):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    encoder.tokenizer = counting = CountingTokenizer(encoder.tokenizer)
+    # Words made up for the test.
+    words = [a + b + c for a in ("Zor", "b\u00e9l", "QU", "\u00dfi") for b in ("ka", "mun", "\u00f1o", "Ti") for c in ("x", "ren", "lyp")]
+    signs = ["{}", "({}", "{},", "\"{}'.", "_{}_"]
+    others = ["{}'s", "'s{}", "{}12", "12{}", "\u03b1{}", "{}\u0301", "{}\u00d7", "  {}", "\u00a0{}", "\n\n{}"]
+    plain = [" ".join(s.format(w) for w in words for s in signs), "\n".join(words)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(plain)] == [x[:-1] for x in whole_ids(name, plain, 0)]
+    assert counting.texts < len(words)
+    mixed = [" ".join(s.format(w) for w in words for s in others), *odd_texts()]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(mixed)] == [x[:-1] for x in whole_ids(name, mixed, 0)]
