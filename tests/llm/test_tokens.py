@@ -84,7 +84,7 @@ class CountingTokenizer:
         return self.tokenizer.encode_batch_fast(texts, **options)
 
 
-@pytest.mark.parametrize("name", [token_files.TOKENIZER])
+@pytest.mark.parametrize("name", [token_files.TOKENIZER, curve_packing.TOKENIZER])
 def test_plain_words_skip_the_splitting_of_texts(name):
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder.tokenizer = counting = CountingTokenizer(encoder.tokenizer)
