@@ -88,8 +88,8 @@ def tokens_on_curve(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer
         encoder = text_encoder(tokenizer, tokenizer_dir)
         directions = projection()
         end = np.array([end_id], "<u4").tobytes()
-        for batch in pieces(batches):
-            ids = [x + end for x in encoder.encode(batch.column(1).to_pylist())]
+        for batch in pieces(batches, 1024):
+            ids = [x + end for x in encoder.encode(batch.column(1))]
             cells = np.array([document_point(np.frombuffer(x, "<u4"), directions) for x in ids])
             yield pa.record_batch(
                 [

@@ -97,3 +97,23 @@ def test_plain_words_skip_the_splitting_of_texts(name):
     assert counting.texts < len(words)
     mixed = [" ".join(s.format(w) for w in words for s in others), *odd_texts()]
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(mixed)] == [x[:-1] for x in whole_ids(name, mixed, 0)]
+
+
+@pytest.mark.parametrize("name", [token_files.TOKENIZER, curve_packing.TOKENIZER])
+def test_a_word_is_learnt_once_for_all_signs_around_it(name):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    # Words made up for the test.
+    words = [a + b for a in ("zor", "b\u00e9l", "\u00dfi", "qu\u00e9") for b in ("ka", "mun", "\u00f1o", "t\u00e0")]
+    texts = [" ".join(s.format(w) for w in words) for s in ("{}", "{},", "{}.", "{}***", "{}!?", "{};")]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [x[:-1] for x in whole_ids(name, texts, 0)]
+    assert len(encoder.known) < 2 * len(words)
+
+
+@pytest.mark.parametrize("name", [token_files.TOKENIZER, curve_packing.TOKENIZER])
+def test_cuts_change_no_ids(name):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    marks = ["a", "B", "\u00e9", "\u00d7", "\u4000", "\u0301", "1", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "'", "'s", "(", ",", "_", "\0"]
+    draw = np.random.default_rng(3)
+    # Random strings of marks whose order decides where tokens end.
+    texts = ["".join(draw.choice(marks, draw.integers(0, 30))) for _ in range(3000)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [x[:-1] for x in whole_ids(name, texts, 0)]
