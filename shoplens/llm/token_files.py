@@ -126,8 +126,8 @@ def token_table(docs: DataFrame, tokenizer_dir: str | None = None, tokenizer: st
         encoder = text_encoder(tokenizer, tokenizer_dir)
         part = TaskContext.get().partitionId()
         end = np.array([end_id], "<u2").tobytes()
-        for batch in pieces(batches):
-            ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes() + end for x in encoder.encode(batch.column(1).to_pylist())]
+        for batch in pieces(batches, 1024):
+            ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes() + end for x in encoder.encode(batch.column(1))]
             yield pa.record_batch(
                 [pa.array([part] * len(ids), pa.int64()), batch.column(0), pa.array([len(x) // 2 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                 names=["part", "doc_id", "n_tokens", "ids"],
