@@ -209,13 +209,16 @@ def later_strings(texts: list[bytes], places: np.ndarray, firsts: np.ndarray) ->
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
     begins = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    inside = np.arange(len(data)) - begins[owner]
+    fits = inside + LENGTH <= lengths[owner]
+    whole = np.flatnonzero(fits)
+    # Most suffixes start too near the end of their text to count; only the others are compared.
     suffixes = suffix_array(data, LENGTH)
+    suffixes = suffixes[fits[suffixes]]
     group = np.zeros(len(data), np.int64)
     group[suffixes] = np.cumsum(permuted_common_prefixes(data, suffixes, LENGTH)[suffixes] < LENGTH)
 
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    inside = np.arange(len(data)) - begins[owner]
-    whole = np.flatnonzero(inside + LENGTH <= lengths[owner])
     owner, start, group = owner[whole], firsts[owner[whole]] + inside[whole], group[whole]
     order = np.lexsort((start, places[owner], group))
     same = group[order[1:]] == group[order[:-1]]

@@ -94,7 +94,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
     # Sort the shorter string of names by doubling; a name stands for two bytes or more.
     known = 1
-    while names.max() < len(names) and known <= depth:
+    while names.max() < len(names) and 2 * known < depth:
         following = np.append(names[known:], np.zeros(min(known, len(names)), np.int64))[: len(names)]
         names = np.unique(names * (len(names) + 1) + following, return_inverse=True)[1] + 1
         known *= 2
@@ -102,7 +102,10 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """For each place of the text, the bytes (up to ``depth``) shared with the suffix sorted before it."""
+    """For each place of the text, the bytes (up to ``depth``) shared with the suffix before it in ``suffixes``.
+
+    ``suffixes`` may be a part of the suffix array; places that it leaves out get 0.
+    """
     n = len(data)
     before = np.full(n, -1, np.int64)
     before[suffixes[1:]] = suffixes[:-1]

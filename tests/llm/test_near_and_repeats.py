@@ -145,3 +145,17 @@ def test_a_line_in_many_surroundings_is_spread_over_shards(spark, monkeypatch):
     texts += odd_texts() + [f"{i} {line} " * 60 for i in range(3)]
     got = repeat_removal.remove_repeats(table(spark, texts)).collect()
     assert sorted(tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in got) == without_repeats(texts)
+
+
+def test_only_strings_that_fit_their_piece_are_compared(monkeypatch):
+    compared = []
+
+    def counted(data, suffixes, depth):
+        compared.append(len(suffixes))
+        return permuted_common_prefixes(data, suffixes, depth)
+
+    monkeypatch.setattr(repeat_removal, "permuted_common_prefixes", counted)
+    text = np.random.default_rng(2).integers(97, 123, 120, dtype=np.uint8).tobytes()
+    found = repeat_removal.later_strings([text, text[::-1], text[5:]], np.array([1, 2, 3]), np.array([0, 0, 40]))
+    assert [x.tolist() for x in found] == [[3], [40], [155]]
+    assert compared == [21 + 21 + 16]
